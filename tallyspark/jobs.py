@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import supply
+from tallyspark.plans import inventory, supply
 from tallyspark.sources.tables import Tables
 
 # Report date of the scheduled runs (the day after the data's last business day).
@@ -30,3 +30,120 @@ def stock_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_consumption(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return supply.trailing_consumption(t.doc_headers, t.doc_lines, REPORT_DATE)
+
+
+def stock_coverage_export(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.stock_coverage_export(stock_coverage(spark, folder))
+
+
+def compliance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.compliance_summary(stock_coverage(spark, folder))
+
+
+def coverage_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.coverage_digest(stock_coverage(spark, folder))
+
+
+def reorder_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.reorder_suggestions(stock_coverage(spark, folder))
+
+
+def coverage_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic-light changes between 90 days before the report date and the report date."""
+    t = Tables(spark, folder)
+    return supply.coverage_status_changes(t.articles, t.bin_stock, t.doc_headers, t.doc_lines,
+                                          REPORT_DATE - dt.timedelta(days=90), REPORT_DATE)
+
+
+def abc_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """ABC classes over the twelve months before the report date."""
+    t = Tables(spark, folder)
+    return supply.abc_classification(t.doc_headers, t.doc_lines,
+                                     REPORT_DATE.replace(year=REPORT_DATE.year - 1), REPORT_DATE)
+
+
+def approx_daily_demand_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return supply.approx_daily_demand_quantiles(t.doc_headers, t.doc_lines)
+
+
+# ----------------------------------------------------------------------------- inventory
+
+# Month of the movement report and period of the latest-movement report.
+MOVEMENT_YEAR, MOVEMENT_MONTH = 2026, 6
+MOVEMENT_PERIOD = (dt.date(2023, 1, 1), REPORT_DATE)
+# Years of the costed production receipts.
+RECEIPT_YEARS = (2025, 2026)
+# Tables whose presence and size the census reports; the last is not part of the data set.
+CENSUS_TABLES = ("articles", "bin_stock", "doc_headers", "doc_lines", "stock_ledger", "stock_transfers")
+
+
+def current_stock(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.current_stock(t.bin_stock, t.articles, t.doc_headers, t.doc_lines)
+
+
+def stock_movements(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.stock_movements(t.doc_headers, t.doc_lines, MOVEMENT_YEAR, MOVEMENT_MONTH)
+
+
+def latest_movements(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.latest_movements(t.doc_headers, t.doc_lines, t.articles, *MOVEMENT_PERIOD)
+
+
+def monthly_item_flow(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.monthly_item_flow(t.doc_headers, t.doc_lines)
+
+
+def work_order_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.work_order_receipts(t.doc_headers, t.doc_lines, t.stock_ledger, t.articles,
+                                         RECEIPT_YEARS)
+
+
+def receipt_cost_variance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.receipt_cost_variance(
+        inventory.work_order_receipts(t.doc_headers, t.doc_lines, t.stock_ledger, t.articles))
+
+
+def production_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.production_receipts(t.doc_headers, t.doc_lines, t.articles, t.work_orders)
+
+
+def table_census(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.table_census(spark, CENSUS_TABLES, folder)
+
+
+def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.stock_reconciliation(t.bin_stock, t.stock_ledger)
+
+
+def slow_moving_stock(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.slow_moving_stock(t.bin_stock, t.stock_ledger, REPORT_DATE)
+
+
+def negative_stock_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.negative_stock_check(t.bin_stock, t.stock_ledger)
+
+
+def ledger_running_balance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.ledger_running_balance(t.stock_ledger)
+
+
+def fifo_stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.fifo_stock_ageing(t.bin_stock, t.stock_ledger, REPORT_DATE)
+
+
+def late_documents(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return inventory.late_documents(t.doc_headers)

@@ -43,17 +43,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def live_lines(headers: DataFrame, lines: DataFrame, obj_types: Sequence[int] | None = None,
                header_columns: Sequence[str] = ("doc_num", "doc_date"),
-               header_filter=None) -> DataFrame:
+               header_filter=None, filter_columns: Sequence[str] = ()) -> DataFrame:
     """Distinct lines of the given types whose current header exists and is not cancelled.
 
     ``header_filter`` is applied to the current header version (for example a date range), which
-    is the version a report must judge. Lines without a header drop out in the inner join.
+    is the version a report must judge; ``filter_columns`` are header columns it needs that are
+    not carried into the result. Lines without a header drop out in the inner join.
     """
     ln = lines
     if obj_types is not None:
         ln = ln.filter(F.col("obj_type").isin(list(obj_types)))
     ln = distinct_lines(ln)
-    hdr = live_headers(headers, ["canceled", *header_columns])
+    hdr = live_headers(headers, list(dict.fromkeys(["canceled", *header_columns, *filter_columns])))
     if header_filter is not None:
         hdr = hdr.filter(header_filter)
     hdr = hdr.select("doc_id", *header_columns)
