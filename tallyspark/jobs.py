@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import inventory, supply
+from tallyspark.plans import inventory, lineage, molds, production, supply, usage
 from tallyspark.sources.tables import Tables
 
 # Report date of the scheduled runs (the day after the data's last business day).
@@ -147,3 +147,157 @@ def fifo_stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
 def late_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return inventory.late_documents(t.doc_headers)
+
+
+# ----------------------------------------------------------------------------- molds
+
+# Year checked by the cycle-time validation reports.
+CYCLE_CHECK_YEAR = 2026
+
+
+def mold_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.mold_performance(t.fixed_assets, t.work_orders, t.shop_events)
+
+
+def mold_performance_timed(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.mold_performance_timed(t.fixed_assets, t.work_orders, t.shop_events)
+
+
+def mold_performance_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.mold_performance_by_order(t.fixed_assets, t.work_orders, t.shop_events)
+
+
+def orders_without_timings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.orders_without_timings(t.work_orders, t.shop_events)
+
+
+def zero_cycle_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return molds.zero_cycle_orders(mold_performance_by_order(spark, folder), CYCLE_CHECK_YEAR)
+
+
+def positive_cycle_molds(spark: SparkSession, folder: str) -> DataFrame:
+    return molds.positive_cycle_molds(mold_performance(spark, folder), CYCLE_CHECK_YEAR)
+
+
+def cycle_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.cycle_reconciliation(t.fixed_assets, t.work_orders, t.shop_events, CYCLE_CHECK_YEAR)
+
+
+def cycle_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return molds.cycle_completeness(mold_performance_by_order(spark, folder))
+
+
+def mold_key_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.mold_key_mismatches(t.fixed_assets, t.work_orders)
+
+
+def mold_cycle_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    return molds.mold_cycle_deviation(mold_performance(spark, folder))
+
+
+# ----------------------------------------------------------------------------- production
+
+
+def kg_processed(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return production.kg_processed(t.work_orders, t.articles, t.doc_lines)
+
+
+def kg_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
+    return production.kg_by_department_month(kg_processed(spark, folder))
+
+
+def receipt_position_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return production.receipt_position_reconciliation(t.work_orders, t.doc_headers, t.doc_lines)
+
+
+# ----------------------------------------------------------------------------- users and licences
+
+
+def active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.active_users(Tables(spark, folder).erp_users, REPORT_DATE)
+
+
+def locked_users(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.locked_users(Tables(spark, folder).erp_users, REPORT_DATE)
+
+
+def license_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.license_summary(Tables(spark, folder).erp_users)
+
+
+def user_session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return usage.user_session_stats(t.erp_users, t.login_log, REPORT_DATE)
+
+
+def user_activity_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.user_activity_buckets(Tables(spark, folder).erp_users, REPORT_DATE)
+
+
+def top_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return usage.top_users(t.erp_users, t.login_log, REPORT_DATE)
+
+
+def unused_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.unused_licenses(Tables(spark, folder).erp_users, REPORT_DATE)
+
+
+def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.login_sessions(Tables(spark, folder).login_log)
+
+
+def peak_concurrent_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return usage.peak_concurrent_users(t.login_log, t.erp_users)
+
+
+def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.approx_monthly_active_users(Tables(spark, folder).login_log)
+
+
+# ----------------------------------------------------------------------------- catalog
+
+# Schema holding the site's reporting views, and the saved-query categories the area report covers.
+VIEW_SCHEMA = "SBO_PLANTA"
+QUERY_CATEGORIES = ("Produccion", "Inventario", "Calidad", "Sistema")
+
+
+def classify_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.classify_saved_queries(Tables(spark, folder).catalog_objects, QUERY_CATEGORIES)
+
+
+def view_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.view_lineage(Tables(spark, folder).catalog_objects, VIEW_SCHEMA)
+
+
+def views_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.views_per_area(Tables(spark, folder).catalog_objects, VIEW_SCHEMA)
+
+
+def views_using_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.views_using_tables(Tables(spark, folder).catalog_objects, VIEW_SCHEMA)
+
+
+def view_dependency_closure(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.view_dependency_closure(Tables(spark, folder).catalog_objects)
+
+
+def tables_referenced_by_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.tables_referenced_by_queries(Tables(spark, folder).catalog_objects)
+
+
+def duplicate_query_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.duplicate_query_texts(Tables(spark, folder).catalog_objects)
+
+
+def orphan_views(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.orphan_views(Tables(spark, folder).catalog_objects)
