@@ -7,10 +7,14 @@ take them as arguments for other runs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.plans import inventory, lineage, molds, production, supply, usage
+from tallyspark.plans import inventory, lineage, loads, molds, production, supply, usage
+from tallyspark.session import work_dir
+from tallyspark.sources import exports
 from tallyspark.sources.tables import Tables
 
 # Report date of the scheduled runs (the day after the data's last business day).
@@ -301,3 +305,67 @@ def duplicate_query_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_views(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.orphan_views(Tables(spark, folder).catalog_objects)
+
+
+# ----------------------------------------------------------------------------- loads and exports
+
+
+def output_root(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job that keeps tables writes them: below the session's work folder, one folder per
+    job and source folder, so runs over different sources never mix."""
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return work_dir(spark, job, tag)
+
+
+def read_delimited_export(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.read_delimited_export(Tables(spark, folder).export_lines)
+
+
+def repair_split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.repair_split_rows(read_delimited_export(spark, folder))
+
+
+def coerce_export_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.coerce_export_columns(repair_split_rows(spark, folder))
+
+
+def export_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.export_file_summary(Tables(spark, folder).export_lines)
+
+
+def ingest_stock_export(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.ingest_stock_export(Tables(spark, folder).export_lines,
+                                     output_root(spark, "ingest_stock_export", folder))
+
+
+def merge_document_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.merge_document_headers(Tables(spark, folder).doc_headers,
+                                        output_root(spark, "merge_document_headers", folder))
+
+
+def load_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.load_document_lines(t.doc_lines, t.doc_headers, t.articles,
+                                     output_root(spark, "load_document_lines", folder))
+
+
+def load_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_stock_ledger(Tables(spark, folder).stock_ledger,
+                                   output_root(spark, "load_stock_ledger", folder))
+
+
+def catalog_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.catalog_snapshot_load(Tables(spark, folder).catalog_objects,
+                                       output_root(spark, "catalog_snapshot_load", folder))
+
+
+def quarantine_shop_events(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.quarantine_shop_events(t.shop_events, t.work_orders,
+                                        output_root(spark, "quarantine_shop_events", folder))
+
+
+def daily_stock_alert_run(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.daily_stock_alert_run(t.articles, t.bin_stock, t.doc_headers, t.doc_lines, REPORT_DATE,
+                                       output_root(spark, "daily_stock_alert_run", folder))
