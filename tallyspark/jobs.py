@@ -16,6 +16,7 @@ from tallyspark.plans import inventory, lineage, loads, molds, production, suppl
 from tallyspark.session import work_dir
 from tallyspark.sources import exports
 from tallyspark.sources.tables import Tables
+from tallyspark.streaming import consumption, streams
 
 # Report date of the scheduled runs (the day after the data's last business day).
 REPORT_DATE = dt.date(2026, 7, 1)
@@ -369,3 +370,23 @@ def daily_stock_alert_run(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return loads.daily_stock_alert_run(t.articles, t.bin_stock, t.doc_headers, t.doc_lines, REPORT_DATE,
                                        output_root(spark, "daily_stock_alert_run", folder))
+
+
+# ----------------------------------------------------------------------------- streams
+
+
+def stream_ledger_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_ledger_balances(spark, folder, output_root(spark, "stream_ledger_balances", folder))
+
+
+def ingest_shop_events_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.ingest_shop_events_stream(spark, folder, output_root(spark, "ingest_shop_events_stream", folder))
+
+
+def ingest_login_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.ingest_login_stream(spark, folder, output_root(spark, "ingest_login_stream", folder))
+
+
+def incremental_consumption_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return consumption.incremental_consumption_refresh(
+        spark, folder, output_root(spark, "incremental_consumption_refresh", folder), REPORT_DATE)

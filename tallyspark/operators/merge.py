@@ -50,7 +50,9 @@ def with_bucket(df: DataFrame, key: Sequence[str], buckets: int = DEFAULT_BUCKET
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task per partition value writes it, so each partition gets one file per merge.
+    (df.repartition(*[F.col(c) for c in partition_by])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
