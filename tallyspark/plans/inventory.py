@@ -185,7 +185,7 @@ def receipt_cost_variance(receipts: DataFrame) -> DataFrame:
     costed = receipts.filter(F.col("trans_seq").isNotNull() & F.col("std_cost").isNotNull())
     out = (costed.groupBy(F.year("doc_date").alias("year"), F.month("doc_date").alias("month"), "group_name")
            .agg(F.count(F.lit(1)).alias("rows"), F.sum("value").alias("actual_value"),
-                F.sum(F.col("std_cost") * F.col("ledger_qty")).alias("std_value"))
+                F.sum(F.col("std_cost") * F.col("ledger_qty")).cast("decimal(38,6)").alias("std_value"))
            .withColumn("variance", F.col("actual_value") - F.col("std_value")))
     return conform(out, "year int, month int, group_name string, rows bigint, actual_value decimal(38,6), "
                         "std_value decimal(38,6), variance decimal(38,6)")
