@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,3 +117,9 @@ def exact_ratio(num: Column, den: Column, scale: int = 2, den_scale: int = 6) ->
     n = num.cast("decimal(32,12)")
     d = den.cast(f"decimal({20 + den_scale},{den_scale})")
     return F.when(d != 0, F.round(F.try_divide(n, d), scale))
+
+
+def grams_to_kg(quantity: Column, grams_per_unit: Column) -> Column:
+    """``quantity * grams / 1000`` exactly: the product keeps its 12 fractional digits and the
+    scaling by 0.001 adds three, so a later cast to 6 digits rounds only once."""
+    return (quantity * grams_per_unit).cast("decimal(34,12)") * F.lit(Decimal("0.001"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tallyspark.functions.columns import branch_of, conform
+from tallyspark.functions.columns import branch_of, conform, grams_to_kg
 from tallyspark.operators.documents import DELIVERY, ISSUE, RECEIPT, live_lines
 from tallyspark.operators.ranking import latest_per_key
 from tallyspark.operators.running import running_total
@@ -176,7 +176,7 @@ def work_order_receipts(headers: DataFrame, lines: DataFrame, ledger: DataFrame,
                     F.col("calc_price").alias("actual_cost"), F.col("in_qty").alias("ledger_qty")))
     out = (rec.join(post, ["_ref", "line_num", "item_code"], "left")
            .withColumn("value", F.col("actual_cost") * F.col("ledger_qty"))
-           .withColumn("kg", F.col("weight_g") / F.lit(1000) * F.col("quantity")))
+           .withColumn("kg", grams_to_kg(F.col("quantity"), F.col("weight_g"))))
     return conform(out, WORK_ORDER_RECEIPTS_SPEC)
 
 

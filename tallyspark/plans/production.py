@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import conform
+from tallyspark.functions.columns import conform, grams_to_kg
 from tallyspark.operators.documents import RECEIPT, live_lines
 
 WEIGHT_UNITS = ("KG", "KILOGRAMO")   # sales units already measured in kilograms
@@ -34,7 +34,7 @@ def kg_processed(work_orders: DataFrame, articles: DataFrame, lines: DataFrame)
                .agg(*[F.max(c).alias(c) for c in COST_CENTRES]))
     qty = F.col("produced_qty")
     base = F.when(F.upper("sales_unit").isin(list(WEIGHT_UNITS)), qty).otherwise(
-        qty * F.col("weight_g") / F.lit(1000))
+        grams_to_kg(qty, F.col("weight_g")))
     steps = F.coalesce(F.size(F.filter(F.coalesce("resources", F.array()),
                                        lambda r: r.startswith(MACHINE_PREFIX))), F.lit(0))
     out = (pos.join(arts, "item_code", "left").join(centres, ["work_order", "position_no"], "left")
