@@ -74,3 +74,13 @@ def assert_same_rows(actual, expected, label=""):
     for i, (x, y) in enumerate(zip(a, e)):
         assert len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)), \
             f"{label}: row {i} differs:\n  got      {x}\n  expected {y}"
+
+
+def make(spark, table, rows):
+    """A DataFrame with the declared schema of ``table``; fields missing from a row dict are NULL."""
+    from pyspark.sql.types import StructType
+
+    from tallyspark.sources.tables import SCHEMAS
+    schema = StructType.fromDDL(SCHEMAS[table])
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
