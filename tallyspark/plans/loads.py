@@ -2,7 +2,8 @@
 and the dated critical-stock run.
 
 Each load writes below a folder the caller names, re-runs safely (the stored state after a repeat or
-a restart equals the state after one clean run), and returns the stored result as a DataFrame.
+a restart equals the state after one clean run), and returns the stored result as a DataFrame. That
+DataFrame reads the stored files lazily: use it before the next load into the same folder rewrites them.
 """
 
 from __future__ import annotations
