@@ -43,17 +43,25 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def live_lines(headers: DataFrame, lines: DataFrame, obj_types: Sequence[int] | None = None,
                header_columns: Sequence[str] = ("doc_num", "doc_date"),
-               header_filter=None, filter_columns: Sequence[str] = ()) -> DataFrame:
+               header_filter=None, filter_columns: Sequence[str] = (),
+               line_columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct lines of the given types whose current header exists and is not cancelled.
 
     ``header_filter`` is applied to the current header version (for example a date range), which
     is the version a report must judge; ``filter_columns`` are header columns it needs that are
     not carried into the result. Lines without a header drop out in the inner join.
+
+    With ``line_columns`` only those line columns (plus the key and type) are kept, and repeats are
+    removed with ``distinct()`` on that projection -- a hash aggregate over just the needed columns,
+    valid because rows sharing ``(doc_id, line_num)`` are copies. Without it every column is kept.
     """
     ln = lines
     if obj_types is not None:
         ln = ln.filter(F.col("obj_type").isin(list(obj_types)))
-    ln = distinct_lines(ln)
+    if line_columns is not None:
+        ln = ln.select(*dict.fromkeys(["doc_id", "line_num", "obj_type", *line_columns])).distinct()
+    else:
+        ln = distinct_lines(ln)
     hdr = live_headers(headers, list(dict.fromkeys(["canceled", *header_columns, *filter_columns])))
     if header_filter is not None:
         hdr = hdr.filter(header_filter)

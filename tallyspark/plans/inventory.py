@@ -61,7 +61,8 @@ def current_stock(bin_stock: DataFrame, articles: DataFrame, headers: DataFrame,
     arts = stocked_articles(articles).select("item_code", "item_name")
     balances = (bin_stock.filter((F.col("on_hand") != 0) & in_branches(F.col("warehouse")))
                 .join(arts, "item_code", "inner"))
-    moves = live_lines(headers, lines, [RECEIPT, ISSUE], header_columns=("doc_num", "doc_date"))
+    moves = live_lines(headers, lines, [RECEIPT, ISSUE], header_columns=("doc_num", "doc_date"),
+                       line_columns=("item_code", "warehouse", "quantity"))
     moves = moves.filter(in_branches(F.col("warehouse")))
 
     def last(obj_type: int) -> Column:
@@ -98,7 +99,8 @@ def movements(headers: DataFrame, lines: DataFrame, start, end) -> DataFrame:
     """Receipts and issues dated in ``[start, end)`` as signed movements, in the branches only."""
     lo, hi = as_of_column(start), as_of_column(end)
     moves = live_lines(headers, lines, [RECEIPT, ISSUE], header_columns=("doc_num", "doc_date"),
-                       header_filter=(F.col("doc_date") >= lo) & (F.col("doc_date") < hi))
+                       header_filter=(F.col("doc_date") >= lo) & (F.col("doc_date") < hi),
+                       line_columns=("item_code", "warehouse", "quantity", "price"))
     q = F.col("quantity")
     is_in = F.col("obj_type") == RECEIPT
     direction = F.when(is_in, F.lit(DIRECTIONS[RECEIPT])).otherwise(F.lit(DIRECTIONS[ISSUE]))
@@ -136,7 +138,8 @@ def latest_movements(headers: DataFrame, lines: DataFrame, articles: DataFrame,
 
 def monthly_item_flow(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Monthly quantity in (receipts) and out (issues, deliveries) per item and branch."""
-    moves = live_lines(headers, lines, [DELIVERY, RECEIPT, ISSUE], header_columns=("doc_date",))
+    moves = live_lines(headers, lines, [DELIVERY, RECEIPT, ISSUE], header_columns=("doc_date",),
+                       line_columns=("item_code", "warehouse", "quantity"))
     q = F.col("quantity")
     zero = F.lit(0).cast("decimal(18,6)")
     flow = (moves.filter(F.col("warehouse").isNotNull())
@@ -167,7 +170,9 @@ def work_order_receipts(headers: DataFrame, lines: DataFrame, ledger: DataFrame,
     """
     header_filter = F.year("doc_date").isin(list(years)) if years else None
     rec = live_lines(headers, lines, [RECEIPT], header_columns=("doc_num", "doc_date"),
-                     header_filter=header_filter).filter(F.col("work_order") > 0)
+                     header_filter=header_filter,
+                     line_columns=("item_code", "quantity", "work_order", "position_no")
+                     ).filter(F.col("work_order") > 0)
     arts = articles.filter(F.col("group_code").isin(list(groups))).select(
         "item_code", "group_name", F.col("last_purchase_price").alias("std_cost"), "weight_g")
     rec = rec.join(arts, "item_code", "inner").withColumn("_ref", F.col("doc_num").cast("string"))
@@ -201,7 +206,8 @@ def production_receipts(headers: DataFrame, lines: DataFrame, articles: DataFram
     """
     rec = live_lines(headers, lines, [RECEIPT], header_columns=("doc_num", "doc_date"),
                      header_filter=(F.col("doc_status") == "C") & (F.col("obj_type") == RECEIPT),
-                     filter_columns=("doc_status", "obj_type"))
+                     filter_columns=("doc_status", "obj_type"),
+                     line_columns=("item_code", "warehouse", "quantity", "base_type", "base_id"))
     rec = rec.filter(F.col("warehouse").isin(list(warehouses)))
     arts = articles.select("item_code", "item_name", "group_name")
     orders = work_orders.select(F.col("work_order").alias("_wo"), F.col("doc_num").alias("order_num"))

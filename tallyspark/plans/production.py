@@ -61,7 +61,8 @@ def kg_by_department_month(kg: DataFrame) -> DataFrame:
 
 def receipt_position_reconciliation(work_orders: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Produced quantity of each position against the quantity received into stock for it."""
-    received = (live_lines(headers, lines, [RECEIPT], header_columns=())
+    received = (live_lines(headers, lines, [RECEIPT], header_columns=(),
+                           line_columns=("work_order", "position_no", "quantity"))
                 .filter(F.col("work_order").isNotNull() & F.col("position_no").isNotNull())
                 .groupBy("work_order", "position_no").agg(F.sum("quantity").alias("received")))
     zero = F.lit(0).cast("decimal(18,6)")

@@ -95,7 +95,7 @@ def trailing_demand(headers: DataFrame, lines: DataFrame, as_of, days: int = DEM
     """Delivered quantity per item from ``as_of - days`` on (no upper bound), uncancelled only."""
     since = F.date_sub(as_of_column(as_of), days)
     delivered = live_lines(headers, lines, [DELIVERY], header_columns=("doc_date",),
-                           header_filter=F.col("doc_date") >= since)
+                           header_filter=F.col("doc_date") >= since, line_columns=("item_code", "quantity"))
     return delivered.groupBy("item_code").agg(F.sum("quantity").alias("consumption"))
 
 
@@ -208,7 +208,8 @@ def abc_classification(headers: DataFrame, lines: DataFrame, start, end,
     """ABC class of items by delivered value in ``[start, end)`` from the cumulative value share."""
     lo, hi = as_of_column(start), as_of_column(end)
     delivered = live_lines(headers, lines, [DELIVERY], header_columns=("doc_date",),
-                           header_filter=(F.col("doc_date") >= lo) & (F.col("doc_date") < hi))
+                           header_filter=(F.col("doc_date") >= lo) & (F.col("doc_date") < hi),
+                           line_columns=("item_code", "line_total"))
     values = (delivered.groupBy("item_code").agg(F.sum("line_total").alias("value"))
               .filter(F.col("value") > 0))
     ranked = ordered_running(values, [F.col("value").desc(), F.col("item_code").asc()],
@@ -223,7 +224,8 @@ def abc_classification(headers: DataFrame, lines: DataFrame, start, end,
 
 def approx_daily_demand_quantiles(headers: DataFrame, lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Quartiles and 95th percentile of daily delivered quantity per item (approximate, 1/accuracy)."""
-    delivered = live_lines(headers, lines, [DELIVERY], header_columns=("doc_date",))
+    delivered = live_lines(headers, lines, [DELIVERY], header_columns=("doc_date",),
+                           line_columns=("item_code", "quantity"))
     daily = delivered.groupBy("item_code", "doc_date").agg(F.sum("quantity").alias("qty"))
     probs = [0.25, 0.5, 0.75, 0.95]
     q = F.percentile_approx(F.col("qty").cast("double"), probs, accuracy)
