@@ -12,6 +12,11 @@ rewrites only the buckets the batch touches:
 Step 3 is needed because Spark cannot overwrite a path it is reading. Every combine rule used here
 is idempotent and order-independent, so re-running a batch after a failure at any step -- or loading
 it twice -- leaves the same table.
+
+Sizing: the bucket count bounds how much one batch rewrites (a batch touching every bucket rewrites
+the table). It is fixed when a table is created; set ``tallyspark.merge.buckets`` so that a bucket
+stays in the low gigabytes (for example 4096 for tens of terabytes), and
+``tallyspark.merge.filesPerBucket`` so that each bucket is written by several tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +29,12 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 BUCKET = "bucket"
+BUCKETS_CONF = "tallyspark.merge.buckets"
+FILES_CONF = "tallyspark.merge.filesPerBucket"
+
+
+def configured_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,9 +60,16 @@ def with_bucket(df: DataFrame, key: Sequence[str], buckets: int = DEFAULT_BUCKET
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay as they are."""
-    # One task per partition value writes it, so each partition gets one file per merge.
-    (df.repartition(*[F.col(c) for c in partition_by])
+    """Replace exactly the partitions present in ``df``; others stay as they are.
+
+    Rows are shuffled by partition value (and, with ``tallyspark.merge.filesPerBucket`` above 1, by a
+    hash of the row as well), so each partition value is written by that many tasks and files.
+    """
+    files = int(df.sparkSession.conf.get(FILES_CONF, "1"))
+    keys = [F.col(c) for c in partition_by]
+    if files > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files)))
+    (df.repartition(*keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -68,14 +86,14 @@ def staged_overwrite(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
 
 
 def merge_into(updates: DataFrame, path: str, key: Sequence[str],
-               combine: Callable[[DataFrame], DataFrame], buckets: int = DEFAULT_BUCKETS) -> None:
+               combine: Callable[[DataFrame], DataFrame], buckets: int | None = None) -> None:
     """Merge ``updates`` into the keyed table at ``path`` with the ``combine`` rule.
 
     ``combine`` receives stored rows and new rows of the touched buckets (same columns, stored rows
     first in no particular order) and returns the rows to keep; it must keep the bucket column.
     """
     spark = updates.sparkSession
-    batch = with_bucket(updates, key, buckets)
+    batch = with_bucket(updates, key, buckets or configured_buckets(spark))
     if path_exists(spark, path):
         touched = batch.select(BUCKET).distinct()
         stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import conform
 from tallyspark.operators.documents import DELIVERY
-from tallyspark.operators.merge import (BUCKET, DEFAULT_BUCKETS, keep_first_copy, keep_newest, merge_into,
+from tallyspark.operators.merge import (BUCKET, configured_buckets, keep_first_copy, keep_newest, merge_into,
                                         overwrite_partitions, path_exists, with_bucket)
 from tallyspark.plans.supply import DEMAND_DAYS, TRAILING_CONSUMPTION_SPEC, as_of_column, daily_rate
 from tallyspark.streaming.streams import run_until_caught_up, stream_table
@@ -35,8 +35,9 @@ class TrailingConsumption:
     """The stored state of one trailing-demand table; see the module documentation."""
 
     def __init__(self, spark: SparkSession, root: str, as_of, days: int = DEMAND_DAYS,
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.root, self.as_of, self.days, self.buckets = spark, root, as_of, days, buckets
+                 buckets: int | None = None):
+        self.spark, self.root, self.as_of, self.days = spark, root, as_of, days
+        self.buckets = buckets or configured_buckets(spark)
         self.headers = os.path.join(root, "headers")
         self.lines = os.path.join(root, "lines")
         self.consumption = os.path.join(root, "consumption")
