@@ -101,7 +101,9 @@ def mold_performance(assets: DataFrame, work_orders: DataFrame, events: DataFram
         num, den = F.sum(sum_c), F.sum("n_c")
     out = (rows.groupBy(*GROUP_KEY)
            .agg(*_shared_measures(), fail.alias("failures"), num.alias("_num"), den.alias("_den"),
-                F.count_distinct("work_order").alias("orders"))
+                # An order meets each asset once and its period, mold and area are its own, so every
+                # group row is a distinct order: a plain count avoids a distinct-aggregate expansion.
+                F.count(F.lit(1)).alias("orders"))
            .withColumn("cycle", F.coalesce(exact_ratio(F.col("_num"), F.col("_den"), 6, den_scale=0),
                                            F.lit(0))))
     return conform(out, REPORT_SPEC)
