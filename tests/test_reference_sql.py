@@ -10,16 +10,25 @@ from tallyspark.sources.tables import table_path
 from conftest import assert_same_rows, folder
 
 
-@pytest.fixture(scope="module")
-def duck():
+# The regular tables, and a small copy holding NULLs, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _duck(path):
     con = duckdb.connect()
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(folder(), t)}')")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(path, t)}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def ducks():
+    return {f: _duck(folder(f)) for f in FOLDERS}
+
+
+@pytest.mark.parametrize("sf", FOLDERS)
 @pytest.mark.parametrize("name", names())
-def test_matches_reference_sql(spark, duck, name):
-    expected = duck.sql(reference_sql(name)).fetchall()
-    df = getattr(jobs, name)(spark, folder())
-    assert_same_rows(df.collect(), expected, name)
+def test_matches_reference_sql(spark, ducks, name, sf):
+    expected = ducks[sf].sql(reference_sql(name)).fetchall()
+    df = getattr(jobs, name)(spark, folder(sf))
+    assert_same_rows(df.collect(), expected, f"{name} on {sf}")
