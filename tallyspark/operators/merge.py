@@ -103,6 +103,33 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str],
     staged_overwrite(combine(both), path, [BUCKET])
 
 
+def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Sequence[str] | None = None,
+                  buckets: int | None = None) -> None:
+    """Append to the keyed table at ``path`` the rows whose key it does not hold yet.
+
+    For tables whose rows never change once stored (rows sharing a key are copies), a load only has
+    to find the new keys: the batch is reduced to one row per key and anti-joined (null-safe) with the
+    stored keys of the buckets it touches, and only the new rows are appended. A load therefore
+    writes as much as it brings, and repeating it writes nothing. If a run stops after some of its
+    files became visible, the next run inserts exactly the keys still missing.
+
+    ``bucket_key`` (default ``key``) names the columns that choose the bucket; it must be a function
+    of the key, so that copies of a row always land in the same bucket.
+    """
+    spark = rows.sparkSession
+    batch = with_bucket(rows.dropDuplicates(list(key)), list(bucket_key or key),
+                        buckets or configured_buckets(spark))
+    if path_exists(spark, path):
+        touched = batch.select(BUCKET).distinct()
+        stored = (spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+                  .select(*[F.col(c).alias(f"_stored_{c}") for c in (BUCKET, *key)]))
+        same = [F.col(BUCKET) == F.col(f"_stored_{BUCKET}")] + \
+            [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key]
+        batch = batch.join(stored, same, "left_anti")
+    (batch.repartition(F.col(BUCKET))
+     .write.mode("append").partitionBy(BUCKET).parquet(path))
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
@@ -110,11 +137,6 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------------- combine rules
 
 
-def keep_first_copy(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Insert-if-absent: one row per key (rows sharing a key are copies)."""
-    return lambda df: df.dropDuplicates(list(key))
-
-
 def keep_newest(key: Sequence[str], version: str) -> Callable[[DataFrame], DataFrame]:
     """One row per key: the one with the greatest ``version`` (ties keep the greatest row)."""
     def combine(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import conform
-from tallyspark.operators.merge import (keep_first_copy, keep_newest, merge_into, overwrite_partitions,
+from tallyspark.operators.merge import (insert_absent, keep_newest, merge_into, overwrite_partitions,
                                         path_exists, read_keyed)
 from tallyspark.plans import supply
 from tallyspark.plans.molds import STOP, TIME
@@ -72,8 +72,8 @@ def validate_lines(lines: DataFrame, headers: DataFrame, articles: DataFrame) ->
 def load_document_lines(lines: DataFrame, headers: DataFrame, articles: DataFrame, root: str) -> DataFrame:
     """Accepted lines go to ``root/lines``, rejected ones with their reason to ``root/lines_rejected``.
 
-    Both tables are keyed by ``(doc_id, line_num)`` and keep one copy per key, so reloading adds
-    nothing.
+    Both tables are keyed by ``(doc_id, line_num)`` and keep one copy per key; a reload appends only
+    keys not stored yet, so it adds nothing.
     """
     spark = lines.sparkSession
     checked = validate_lines(lines, headers, articles)
@@ -81,10 +81,8 @@ def load_document_lines(lines: DataFrame, headers: DataFrame, articles: DataFram
     # Both writes read the same validated batch; persist it so the lookups run once.
     checked = checked.persist()
     try:
-        merge_into(checked.filter("accepted").drop("reason", "accepted"), os.path.join(root, "lines"),
-                   key, keep_first_copy(key))
-        merge_into(checked.filter(~F.col("accepted")).drop("accepted"), os.path.join(root, "lines_rejected"),
-                   key, keep_first_copy(key))
+        insert_absent(checked.filter("accepted").drop("reason", "accepted"), os.path.join(root, "lines"), key)
+        insert_absent(checked.filter(~F.col("accepted")).drop("accepted"), os.path.join(root, "lines_rejected"), key)
     finally:
         checked.unpersist()
     good = read_keyed(spark, os.path.join(root, "lines")).select(*key, "item_code", F.lit(None).cast("string").alias("reason"))
@@ -96,7 +94,7 @@ def load_document_lines(lines: DataFrame, headers: DataFrame, articles: DataFram
 def load_stock_ledger(ledger: DataFrame, root: str) -> DataFrame:
     """Append postings to ``root/ledger`` once each (keyed by ``trans_seq``); counts per type."""
     path = os.path.join(root, "ledger")
-    merge_into(ledger, path, ["trans_seq"], keep_first_copy(["trans_seq"]))
+    insert_absent(ledger, path, ["trans_seq"])
     stored = read_keyed(ledger.sparkSession, path)
     out = stored.groupBy("trans_type").agg(F.count(F.lit(1)).alias("postings"),
                                            F.sum("in_qty").alias("in_qty"), F.sum("out_qty").alias("out_qty"))
@@ -134,10 +132,10 @@ def quarantine_shop_events(events: DataFrame, work_orders: DataFrame, root: str)
     spark = events.sparkSession
     checked = classify_events(events, work_orders).persist()
     try:
-        merge_into(checked.filter(F.col("reason").isNull()).drop("reason"), os.path.join(root, "events"),
-                   ["event_id"], keep_first_copy(["event_id"]))
-        merge_into(checked.filter(F.col("reason").isNotNull()), os.path.join(root, "events_rejected"),
-                   ["event_id"], keep_first_copy(["event_id"]))
+        insert_absent(checked.filter(F.col("reason").isNull()).drop("reason"), os.path.join(root, "events"),
+                      ["event_id"])
+        insert_absent(checked.filter(F.col("reason").isNotNull()), os.path.join(root, "events_rejected"),
+                      ["event_id"])
     finally:
         checked.unpersist()
     cols = ["event_id", "work_order", "event_kind"]

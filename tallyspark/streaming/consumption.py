@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import conform
 from tallyspark.operators.documents import DELIVERY
-from tallyspark.operators.merge import (BUCKET, configured_buckets, keep_first_copy, keep_newest, merge_into,
+from tallyspark.operators.merge import (BUCKET, configured_buckets, insert_absent, keep_newest, merge_into,
                                         overwrite_partitions, path_exists, with_bucket)
 from tallyspark.plans.supply import DEMAND_DAYS, TRAILING_CONSUMPTION_SPEC, as_of_column, daily_rate
 from tallyspark.streaming.streams import run_until_caught_up, stream_table
@@ -69,7 +69,7 @@ class TrailingConsumption:
 
     def add_lines(self, batch: DataFrame, epoch: int | None = None) -> None:
         batch = batch.filter(F.col("obj_type") == DELIVERY).select(*LINE_COLUMNS)
-        merge_into(batch, self.lines, ["item_code"], keep_first_copy(["doc_id", "line_num"]), self.buckets)
+        insert_absent(batch, self.lines, ["doc_id", "line_num"], bucket_key=["item_code"], buckets=self.buckets)
         self._recompute(with_bucket(batch.select("item_code"), ["item_code"], self.buckets).select(BUCKET))
 
     def read(self) -> DataFrame:
