@@ -53,6 +53,10 @@ def reorder_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return supply.reorder_suggestions(stock_coverage(spark, folder))
 
 
+def reorder_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.reorder_calendar(stock_coverage(spark, folder), REPORT_DATE)
+
+
 def coverage_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic-light changes between 90 days before the report date and the report date."""
     t = Tables(spark, folder)
@@ -175,6 +179,11 @@ def mold_performance_by_order(spark: SparkSession, folder: str) -> DataFrame:
     return molds.mold_performance_by_order(t.fixed_assets, t.work_orders, t.shop_events)
 
 
+def mold_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.mold_failure_rate(t.work_orders, t.shop_events)
+
+
 def orders_without_timings(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return molds.orders_without_timings(t.work_orders, t.shop_events)

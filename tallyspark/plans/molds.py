@@ -144,6 +144,30 @@ def mold_performance_by_order(assets: DataFrame, work_orders: DataFrame, events:
     return conform(out, BY_ORDER_SPEC)
 
 
+def mold_failure_rate(work_orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Mold stoppages per order and per thousand timing records, per mold and month of order start.
+
+    The true counts: each order contributes its own stoppages and timings once, so unlike the
+    published report nothing is multiplied by the join of stoppages with timings. Orders without a
+    mold code are left out; events of unknown orders are ignored.
+    """
+    ev = distinct_events(events)
+    is_stop = (F.col("event_kind") == STOP) & (F.col("reason") == MOLD_REASON)
+    per_order = ev.groupBy("work_order").agg(F.count_if(is_stop).alias("s"),
+                                             F.count_if(F.col("event_kind") == TIME).alias("t"))
+    orders = _period(work_orders.filter(F.col("mold_code").isNotNull())).select(
+        "work_order", "year", "month", "mold_code")
+    out = (orders.join(per_order, "work_order", "left")
+           .groupBy("year", "month", "mold_code")
+           .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("t"), F.lit(0)).alias("timings"),
+                F.coalesce(F.sum("s"), F.lit(0)).alias("mold_stops"))
+           .withColumn("stops_per_order", exact_ratio(F.col("mold_stops"), F.col("orders"), 4, den_scale=0))
+           .withColumn("stops_per_1000_timings",
+                       exact_ratio(F.col("mold_stops") * 1000, F.col("timings"), 4, den_scale=0)))
+    return conform(out, "year int, month int, mold_code string, orders bigint, timings bigint, "
+                        "mold_stops bigint, stops_per_order decimal(38,4), stops_per_1000_timings decimal(38,4)")
+
+
 def orders_without_timings(work_orders: DataFrame, events: DataFrame) -> DataFrame:
     """Work orders with no timing event at all (an anti join)."""
     timed = events.filter(F.col("event_kind") == TIME).select("work_order")

@@ -191,6 +191,40 @@ def reorder_suggestions(coverage: DataFrame) -> DataFrame:
                    "daily_consumption decimal(38,2), suggested_qty decimal(38,2)")
 
 
+def _whole_days(quantity: Column, rate: Column) -> Column:
+    """Largest whole number of days ``n >= 0`` with ``n * rate <= quantity``; NULL without demand.
+
+    The decimal quotient is rounded to a fixed scale, so its floor can be one too high when the exact
+    quotient lies just below a whole number; the product check corrects that. Both sides of the check
+    are cast to one bounded type first: comparing two 38-digit decimals of different scales would
+    make Spark drop fractional digits to fit a common type.
+    """
+    exact = "decimal(32,6)"
+    n = F.floor(quantity.cast(exact) / rate.cast(exact))
+    n = F.when((n * rate).cast(exact) > quantity.cast(exact), n - 1).otherwise(n)
+    return F.when(rate > 0, F.greatest(F.lit(0), n).cast("int"))
+
+
+def reorder_calendar(coverage: DataFrame, as_of) -> DataFrame:
+    """When each watched item reaches its reorder quantity, and when it runs out, at the trailing rate.
+
+    Days are whole days of demand at ``daily_consumption`` from ``as_of``: the item reaches its
+    reorder quantity after ``floor((stock - reorder_qty) / rate)`` days and runs out after
+    ``floor(stock / rate)`` days (0 when it is already there). Items without demand get no dates.
+    """
+    day = as_of_column(as_of)
+    rate = F.col("daily_consumption")
+    out = (coverage
+           .withColumn("days_to_reorder", _whole_days(F.col("stock") - F.col("reorder_qty"), rate))
+           .withColumn("days_to_stockout", _whole_days(F.col("stock"), rate))
+           .withColumn("reorder_date", F.date_add(day, F.col("days_to_reorder")))
+           .withColumn("stockout_date", F.date_add(day, F.col("days_to_stockout")))
+           .withColumn("order_now", F.col("stock") <= F.col("reorder_qty")))
+    return conform(out, "item_code string, customer string, status string, stock decimal(38,6), "
+                        "daily_consumption decimal(38,2), reorder_qty decimal(38,2), order_now boolean, "
+                        "days_to_reorder int, reorder_date date, days_to_stockout int, stockout_date date")
+
+
 def coverage_status_changes(articles: DataFrame, bin_stock: DataFrame, headers: DataFrame,
                             lines: DataFrame, as_of_1, as_of_2) -> DataFrame:
     """Items whose traffic light differs between two report dates (balances are one snapshot)."""

@@ -30,6 +30,25 @@ def _one_order(spark):
     return assets, orders, make(spark, "shop_events", ev)
 
 
+def test_failure_rate_counts_each_stoppage_once(spark):
+    _, orders, events = _one_order(spark)
+    r = molds.mold_failure_rate(orders, events).collect()
+    assert len(r) == 1 and (r[0].year, r[0].month, r[0].mold_code) == (2026, 3, "M1")
+    # Events 1 and 2 (2 twice) are mold stoppages; " moldes" is another reason. Three timings.
+    assert (r[0].orders, r[0].timings, r[0].mold_stops) == (1, 3, 2)
+    assert (r[0].stops_per_order, r[0].stops_per_1000_timings) == (D("2.0000"), D("666.6667"))
+
+
+def test_failure_rate_order_without_events(spark):
+    orders = make(spark, "work_orders", [dict(work_order=7, doc_num=1, mold_code="M2", start_date=dt.date(2026, 1, 5),
+                                              positions=[]),
+                                         dict(work_order=8, doc_num=2, mold_code=None, start_date=dt.date(2026, 1, 5),
+                                              positions=[])])
+    r = molds.mold_failure_rate(orders, make(spark, "shop_events", [])).collect()
+    assert [(x.mold_code, x.orders, x.timings, x.mold_stops, x.stops_per_order, x.stops_per_1000_timings)
+            for x in r] == [("M2", 1, 0, 0, D("0.0000"), None)]
+
+
 def test_main_report_reproduces_the_join_fan_out(spark):
     r = molds.mold_performance(*_one_order(spark)).collect()
     assert len(r) == 1 and (r[0].failures, r[0].cycle, r[0].orders) == (6, D("15.000000"), 1)

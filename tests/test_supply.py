@@ -13,7 +13,7 @@ AS_OF = dt.date(2026, 7, 1)
 T0 = dt.datetime(2026, 1, 1)
 
 
-def _coverage(spark, stock, consumption, target=15, lead=None, min_level=None):
+def _coverage_df(spark, stock, consumption, target=15, lead=None, min_level=None):
     arts = make(spark, "articles", [dict(item_code="A", watched="Y", target_days=target, lead_time=lead,
                                          min_level=min_level, updated_at=T0)])
     bins = make(spark, "bin_stock", [dict(item_code="A", warehouse="UIO_PT", warehouse_name="x", on_hand=D(stock),
@@ -22,7 +22,11 @@ def _coverage(spark, stock, consumption, target=15, lead=None, min_level=None):
                                              canceled="N", doc_status="C", created_at=T0, updated_at=T0)])
     lines = make(spark, "doc_lines", [dict(doc_id=1, line_num=0, obj_type=15, item_code="A", open_qty=D(0),
                                            quantity=D(consumption))] if consumption is not None else [])
-    return supply.stock_coverage(arts, bins, heads, lines, AS_OF).collect()[0]
+    return supply.stock_coverage(arts, bins, heads, lines, AS_OF)
+
+
+def _coverage(spark, stock, consumption, **kw):
+    return _coverage_df(spark, stock, consumption, **kw).collect()[0]
 
 
 def test_worked_example(spark):
@@ -88,3 +92,33 @@ def test_digest_colours(spark):
         cov = cov.withColumn(c, F.lit(None))
     got = {r.item_code: (r.meets, r.colour) for r in supply.coverage_digest(cov).collect()}
     assert got == {"A": ("SI", "#27AE60"), "B": ("NO", "#F39C12"), "C": ("NO", "#E74C3C"), "D": ("NO", "#999")}
+
+
+def _calendar(spark, stock, consumption, **kw):
+    return supply.reorder_calendar(_coverage_df(spark, stock, consumption, **kw), AS_OF).collect()[0]
+
+
+def test_calendar_whole_days(spark):
+    r = _calendar(spark, "100", "900")
+    assert (r.daily_consumption, r.reorder_qty, r.order_now) == (D("10.00"), D("0.00"), False)
+    assert (r.days_to_reorder, r.reorder_date) == (10, dt.date(2026, 7, 11))
+    assert (r.days_to_stockout, r.stockout_date) == (10, dt.date(2026, 7, 11))
+
+
+def test_calendar_floor_is_exact_just_below_a_whole_day(spark):
+    # 8.999999 / 3 = 2.9999996..., which a six-digit quotient would round up to 3.
+    r = _calendar(spark, "8.999999", "270")
+    assert r.daily_consumption == D("3.00") and r.days_to_reorder == 2 and r.days_to_stockout == 2
+
+
+def test_calendar_below_reorder_level_orders_now(spark):
+    r = _calendar(spark, "5", "270", min_level=D("10"))
+    assert r.reorder_qty == D("10.00") and r.order_now
+    assert (r.days_to_reorder, r.reorder_date, r.days_to_stockout) == (0, AS_OF, 1)
+
+
+def test_calendar_negative_stock_and_no_demand(spark):
+    r = _calendar(spark, "-4", "270")
+    assert (r.days_to_reorder, r.days_to_stockout, r.stockout_date) == (0, 0, AS_OF)
+    idle = _calendar(spark, "500", None)
+    assert (idle.days_to_reorder, idle.reorder_date, idle.days_to_stockout, idle.stockout_date) == (None,) * 4
