@@ -12,10 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.operators.merge import path_exists
 from tallyspark.plans import inventory, lineage, loads, molds, production, supply, usage
 from tallyspark.session import work_dir
 from tallyspark.sources import exports
-from tallyspark.sources.tables import Tables
+from tallyspark.sources.tables import Tables, empty_table, table_path
 from tallyspark.streaming import consumption, streams
 
 # Report date of the scheduled runs (the day after the data's last business day).
@@ -227,6 +228,15 @@ def kg_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
     return production.kg_by_department_month(kg_processed(spark, folder))
 
 
+def energy_per_kg(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy per kilogram by machine and month; energy stays NULL while the folder holds no
+    ``energy_readings`` table."""
+    t = Tables(spark, folder)
+    readings = (t.energy_readings if path_exists(spark, table_path(folder, "energy_readings"))
+                else empty_table(spark, "energy_readings"))
+    return production.energy_per_kg(kg_processed(spark, folder), readings)
+
+
 def receipt_position_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return production.receipt_position_reconciliation(t.work_orders, t.doc_headers, t.doc_lines)

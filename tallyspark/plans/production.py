@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.columns import conform, grams_to_kg
+from tallyspark.functions.columns import conform, exact_ratio, grams_to_kg
 from tallyspark.operators.documents import RECEIPT, live_lines
 
 WEIGHT_UNITS = ("KG", "KILOGRAMO")   # sales units already measured in kilograms
@@ -71,3 +71,26 @@ def receipt_position_reconciliation(work_orders: DataFrame, headers: DataFrame,
            .withColumn("gap", F.coalesce(F.col("produced_qty"), zero) - F.col("received")))
     return conform(out, "work_order bigint, position_no int, produced_qty decimal(18,6), "
                         "received decimal(38,6), gap decimal(38,6)")
+
+
+def energy_per_kg(kg: DataFrame, readings: DataFrame) -> DataFrame:
+    """Metered energy per kilogram processed, per machine and month.
+
+    Kilograms are those of closed positions (``kg_processed``), assigned to the machine of their
+    receipt lines and the month they closed; energy is the sum of the readings of that machine and
+    month. Both sides are reduced to one row per machine and month before they meet, in a full
+    join: a month with kilograms but no readings keeps NULL energy, and readings of a machine or
+    month without kilograms keep NULL kilograms, so neither side is silently dropped.
+    ``kwh_per_kg`` is NULL unless both are known and the kilograms are positive.
+    """
+    made = (kg.filter(F.col("closed_at").isNotNull())
+            .groupBy(F.year("closed_at").alias("year"), F.month("closed_at").alias("month"), "machine")
+            .agg(F.count(F.lit(1)).alias("positions"), F.sum("kg").alias("kg")))
+    used = (readings.groupBy(F.year("day").alias("year"), F.month("day").alias("month"),
+                             F.coalesce(F.col("machine"), F.lit("")).alias("machine"))
+            .agg(F.sum("kwh").alias("kwh")))
+    out = (made.join(used, ["year", "month", "machine"], "full")
+           .withColumn("positions", F.coalesce(F.col("positions"), F.lit(0)))
+           .withColumn("kwh_per_kg", F.when(F.col("kg") > 0, exact_ratio(F.col("kwh"), F.col("kg"), 6))))
+    return conform(out, "year int, month int, machine string, positions bigint, kg decimal(38,6), "
+                        "kwh decimal(38,6), kwh_per_kg decimal(38,6)")

@@ -58,6 +58,8 @@ SCHEMAS: dict[str, str] = {
         "category_name string, object_text string, created_at timestamp_ntz, updated_at timestamp_ntz, "
         "dependencies array<struct<base_schema: string, base_name: string, base_type: string>>"),
     "export_lines": "file_name string, line_no bigint, raw binary",
+    # Metered energy per machine and day; optional, read only by the energy-per-kilogram report.
+    "energy_readings": "machine string, day date, kwh decimal(18,6)",
 }
 
 
@@ -65,6 +67,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table with no rows and the declared schema, for an optional input that is absent."""
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table with its declared schema; filters and projections reach the Parquet scan."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

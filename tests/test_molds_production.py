@@ -108,3 +108,28 @@ def test_fan_out_formulas_equal_the_plain_join_on_real_tables(spark):
                for r in fast.collect())
     b = sorted(tuple(r) for r in slow.collect())
     assert a == b
+
+
+def test_energy_per_kg_keeps_both_sides(spark):
+    kg = spark.createDataFrame(
+        [(dt.datetime(2026, 3, 2), "MA-1", D("200")), (dt.datetime(2026, 3, 20), "MA-1", D("100")),
+         (dt.datetime(2026, 3, 5), "MA-2", D("0")), (None, "MA-1", D("50"))],
+        "closed_at timestamp_ntz, machine string, kg decimal(38,6)")
+    # Meter readings made up for the test.
+    readings = make(spark, "energy_readings", [
+        dict(machine="MA-1", day=dt.date(2026, 3, 1), kwh=D("400")),
+        dict(machine="MA-1", day=dt.date(2026, 3, 31), kwh=D("500")),
+        dict(machine="MA-2", day=dt.date(2026, 3, 5), kwh=D("7")),
+        dict(machine="MA-3", day=dt.date(2026, 4, 1), kwh=D("9"))])
+    got = {(r.year, r.month, r.machine): (r.positions, r.kg, r.kwh, r.kwh_per_kg)
+           for r in production.energy_per_kg(kg, readings).collect()}
+    assert got == {(2026, 3, "MA-1"): (2, D("300.000000"), D("900.000000"), D("3.000000")),
+                   (2026, 3, "MA-2"): (1, D("0E-6"), D("7.000000"), None),
+                   (2026, 4, "MA-3"): (0, None, D("9.000000"), None)}
+
+
+def test_energy_per_kg_without_readings(spark):
+    kg = spark.createDataFrame([(dt.datetime(2026, 3, 2), "", D("12.5"))],
+                               "closed_at timestamp_ntz, machine string, kg decimal(38,6)")
+    r = production.energy_per_kg(kg, make(spark, "energy_readings", [])).collect()
+    assert [(x.machine, x.positions, x.kg, x.kwh, x.kwh_per_kg) for x in r] == [("", 1, D("12.5"), None, None)]
