@@ -226,13 +226,28 @@ def reorder_calendar(coverage: DataFrame, as_of) -> DataFrame:
 
 
 def coverage_status_changes(articles: DataFrame, bin_stock: DataFrame, headers: DataFrame,
-                            lines: DataFrame, as_of_1, as_of_2) -> DataFrame:
-    """Items whose traffic light differs between two report dates (balances are one snapshot)."""
-    first = stock_coverage(articles, bin_stock, headers, lines, as_of_1).select(
-        "item_code", F.col("status").alias("status_1"), F.col("days_on_hand").alias("days_on_hand_1"))
-    second = stock_coverage(articles, bin_stock, headers, lines, as_of_2).select(
-        "item_code", F.col("status").alias("status_2"), F.col("days_on_hand").alias("days_on_hand_2"))
-    changed = first.join(second, "item_code").filter(F.col("status_1") != F.col("status_2"))
+                            lines: DataFrame, as_of_1, as_of_2, days: int = DEMAND_DAYS) -> DataFrame:
+    """Items whose traffic light differs between two report dates (balances are one snapshot).
+
+    Both dates share one pass: delivery lines are read once from the earlier window start and
+    summed per item with one conditional sum per date, and the balance pivot is built once. The
+    two sets of measures are then narrow projections of the same rows.
+    """
+    starts = [F.date_sub(as_of_column(d), days) for d in (as_of_1, as_of_2)]
+    delivered = live_lines(headers, lines, [DELIVERY], header_columns=("doc_date",),
+                           header_filter=F.col("doc_date") >= F.least(*starts),
+                           line_columns=("item_code", "quantity"))
+    demand = delivered.groupBy("item_code").agg(
+        *[F.sum(F.when(F.col("doc_date") >= start, F.col("quantity"))).alias(f"_demand_{i}")
+          for i, start in enumerate(starts, 1)])
+    watched = watch_list(articles).select("item_code", "target_days", "lead_time", "min_level")
+    rows = watched.join(warehouse_pivot(bin_stock).select("item_code", "stock"), "item_code", "inner") \
+        .join(demand, "item_code", "left")
+    for i in (1, 2):
+        rows = (coverage_measures(rows.withColumn("consumption", F.col(f"_demand_{i}")))
+                .withColumnRenamed("status", f"status_{i}")
+                .withColumnRenamed("days_on_hand", f"days_on_hand_{i}"))
+    changed = rows.filter(F.col("status_1") != F.col("status_2"))
     return conform(changed, "item_code string, status_1 string, status_2 string, "
                             "days_on_hand_1 decimal(38,2), days_on_hand_2 decimal(38,2)")
 

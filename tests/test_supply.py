@@ -122,3 +122,29 @@ def test_calendar_negative_stock_and_no_demand(spark):
     assert (r.days_to_reorder, r.days_to_stockout, r.stockout_date) == (0, 0, AS_OF)
     idle = _calendar(spark, "500", None)
     assert (idle.days_to_reorder, idle.reorder_date, idle.days_to_stockout, idle.stockout_date) == (None,) * 4
+
+
+def test_status_changes_match_two_separate_coverages(spark):
+    arts = make(spark, "articles", [dict(item_code=c, watched="Y", target_days=15, updated_at=T0) for c in "ABCD"])
+    bins = make(spark, "bin_stock", [dict(item_code=c, warehouse="UIO_PT", warehouse_name="x", on_hand=D(q),
+                                          snapshot_at=T0) for c, q in [("A", "2000"), ("B", "1000"), ("C", "10"),
+                                                                       ("D", "500")]])
+
+    def head(doc_id, day, canceled="N", updated=T0):
+        return dict(doc_id=doc_id, obj_type=15, doc_num=doc_id, series=1, doc_date=day, canceled=canceled,
+                    doc_status="C", created_at=T0, updated_at=updated)
+    heads = make(spark, "doc_headers", [
+        head(1, dt.date(2026, 2, 1)), head(2, dt.date(2026, 6, 1)), head(3, dt.date(2026, 6, 1), "Y"),
+        head(4, dt.date(2026, 5, 1)), head(4, dt.date(2026, 5, 1), "Y", dt.datetime(2026, 5, 2))])
+    lines = make(spark, "doc_lines", [
+        dict(doc_id=d, line_num=0, obj_type=15, item_code=c, open_qty=D(0), quantity=D(q))
+        for d, c, q in [(1, "A", "9000"), (2, "B", "900"), (3, "C", "5000"), (4, "D", "9000"), (1, "D", "45")]])
+    first, second = dt.date(2026, 4, 1), AS_OF
+    got = supply.coverage_status_changes(arts, bins, heads, lines, first, second).collect()
+    c1 = {r.item_code: r for r in supply.stock_coverage(arts, bins, heads, lines, first).collect()}
+    c2 = {r.item_code: r for r in supply.stock_coverage(arts, bins, heads, lines, second).collect()}
+    expected = [(k, c1[k].status, c2[k].status, c1[k].days_on_hand, c2[k].days_on_hand)
+                for k in c1 if c1[k].status != c2[k].status]
+    assert sorted(tuple(r) for r in got) == sorted(expected)
+    # A and D have demand only in the earlier window; B's is in both; C's and D's later documents are cancelled.
+    assert sorted((r.item_code, r.status_1, r.status_2) for r in got) == [("A", "Verde", "Rojo"), ("D", "Verde", "Rojo")]
