@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HEADER_COLUMNS = ["doc_id", "obj_type", "doc_num", "series", "doc_date", "canceled", "doc_status",
                   "indicator", "partner_code", "partner_name", "comments", "created_at", "updated_at"]
@@ -18,13 +19,29 @@ HEADER_COLUMNS = ["doc_id", "obj_type", "doc_num", "series", "doc_date", "cancel
 DELIVERY, RECEIPT, ISSUE = 15, 59, 60
 
 
+# Types an aggregation buffer holds in place; aggregates over only these can run as hash aggregates.
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _fixed_width(dtype: T.DataType) -> bool:
+    return isinstance(dtype, _FIXED_WIDTH) or (isinstance(dtype, T.DecimalType) and dtype.precision <= 18)
+
+
 def current_headers(headers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``doc_id``: the version with the greatest ``updated_at``.
 
-    Written as a ``max`` over a struct led by ``updated_at`` rather than a window, so each map task
-    keeps only its newest version per document before the shuffle (a partial aggregate).
+    An aggregate rather than a window, so each map task keeps only its newest version per document
+    before the shuffle (a partial aggregate). When every wanted column has a fixed-width type, each
+    is taken with ``max_by(column, updated_at)``, which Spark runs as a hash aggregate; versions that
+    share ``updated_at`` are copies, so all columns come from the same version. Otherwise the
+    columns travel in a ``max`` over a struct led by ``updated_at`` (a sort-based aggregate).
     """
     cols = [c for c in (columns or HEADER_COLUMNS) if c not in ("doc_id", "updated_at")]
+    types = {f.name: f.dataType for f in headers.schema.fields}
+    if all(_fixed_width(types[c]) for c in cols):
+        return headers.groupBy("doc_id").agg(*[F.max_by(c, "updated_at").alias(c) for c in cols],
+                                             F.max("updated_at").alias("updated_at"))
     latest = F.max(F.struct(F.col("updated_at"), *[F.col(c) for c in cols])).alias("v")
     return (headers.groupBy("doc_id").agg(latest)
             .select("doc_id", *[F.col(f"v.{c}").alias(c) for c in cols],
@@ -32,8 +49,13 @@ def current_headers(headers: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def live_headers(headers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Current versions that are not cancelled."""
-    return current_headers(headers, columns).filter(F.col("canceled") == "N")
+    """Current versions that are not cancelled (``canceled = 'N'``), without the ``canceled`` column.
+
+    The flag is reduced to a boolean before the aggregate, so it does not force the sort-based one.
+    """
+    cols = [c for c in (columns or HEADER_COLUMNS) if c not in ("doc_id", "updated_at", "canceled")]
+    flagged = headers.withColumn("_live", F.col("canceled") == "N")
+    return current_headers(flagged, [*cols, "_live"]).filter(F.col("_live")).drop("_live")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +84,7 @@ def live_lines(headers: DataFrame, lines: DataFrame, obj_types: Sequence[int] |
         ln = ln.select(*dict.fromkeys(["doc_id", "line_num", "obj_type", *line_columns])).distinct()
     else:
         ln = distinct_lines(ln)
-    hdr = live_headers(headers, list(dict.fromkeys(["canceled", *header_columns, *filter_columns])))
+    hdr = live_headers(headers, list(dict.fromkeys([*header_columns, *filter_columns])))
     if header_filter is not None:
         hdr = hdr.filter(header_filter)
     hdr = hdr.select("doc_id", *header_columns)
