@@ -313,10 +313,11 @@ def fifo_stock_ageing(bin_stock: DataFrame, ledger: DataFrame, as_of) -> DataFra
 
 def late_documents(headers: DataFrame, days: int = 3) -> DataFrame:
     """Documents entered more than ``days`` days after their date, per type and month."""
+    # Type and date of the current version (versions sharing updated_at are copies); all
+    # fixed-width, so the aggregate runs hash-based.
     docs = (headers.groupBy("doc_id")
-            .agg(F.min("created_at").alias("entered"),
-                 F.max(F.struct("updated_at", "obj_type", "doc_date")).alias("cur"))
-            .select("doc_id", "entered", "cur.obj_type", "cur.doc_date")
+            .agg(F.min("created_at").alias("entered"), F.max_by("obj_type", "updated_at").alias("obj_type"),
+                 F.max_by("doc_date", "updated_at").alias("doc_date"))
             .withColumn("delay", F.datediff(F.to_date("entered"), F.col("doc_date"))))
     out = (docs.groupBy("obj_type", F.year("doc_date").alias("year"), F.month("doc_date").alias("month"))
            .agg(F.count(F.lit(1)).alias("documents"), F.count_if(F.col("delay") > days).alias("late"),
