@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 
 def running_total(df: DataFrame, keys: Sequence[str], day: str, seq: str, value: str,
-                  out: str = "running") -> DataFrame:
+                  out: str = "running", total: str | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``keys`` ordered by ``(day, seq)``,
-    up to and including the current row. ``(keys, day, seq)`` must identify a row."""
+    up to and including the current row. ``(keys, day, seq)`` must identify a row.
+
+    ``total`` optionally adds the key's grand total, taken from the same per-key window over day
+    totals (no further shuffle)."""
     keys = list(keys)
     days = df.groupBy(*keys, day).agg(F.sum(value).alias("_day_sum"))
     earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    extra = [F.sum("_day_sum").over(Window.partitionBy(*keys)).alias(total)] if total else []
     offsets = days.select(*keys, day, F.coalesce(F.sum("_day_sum").over(earlier),
-                                                 F.lit(0)).alias("_day_offset"))
+                                                 F.lit(0)).alias("_day_offset"), *extra)
     within = Window.partitionBy(*keys, day).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
     rows = df.withColumn("_in_day", F.sum(value).over(within))
     joined = rows.join(offsets, [*keys, day], "inner")

@@ -47,9 +47,16 @@ def stocked_articles(articles: DataFrame, excluded: Sequence[int] = EXCLUDED_GRO
     return articles.filter(F.col("group_code").isNotNull() & ~F.col("group_code").isin(list(excluded)))
 
 
-def distinct_ledger(ledger: DataFrame) -> DataFrame:
-    """Postings once each: rows sharing ``trans_seq`` are copies."""
-    return ledger.dropDuplicates(["trans_seq"])
+def distinct_ledger(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Postings once each: rows sharing ``trans_seq`` are copies.
+
+    With ``columns`` only those (and ``trans_seq``) are kept and repeats are removed with
+    ``distinct()`` on that projection: a hash aggregate over the needed columns, where
+    ``dropDuplicates`` would carry every other column through a sort-based ``first()``.
+    """
+    if columns is None:
+        return ledger.dropDuplicates(["trans_seq"])
+    return ledger.select(*dict.fromkeys(["trans_seq", *columns])).distinct()
 
 
 # --------------------------------------------------------------------------- balances
@@ -176,7 +183,8 @@ def work_order_receipts(headers: DataFrame, lines: DataFrame, ledger: DataFrame,
     arts = articles.filter(F.col("group_code").isin(list(groups))).select(
         "item_code", "group_name", F.col("last_purchase_price").alias("std_cost"), "weight_g")
     rec = rec.join(arts, "item_code", "inner").withColumn("_ref", F.col("doc_num").cast("string"))
-    post = (distinct_ledger(ledger).filter(F.col("trans_type") == RECEIPT)
+    post = (distinct_ledger(ledger, ["trans_type", "base_ref", "line_num", "item_code", "calc_price", "in_qty"])
+            .filter(F.col("trans_type") == RECEIPT)
             .select(F.col("base_ref").alias("_ref"), "line_num", "item_code", "trans_seq",
                     F.col("calc_price").alias("actual_cost"), F.col("in_qty").alias("ledger_qty")))
     out = (rec.join(post, ["_ref", "line_num", "item_code"], "left")
@@ -223,7 +231,7 @@ def production_receipts(headers: DataFrame, lines: DataFrame, articles: DataFram
 
 
 def ledger_net(ledger: DataFrame) -> DataFrame:
-    return (distinct_ledger(ledger).groupBy("item_code", "warehouse")
+    return (distinct_ledger(ledger, ["item_code", "warehouse", "in_qty", "out_qty"]).groupBy("item_code", "warehouse")
             .agg(F.sum(F.col("in_qty") - F.col("out_qty")).alias("ledger_net")))
 
 
@@ -242,7 +250,8 @@ def stock_reconciliation(bin_stock: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def last_posting_dates(ledger: DataFrame) -> DataFrame:
     """Per key: latest date of an incoming and of an outgoing posting."""
-    return (distinct_ledger(ledger).groupBy("item_code", "warehouse")
+    return (distinct_ledger(ledger, ["item_code", "warehouse", "in_qty", "out_qty", "doc_date"])
+            .groupBy("item_code", "warehouse")
             .agg(F.max(F.when(F.col("in_qty") > 0, F.col("doc_date"))).alias("last_in"),
                  F.max(F.when(F.col("out_qty") > 0, F.col("doc_date"))).alias("last_out")))
 
@@ -268,7 +277,8 @@ def negative_stock_check(bin_stock: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def ledger_running_balance(ledger: DataFrame) -> DataFrame:
     """Quantity balance per item and warehouse after each posting, in date then sequence order."""
-    post = distinct_ledger(ledger).withColumn("_net", F.col("in_qty") - F.col("out_qty"))
+    post = (distinct_ledger(ledger, ["item_code", "warehouse", "doc_date", "in_qty", "out_qty"])
+            .withColumn("_net", F.col("in_qty") - F.col("out_qty")))
     out = running_total(post, ["item_code", "warehouse"], "doc_date", "trans_seq", "_net", out="balance")
     return conform(out, "trans_seq bigint, item_code string, warehouse string, doc_date date, "
                         "in_qty decimal(18,6), out_qty decimal(18,6), balance decimal(38,6)")
@@ -285,26 +295,32 @@ def fifo_stock_ageing(bin_stock: DataFrame, ledger: DataFrame, as_of) -> DataFra
     """On-hand stock assigned to receipt layers, newest first, and summed by age band.
 
     A layer receives ``min(in_qty, on_hand - newer layers)``; what no layer covers is ``unknown``.
-    "Newer layers" is the key's total receipts minus the running total in oldest-first order.
+    "Newer layers" is the key's total receipts minus the running total in oldest-first order. Each
+    positive balance is joined once to its layers; every layer row emits its share, and the newest
+    layer (or the balance itself, without receipts) also emits the uncovered rest, so one aggregate
+    by key and band gives the result.
     """
+    keys = ["item_code", "warehouse"]
     today = as_of_column(as_of)
     bal = (bin_stock.filter(F.col("on_hand") > 0)
-           .groupBy("item_code", "warehouse").agg(F.sum("on_hand").alias("on_hand")))
-    rec = distinct_ledger(ledger).filter(F.col("in_qty") > 0).join(
-        bal.select("item_code", "warehouse"), ["item_code", "warehouse"], "left_semi")
-    rec = running_total(rec, ["item_code", "warehouse"], "doc_date", "trans_seq", "in_qty", out="_upto")
-    totals = rec.groupBy("item_code", "warehouse").agg(F.sum("in_qty").alias("_total_in"))
-    layers = (rec.join(totals, ["item_code", "warehouse"])
-              .join(bal, ["item_code", "warehouse"])
-              .withColumn("_newer", F.col("_total_in") - F.col("_upto"))
-              .withColumn("quantity", F.least(F.col("in_qty"),
-                                              F.greatest(F.col("on_hand") - F.col("_newer"), F.lit(0))))
-              .withColumn("age_band", age_band(F.datediff(today, F.col("doc_date"))))
-              .groupBy("item_code", "warehouse", "age_band").agg(F.sum("quantity").alias("quantity")))
-    unknown = (bal.join(totals, ["item_code", "warehouse"], "left")
-               .select("item_code", "warehouse", F.lit(UNKNOWN_BAND).alias("age_band"),
-                       (F.col("on_hand") - F.coalesce("_total_in", F.lit(0))).alias("quantity")))
-    out = layers.unionByName(unknown).filter(F.col("quantity") > 0)
+           .groupBy(*keys).agg(F.sum("on_hand").alias("on_hand")))
+    rec = (distinct_ledger(ledger, [*keys, "doc_date", "in_qty"]).filter(F.col("in_qty") > 0)
+           .join(bal.select(*keys), keys, "left_semi"))
+    rec = running_total(rec, keys, "doc_date", "trans_seq", "in_qty", out="_upto", total="_total_in")
+    rows = bal.join(rec, keys, "left")
+    has_layer = F.col("in_qty").isNotNull()
+    share = F.least(F.col("in_qty"), F.greatest(F.col("on_hand") - (F.col("_total_in") - F.col("_upto")), F.lit(0)))
+    # Receipts are positive, so only the newest layer has a running total equal to the key's total.
+    newest = ~has_layer | (F.col("_upto") == F.col("_total_in"))
+    rest = F.col("on_hand") - F.coalesce(F.col("_total_in"), F.lit(0))
+    parts = F.array(
+        F.when(has_layer, F.struct(age_band(F.datediff(today, F.col("doc_date"))).alias("age_band"),
+                                   share.cast("decimal(38,6)").alias("quantity"))),
+        F.when(newest, F.struct(F.lit(UNKNOWN_BAND).alias("age_band"), rest.cast("decimal(38,6)").alias("quantity"))))
+    out = (rows.select(*keys, F.explode(parts).alias("_part")).filter(F.col("_part").isNotNull())
+           .select(*keys, "_part.age_band", "_part.quantity")
+           .groupBy(*keys, "age_band").agg(F.sum("quantity").alias("quantity"))
+           .filter(F.col("quantity") > 0))
     return conform(out, "item_code string, warehouse string, age_band string, quantity decimal(38,6)")
 
 

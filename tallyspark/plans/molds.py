@@ -35,14 +35,20 @@ REPORT_SPEC = (
 BY_ORDER_SPEC = REPORT_SPEC + ", work_order bigint"
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Machine-log events once each: rows sharing ``event_id`` are copies."""
-    return events.dropDuplicates(["event_id"])
+def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Machine-log events once each: rows sharing ``event_id`` are copies.
+
+    With ``columns`` only those (and ``event_id``) are kept and repeats are removed with
+    ``distinct()`` on that projection, a hash aggregate over the needed columns.
+    """
+    if columns is None:
+        return events.dropDuplicates(["event_id"])
+    return events.select(*dict.fromkeys(["event_id", *columns])).distinct()
 
 
 def order_event_totals(events: DataFrame, positive_only: bool = False) -> DataFrame:
     """Per work order: mold stoppages, timings, cycle sum and count, cavity range of the timings."""
-    ev = distinct_events(events)
+    ev = distinct_events(events, ["work_order", "event_kind", "reason", "cycle", "cavities"])
     is_stop = (F.col("event_kind") == STOP) & (F.col("reason") == MOLD_REASON)
     is_time = F.col("event_kind") == TIME
     if positive_only:
@@ -151,7 +157,7 @@ def mold_failure_rate(work_orders: DataFrame, events: DataFrame) -> DataFrame:
     published report nothing is multiplied by the join of stoppages with timings. Orders without a
     mold code are left out; events of unknown orders are ignored.
     """
-    ev = distinct_events(events)
+    ev = distinct_events(events, ["work_order", "event_kind", "reason"])
     is_stop = (F.col("event_kind") == STOP) & (F.col("reason") == MOLD_REASON)
     per_order = ev.groupBy("work_order").agg(F.count_if(is_stop).alias("s"),
                                              F.count_if(F.col("event_kind") == TIME).alias("t"))
@@ -188,7 +194,7 @@ def positive_cycle_molds(performance: DataFrame, year: int) -> DataFrame:
 def cycle_reconciliation(assets: DataFrame, work_orders: DataFrame, events: DataFrame, year: int) -> DataFrame:
     """Timing rows and the directly computed mean cycle per asset and order started in ``year``."""
     orders = work_orders.filter(F.year("start_date") == year)
-    ev = distinct_events(events).filter(F.col("event_kind") == TIME)
+    ev = distinct_events(events, ["work_order", "event_kind", "cycle"]).filter(F.col("event_kind") == TIME)
     timing = ev.groupBy("work_order").agg(F.count(F.lit(1)).alias("timing_rows"),
                                           F.count_if(F.col("cycle") == 0).alias("zero_rows"),
                                           F.avg("cycle").alias("mean_cycle"))
