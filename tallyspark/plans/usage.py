@@ -127,9 +127,11 @@ def login_sessions(sessions: DataFrame) -> DataFrame:
     order = [F.col("session_ts"), F.col("_rank"), F.col("workstation"), F.col("client_version")]
     in_day = Window.partitionBy("user_code", "day").orderBy(*order)
     ev = (ev.withColumn("_next_action", F.lead("action").over(in_day))
-          .withColumn("_next_ts", F.lead("session_ts").over(in_day)))
-    firsts = (ev.groupBy("user_code", "day")
-              .agg(F.min(F.struct("session_ts", "_rank", "action")).alias("_first")))
+          .withColumn("_next_ts", F.lead("session_ts").over(in_day))
+          .withColumn("_day_first", F.row_number().over(in_day) == 1))
+    # The day's first event comes from the same window, so finding it needs no aggregate.
+    firsts = ev.filter(F.col("_day_first")).select(
+        "user_code", "day", F.struct("session_ts", "action").alias("_first"))
     next_day = Window.partitionBy("user_code").orderBy("day")
     firsts = firsts.select("user_code", "day", F.lead("_first").over(next_day).alias("_following"))
     starts = ev.filter(F.col("action") == LOGIN).join(firsts, ["user_code", "day"], "inner")

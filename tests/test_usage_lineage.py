@@ -26,12 +26,14 @@ def test_recency_bands_and_unused(spark):
 
 def _events():
     # Made-up client log: overlapping logins of one user, a logout at the same instant as a login,
-    # an exact repeat, a session over midnight, a failed login and an unknown user.
+    # an exact repeat, a session over midnight, a failed login, an unknown user, and a day ending in a
+    # login that the next day's first event (another login) leaves open.
     t = dt.datetime(2026, 5, 4, 8, 0)
     m = dt.timedelta(minutes=1)
     rows = [("A", "L", t), ("A", "L", t + 30 * m), ("A", "O", t + 60 * m), ("A", "O", t + 60 * m),
             ("B", "L", t + 10 * m), ("B", "F", t + 20 * m), ("B", "O", t + 40 * m), ("B", "L", t + 40 * m),
-            ("C", "L", t + 15 * 60 * m), ("C", "O", t + 17 * 60 * m), ("Z", "L", t)]
+            ("C", "L", t + 15 * 60 * m), ("C", "O", t + 17 * 60 * m), ("Z", "L", t),
+            ("D", "L", t + 14 * 60 * m), ("D", "L", t + 25 * 60 * m), ("D", "O", t + 26 * 60 * m)]
     return [dict(user_code=u, action=a, session_ts=ts, session_date=ts.date(), workstation="W") for u, a, ts in rows]
 
 
