@@ -1,10 +1,14 @@
 """Building blocks against plain windows, approximate results against exact ones, and plan checks."""
 
+import os
+import tempfile
+
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyspark import jobs
+from tallyspark.operators.merge import insert_absent, read_keyed
 from tallyspark.operators.ranking import latest_per_key
 from tallyspark.operators.running import running_total
 from tallyspark.operators.sequence import ordered_running
@@ -24,6 +28,23 @@ def test_running_total_equals_one_window_whatever_the_partitioning(spark):
         assert {r.trans_seq: r.running for r in got.collect()} == expected
 
 
+def test_insert_absent_resumes_and_repeats_without_copies(spark):
+    rows = [(1, 0, "a"), (1, 1, "b"), (2, 0, "c"), (None, 0, "n"), (3, None, "m"), (2, 0, "c")]
+    df = spark.createDataFrame(rows, "doc_id bigint, line_num int, item string")
+    path = os.path.join(tempfile.mkdtemp(prefix="insert-"), "lines")
+    key = ["doc_id", "line_num"]
+    def data_files():
+        return sorted(f for _, _, files in os.walk(path) for f in files if f.endswith(".parquet"))
+
+    insert_absent(df.filter(F.col("doc_id") == 1), path, key, buckets=4)  # a run that stopped early
+    insert_absent(df, path, key, buckets=4)  # the resumed run
+    after_resume = data_files()
+    insert_absent(df, path, key, buckets=4)  # a repeat finds nothing new and writes no file
+    assert data_files() == after_resume
+    got = sorted((tuple(r) for r in read_keyed(spark, path).collect()), key=repr)
+    assert got == sorted({r for r in rows}, key=repr)
+
+
 def test_global_numbering_equals_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("v"), F.col("id").alias("k")).repartition(5)
     got = ordered_running(df, [F.col("v").desc(), F.col("k")], value="v", total_col="total")
