@@ -130,6 +130,22 @@ def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Se
      .write.mode("append").partitionBy(BUCKET).parquet(path))
 
 
+def compact(spark: SparkSession, path: str, max_files: int = 1) -> None:
+    """Rewrite the buckets of the keyed table at ``path`` that hold more than ``max_files`` data files.
+
+    Loads that append add up to one file per touched bucket each time; compaction folds them back
+    together. The crowded buckets are found with a Spark aggregate over the file of each row (at most
+    one row per bucket comes out of it) and selected with a semi join, and each is replaced whole from
+    a staging copy, so the rows never change and a compaction that stops part-way leaves a correct
+    table.
+    """
+    stored = spark.read.parquet(path)
+    crowded = (stored.select(BUCKET, F.input_file_name().alias("_file")).distinct()
+               .groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_files"))
+               .filter(F.col("_files") > max_files).select(BUCKET))
+    staged_overwrite(stored.join(F.broadcast(crowded), BUCKET, "left_semi"), path, [BUCKET])
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 

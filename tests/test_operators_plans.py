@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyspark import jobs
-from tallyspark.operators.merge import insert_absent, read_keyed
+from tallyspark.operators.merge import compact, insert_absent, read_keyed
 from tallyspark.operators.ranking import latest_per_key
 from tallyspark.operators.running import running_total
 from tallyspark.operators.sequence import ordered_running
@@ -45,6 +45,24 @@ def test_insert_absent_resumes_and_repeats_without_copies(spark):
     assert got == sorted({r for r in rows}, key=repr)
 
 
+def test_compaction_leaves_one_file_per_bucket_and_the_same_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="compact-"), "ledger")
+    for part in range(3):  # three loads, each appending a file to most buckets
+        insert_absent(spark.range(part * 100, part * 100 + 100).withColumnRenamed("id", "trans_seq"), path,
+                      ["trans_seq"], buckets=4)
+
+    def files_per_bucket():
+        return sorted(len([f for f in files if f.endswith(".parquet")])
+                      for d, _, files in os.walk(path) if os.path.basename(d).startswith("bucket="))
+
+    assert max(files_per_bucket()) == 3
+    compact(spark, path)
+    assert files_per_bucket() == [1, 1, 1, 1]
+    assert sorted(r.trans_seq for r in read_keyed(spark, path).collect()) == list(range(300))
+    compact(spark, path)  # nothing crowded: nothing changes
+    assert files_per_bucket() == [1, 1, 1, 1]
+
+
 def test_global_numbering_equals_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("v"), F.col("id").alias("k")).repartition(5)
     got = ordered_running(df, [F.col("v").desc(), F.col("k")], value="v", total_col="total")
