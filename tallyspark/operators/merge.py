@@ -126,7 +126,13 @@ def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Se
         same = [F.col(BUCKET) == F.col(f"_stored_{BUCKET}")] + \
             [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key]
         batch = batch.join(stored, same, "left_anti")
-    (batch.repartition(F.col(BUCKET))
+    # As in overwrite_partitions: with filesPerBucket above 1, a bucket is written by that many tasks
+    # (spread by key), so a bucket holding a hot item's rows does not fall to one task.
+    files = int(spark.conf.get(FILES_CONF, "1"))
+    spread = [F.col(BUCKET)]
+    if files > 1:
+        spread.append(F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(files)))
+    (batch.repartition(*spread)
      .write.mode("append").partitionBy(BUCKET).parquet(path))
 
 
