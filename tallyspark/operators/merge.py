@@ -104,7 +104,7 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str],
 
 
 def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Sequence[str] | None = None,
-                  buckets: int | None = None) -> None:
+                  buckets: int | None = None, one_per_key: bool = False) -> None:
     """Append to the keyed table at ``path`` the rows whose key it does not hold yet.
 
     For tables whose rows never change once stored (rows sharing a key are copies), a load only has
@@ -114,10 +114,11 @@ def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Se
     files became visible, the next run inserts exactly the keys still missing.
 
     ``bucket_key`` (default ``key``) names the columns that choose the bucket; it must be a function
-    of the key, so that copies of a row always land in the same bucket.
+    of the key, so that copies of a row always land in the same bucket. ``one_per_key`` says the rows
+    already hold one row per key, which saves the reduction (a shuffle of the batch).
     """
     spark = rows.sparkSession
-    batch = with_bucket(rows.dropDuplicates(list(key)), list(bucket_key or key),
+    batch = with_bucket(rows if one_per_key else rows.dropDuplicates(list(key)), list(bucket_key or key),
                         buckets or configured_buckets(spark))
     if path_exists(spark, path):
         touched = batch.select(BUCKET).distinct()

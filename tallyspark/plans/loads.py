@@ -81,8 +81,11 @@ def load_document_lines(lines: DataFrame, headers: DataFrame, articles: DataFram
     # Both writes read the same validated batch; persist it so the lookups run once.
     checked = checked.persist()
     try:
-        insert_absent(checked.filter("accepted").drop("reason", "accepted"), os.path.join(root, "lines"), key)
-        insert_absent(checked.filter(~F.col("accepted")).drop("accepted"), os.path.join(root, "lines_rejected"), key)
+        # validate_lines keeps one row per key already.
+        insert_absent(checked.filter("accepted").drop("reason", "accepted"), os.path.join(root, "lines"), key,
+                      one_per_key=True)
+        insert_absent(checked.filter(~F.col("accepted")).drop("accepted"), os.path.join(root, "lines_rejected"),
+                      key, one_per_key=True)
     finally:
         checked.unpersist()
     good = read_keyed(spark, os.path.join(root, "lines")).select(*key, "item_code", F.lit(None).cast("string").alias("reason"))
@@ -132,10 +135,11 @@ def quarantine_shop_events(events: DataFrame, work_orders: DataFrame, root: str)
     spark = events.sparkSession
     checked = classify_events(events, work_orders).persist()
     try:
+        # classify_events keeps one row per event already.
         insert_absent(checked.filter(F.col("reason").isNull()).drop("reason"), os.path.join(root, "events"),
-                      ["event_id"])
+                      ["event_id"], one_per_key=True)
         insert_absent(checked.filter(F.col("reason").isNotNull()), os.path.join(root, "events_rejected"),
-                      ["event_id"])
+                      ["event_id"], one_per_key=True)
     finally:
         checked.unpersist()
     cols = ["event_id", "work_order", "event_kind"]
