@@ -10,41 +10,12 @@ texts the row with the largest id stays; an id of NULL is smaller than any other
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.bloom import FILTER_BITS, filter_table, mark
 from tallyspark.llm.common import ascii_lower, stored
 
-# Size of the filter. Executors get the repeated bits as at most FILTER_BITS / 64 pairs of longs (32 MB).
-# With far more rows than bits more unique rows reach the shuffle; the result stays exact.
-FILTER_BITS = 1 << 27
-
-
-def _word(bits: int) -> Column:
-    return F.expr(f"pmod(h, {bits // 64}L)")
-
-
-def _bits() -> Column:
-    """The two of a word's 64 bits that belong to hash ``h``."""
-    return F.expr("array_distinct(array(cast(shiftrightunsigned(h, 40) & 63 as int),"
-                  " cast(shiftrightunsigned(h, 50) & 63 as int)))")
-
-
-def repeated_bits(hashes: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """(word, mask): the filter bits that at least two rows of ``hashes`` (column ``h``) hit."""
-    return (hashes.select(_word(bits).alias("word"), F.explode(_bits()).alias("bit"))
-            .groupBy("word", "bit").count().filter("count > 1")
-            .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask")))
-
-
-def mark_repeated(rows: DataFrame, repeated: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """``rows`` with a column ``maybe``: false only if no other row has the same ``h``."""
-    hit = F.expr("coalesce(forall(bits, b -> (mask & shiftleft(1L, b)) != 0), false)")
-    return (rows.withColumns({"word": _word(bits), "bits": _bits()})
-            .join(F.broadcast(repeated), "word", "left")
-            .withColumn("maybe", hit).drop("word", "bits", "mask"))
-
-
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      bits: int = FILTER_BITS) -> DataFrame:
     """One row per row of ``docs``: id, ``keep_id`` (the id that stays), ``group_size``, ``kept`` and
@@ -54,7 +25,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     signed = stored(docs.select(F.col(id_column).alias("id"),
                                 F.sha2(ascii_lower(F.col(text_column)), 256).alias("text_sha256")), "signatures")
     hashed = signed.withColumn("h", F.xxhash64("text_sha256"))
-    marked = mark_repeated(hashed, repeated_bits(hashed, bits), bits).drop("h")
+    marked = mark(hashed, filter_table(hashed, 2, bits), bits).drop("h")
     maybe = marked.filter("maybe")
     groups = maybe.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     shuffled = maybe.join(groups, "text_sha256").select("id", "keep_id", "group_size", "text_sha256")
@@ -71,7 +42,7 @@ def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     normal = ascii_lower(F.col("row")[text_column])
     hashed = rows.withColumn("h", F.xxhash64(normal))
-    marked = mark_repeated(hashed, repeated_bits(hashed.select("h"), bits), bits)
+    marked = mark(hashed, filter_table(hashed.select("h"), 2, bits), bits)
     order = F.struct(F.col("row")[id_column], F.xxhash64("row"))
     merged = (marked.filter("maybe").groupBy(F.sha2(normal, 256).alias("text_sha256"))
               .agg(F.max_by("row", order).alias("row")))

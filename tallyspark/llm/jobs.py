@@ -3,8 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyspark.llm import exact, mixing, near, quality
+from tallyspark.llm import exact, mixing, near, pieces, quality, urls
+
+
+# (host, path, verdict) of the crawl's url filter.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +44,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its component of near-duplicates."""
     return near.near_duplicates(_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The url filter's verdict for every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return (urls.apply_rules(_table(spark, folder, "pages").select("page_id", "url"), rules)
+            .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def tokenized(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text."""
+    model = pieces.read_model()
+    encoded = pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    return pieces.decode_ids(encoded, model).select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
