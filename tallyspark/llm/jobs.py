@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import exact, mixing, near, pieces, quality, urls
+from tallyspark.llm import exact, language, mixing, near, pieces, quality, toxicity, urls
+from tallyspark.llm.grams import is_learned
 
 
 # (host, path, verdict) of the crawl's url filter.
@@ -60,3 +61,20 @@ def tokenized(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.decode_ids(encoded, model).select(
         "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out of the training."""
+    docs = _table(spark, folder, "documents")
+    model = language.train(docs.filter(is_learned("doc_id")))
+    return language.predict(docs, model).select(
+        "doc_id", F.coalesce(~is_learned("doc_id"), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a quarter of the labels is held out of the training."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(docs, _table(spark, folder, "labels").filter(is_learned("doc_id")))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(~is_learned("doc_id"), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.bloom import filter_table, mark, matching
 from tallyspark.llm.common import stored
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.hashing import mix, powers, shingle_sets, text_chunks
@@ -234,22 +235,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _features, f"id {id_type}, digest long, n_shingles long, node long, bands array<long>, signature binary"), "shingles")
     some = features.filter("n_shingles > 0")
 
-    # Band keys shared by different nodes. Of keys with the same members one is enough.
+    # Band keys shared by different nodes; of keys with the same members one is enough.
     banded = some.select(F.explode("bands").alias("key"), "node")
-    buckets = (banded.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                         F.count("*").alias("n"), *[F.sum(F.pmod(F.xxhash64("node", F.lit(i)), F.lit(1 << 28))).alias(f"s{i}")
-                                           for i in (1, 2)])
-               .filter("low != high").groupBy("low", "high", "n", "s1", "s2").agg(F.min("key").alias("key"))
-               .select("key"))
-    members = stored(some.select(F.explode("bands").alias("key"), "node", "signature").join(buckets, "key")
-                     .groupBy("key", "node").agg(F.first("signature").alias("signature")), "buckets")
-    clusters = connected_components(_links(_block_pairs(members, "key", "1", BLOCK_NODES), _candidate_links))
+    buckets = stored(
+        banded.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                  F.sum(F.pmod(F.xxhash64("node"), F.lit(1 << 28))).alias("all"))
+        .filter("low != high").groupBy("low", "high", "all").agg(F.min("key").alias("key")).select("key"), "buckets")
+    members = stored(matching(banded, "key", buckets).join(buckets, "key").distinct(), "members")
+    marks = matching(some, "node", members).groupBy("node").agg(F.first("signature").alias("signature"))
+    clusters = connected_components(
+        _links(_block_pairs(members.join(marks, "node"), "key", "1", BLOCK_NODES), _candidate_links))
 
     # One text for each node of a cluster; an id alone may stand for several texts.
-    one = (some.join(clusters, "node").groupBy("node", "root", "n_shingles")
-           .agg(F.min(F.struct("digest", "id")).alias("one")))
-    same = (texts["digest"] == F.col("one.digest")) & texts["id"].eqNullSafe(F.col("one.id"))
-    full = texts.join(one, same).groupBy("node", "root", "n_shingles").agg(F.first("text").alias("text"))
+    one = stored(some.join(clusters, "node").groupBy("node", "root", "n_shingles")
+                 .agg(F.min(F.struct("digest", "id")).alias("one"))
+                 .select("node", "root", "n_shingles", "one.digest", F.col("one.id").alias("one_id")), "clusters")
+    full = (matching(texts, "digest", one).join(one, "digest").filter(F.col("id").eqNullSafe(F.col("one_id")))
+            .groupBy("node", "root", "n_shingles").agg(F.first("text").alias("text")))
     links = _links(_block_pairs(full, "root", "n_shingles", BLOCK_SHINGLES), _exact_links)
     roots = connected_components(links)
 
@@ -260,3 +262,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("id"))
     return joined.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                          F.col("id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` without the documents that are near-duplicates of one with a smaller id.
+
+    Rows repeated with the same id stay together: remove exact duplicates first.
+    """
+    dropped = stored(near_duplicates(docs, id_column, text_column).filter("NOT kept")
+                     .select(F.col(id_column).alias("dropped_id")).distinct(), "dropped")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    hashed = rows.withColumn("h", F.xxhash64(F.col("row")[id_column]))
+    marked = mark(hashed, filter_table(dropped.select(F.xxhash64("dropped_id").alias("h"))))
+    checked = marked.filter("maybe").join(dropped, F.col("row")[id_column] == F.col("dropped_id"), "left_anti")
+    return marked.filter("NOT maybe").select("row.*").unionByName(checked.select("row.*"))
