@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import exact, language, mixing, near, pieces, quality, toxicity, urls
+from tallyspark.llm import exact, language, lines, mixing, near, personal, pieces, quality, toxicity, urls
 from tallyspark.llm.grams import is_learned
 
 
@@ -78,3 +78,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(~is_learned("doc_id"), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and the terms that would reveal it."""
+    found = personal.find_personal(_table(spark, folder, "documents"))
+    numbers = [F.expr(f"cast(size(filter(base, s -> s.kind = {i})) as bigint)").alias(f"n_{kind}")
+               for i, kind in enumerate(personal.PATTERNS)]
+    return found.select("doc_id", *numbers, F.sha2(personal.listed(F.col("base")), 256).alias("base_sha256"),
+                        personal.listed(F.col("spans")).alias("spans"))
+
+
+def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", "dropped_lines", F.size("dropped_lines").alias("n_dropped"), "text")
