@@ -77,10 +77,6 @@ def any_like(text: Column | str, patterns: Iterable[str]) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
-def month_start(d: Column | str) -> Column:
-    return F.trunc(col_or_name(d), "month")
-
-
 _SPEC = re.compile(r"\s*(\w+)\s+(decimal\(\d+,\s*\d+\)|array<[^>]+>|\w+)\s*(?:,|$)")
 
 
@@ -102,11 +98,6 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in parse_spec(spec)])
 
 
-def round_half_up(c: Column, scale: int) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(c, scale)
-
-
 def exact_ratio(num: Column, den: Column, scale: int = 2, den_scale: int = 6) -> Column:
     """``round(num / den, scale)`` computed at a high intermediate scale, NULL when ``den`` is 0.
 

@@ -77,13 +77,15 @@ def live_lines(headers: DataFrame, lines: DataFrame, obj_types: Sequence[int] |
     removed with ``distinct()`` on that projection -- a hash aggregate over just the needed columns,
     valid because rows sharing ``(doc_id, line_num)`` are copies. Without it every column is kept.
     """
+    # Gathered by document first, the lines meet both the removal of repeats and the join below.
     ln = lines
     if obj_types is not None:
         ln = ln.filter(F.col("obj_type").isin(list(obj_types)))
     if line_columns is not None:
-        ln = ln.select(*dict.fromkeys(["doc_id", "line_num", "obj_type", *line_columns])).distinct()
+        ln = ln.select(*dict.fromkeys(["doc_id", "line_num", "obj_type", *line_columns]))
+        ln = ln.repartition("doc_id").distinct()
     else:
-        ln = distinct_lines(ln)
+        ln = distinct_lines(ln.repartition("doc_id"))
     hdr = live_headers(headers, list(dict.fromkeys([*header_columns, *filter_columns])))
     if header_filter is not None:
         hdr = hdr.filter(header_filter)

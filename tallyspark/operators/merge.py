@@ -13,10 +13,12 @@ Step 3 is needed because Spark cannot overwrite a path it is reading. Every comb
 is idempotent and order-independent, so re-running a batch after a failure at any step -- or loading
 it twice -- leaves the same table.
 
-Sizing: the bucket count bounds how much one batch rewrites (a batch touching every bucket rewrites
-the table). It is fixed when a table is created; set ``tallyspark.merge.buckets`` so that a bucket
-stays in the low gigabytes (for example 4096 for tens of terabytes), and
-``tallyspark.merge.filesPerBucket`` so that each bucket is written by several tasks.
+Buckets whose rows come out as they were are not written again.
+
+Sizing: the bucket count bounds how much one batch rewrites. ``tallyspark.merge.buckets`` sets it when a
+table is created and it is stored beside the table from then on; choose it so that a bucket stays in the
+low gigabytes (for example 4096 for tens of terabytes). The size of a bucket decides how many tasks write
+it (``rebalance``).
 """
 
 from __future__ import annotations
@@ -26,11 +28,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DEFAULT_BUCKETS = 64
 BUCKET = "bucket"
 BUCKETS_CONF = "tallyspark.merge.buckets"
-FILES_CONF = "tallyspark.merge.filesPerBucket"
+BUCKETS_FILE = "_buckets-"
 
 
 def configured_buckets(spark: SparkSession) -> int:
@@ -48,6 +51,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data files or partitions, and not just the markers of an empty write."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
+
+
+def table_buckets(spark: SparkSession, path: str, wanted: int | None = None) -> int:
+    """The table's bucket count: as stored with it, else ``wanted`` or the session's, which is then stored."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        for f in fs.listStatus(p):
+            if f.getPath().getName().startswith(BUCKETS_FILE):
+                return int(f.getPath().getName().removeprefix(BUCKETS_FILE))
+    buckets = wanted or configured_buckets(spark)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, f"{BUCKETS_FILE}{buckets}")
+    fs.create(marker).close()
+    return buckets
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging output)."""
     fs, p = _fs(spark, path)
@@ -62,14 +84,9 @@ def with_bucket(df: DataFrame, key: Sequence[str], buckets: int = DEFAULT_BUCKET
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are.
 
-    Rows are shuffled by partition value (and, with ``tallyspark.merge.filesPerBucket`` above 1, by a
-    hash of the row as well), so each partition value is written by that many tasks and files.
+    Rows are gathered by partition value; large partitions are split over several tasks by their size.
     """
-    files = int(df.sparkSession.conf.get(FILES_CONF, "1"))
-    keys = [F.col(c) for c in partition_by]
-    if files > 1:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files)))
-    (df.repartition(*keys)
+    (df.hint("rebalance", *partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -93,14 +110,27 @@ def merge_into(updates: DataFrame, path: str, key: Sequence[str],
     first in no particular order) and returns the rows to keep; it must keep the bucket column.
     """
     spark = updates.sparkSession
-    batch = with_bucket(updates, key, buckets or configured_buckets(spark))
-    if path_exists(spark, path):
-        touched = batch.select(BUCKET).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
-        both = stored.unionByName(batch, allowMissingColumns=True)
-    else:
-        both = batch
-    staged_overwrite(combine(both), path, [BUCKET])
+    held = has_data(spark, path)
+    batch = with_bucket(updates, key, table_buckets(spark, path, buckets))
+    if not held:
+        staged_overwrite(combine(batch), path, [BUCKET])
+        return
+    touched = batch.select(BUCKET).distinct()
+    stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+    merged = combine(stored.unionByName(batch, allowMissingColumns=True)).persist()
+    try:
+        def prints(df: DataFrame, name: str) -> DataFrame:
+            row = F.xxhash64(*[F.col(c) for c in merged.columns]).cast("decimal(38,0)")
+            return df.groupBy(BUCKET).agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(name))
+
+        changed = (prints(merged, "_new").join(prints(stored, "_old"), BUCKET, "left")
+                   .filter(~F.col("_new").eqNullSafe(F.col("_old"))).select(BUCKET)
+                   if set(merged.columns) <= set(stored.columns) else touched)
+        fresh = merged.join(F.broadcast(changed), BUCKET, "left_semi")
+        if not fresh.isEmpty():
+            staged_overwrite(fresh, path, [BUCKET])
+    finally:
+        merged.unpersist()
 
 
 def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Sequence[str] | None = None,
@@ -118,22 +148,18 @@ def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Se
     already hold one row per key, which saves the reduction (a shuffle of the batch).
     """
     spark = rows.sparkSession
+    held = has_data(spark, path)
     batch = with_bucket(rows if one_per_key else rows.dropDuplicates(list(key)), list(bucket_key or key),
-                        buckets or configured_buckets(spark))
-    if path_exists(spark, path):
+                        table_buckets(spark, path, buckets))
+    if held:
         touched = batch.select(BUCKET).distinct()
         stored = (spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
                   .select(*[F.col(c).alias(f"_stored_{c}") for c in (BUCKET, *key)]))
         same = [F.col(BUCKET) == F.col(f"_stored_{BUCKET}")] + \
             [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key]
         batch = batch.join(stored, same, "left_anti")
-    # As in overwrite_partitions: with filesPerBucket above 1, a bucket is written by that many tasks
-    # (spread by key), so a bucket holding a hot item's rows does not fall to one task.
-    files = int(spark.conf.get(FILES_CONF, "1"))
-    spread = [F.col(BUCKET)]
-    if files > 1:
-        spread.append(F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(files)))
-    (batch.repartition(*spread)
+    # As in overwrite_partitions, a bucket that gets many rows is written by several tasks.
+    (batch.hint("rebalance", BUCKET)
      .write.mode("append").partitionBy(BUCKET).parquet(path))
 
 
@@ -153,7 +179,10 @@ def compact(spark: SparkSession, path: str, max_files: int = 1) -> None:
     staged_overwrite(stored.join(F.broadcast(crowded), BUCKET, "left_semi"), path, [BUCKET])
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The keyed table at ``path``; with ``schema``, a table without any rows yet reads as empty."""
+    if schema is not None and not has_data(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 

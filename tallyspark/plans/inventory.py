@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -133,10 +133,9 @@ def stock_movements(headers: DataFrame, lines: DataFrame, year: int, month: int)
 def latest_movements(headers: DataFrame, lines: DataFrame, articles: DataFrame, start, end) -> DataFrame:
     """Latest receipt or issue per item, direction and warehouse over ``[start, end)``."""
     arts = stocked_articles(articles).select("item_code", "item_name")
-    moves = movements(headers, lines, start, end).join(arts, "item_code", "inner")
-    latest = latest_per_key(moves, ["item_code", "obj_type", "warehouse"],
-                            ["doc_date", "line_num", "doc_num", "quantity", "price"],
-                            ["direction", "item_name", "net_qty"])
+    latest = latest_per_key(movements(headers, lines, start, end), ["item_code", "obj_type", "warehouse"],
+                            ["doc_date", "line_num", "doc_num", "quantity", "price"], ["direction", "net_qty"])
+    latest = latest.join(arts, "item_code", "inner")
     return conform(latest.withColumn("branch", branch_of("warehouse")),
                    "branch string, doc_date date, obj_type int, direction string, doc_num bigint, "
                    "item_code string, item_name string, warehouse string, net_qty decimal(18,6), "
@@ -292,26 +291,28 @@ def age_band(age_days: Column) -> Column:
 
 
 def fifo_stock_ageing(bin_stock: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
-    """On-hand stock assigned to receipt layers, newest first, and summed by age band.
+    """On-hand stock assigned to receipts, newest first, and summed by age band.
 
-    A layer receives ``min(in_qty, on_hand - newer layers)``; what no layer covers is ``unknown``.
-    "Newer layers" is the key's total receipts minus the running total in oldest-first order. Each
-    positive balance is joined once to its layers; every layer row emits its share, and the newest
-    layer (or the balance itself, without receipts) also emits the uncovered rest, so one aggregate
-    by key and band gives the result.
+    The age of a receipt depends on its date only, so receipts are first summed per item, warehouse and
+    day; that day total receives ``min(received, on_hand - newer days)``, and what no receipt covers is
+    ``unknown``. All later steps see one row per day, however busy the item. Each positive balance is
+    joined once to its days; every day emits its share, and the newest day (or the balance itself, without
+    receipts) also emits the uncovered rest, so one aggregate by key and band gives the result.
     """
     keys = ["item_code", "warehouse"]
     today = as_of_column(as_of)
     bal = (bin_stock.filter(F.col("on_hand") > 0)
            .groupBy(*keys).agg(F.sum("on_hand").alias("on_hand")))
-    rec = (distinct_ledger(ledger, [*keys, "doc_date", "in_qty"]).filter(F.col("in_qty") > 0)
-           .join(bal.select(*keys), keys, "left_semi"))
-    rec = running_total(rec, keys, "doc_date", "trans_seq", "in_qty", out="_upto", total="_total_in")
+    by_day = (distinct_ledger(ledger, [*keys, "doc_date", "in_qty"]).filter(F.col("in_qty") > 0)
+              .groupBy(*keys, "doc_date").agg(F.sum("in_qty").alias("in_qty")))
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("doc_date").desc_nulls_last())
+    rec = (by_day.withColumn("_newer", F.coalesce(
+        F.sum("in_qty").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("_total_in", F.sum("in_qty").over(Window.partitionBy(*keys))))
     rows = bal.join(rec, keys, "left")
     has_layer = F.col("in_qty").isNotNull()
-    share = F.least(F.col("in_qty"), F.greatest(F.col("on_hand") - (F.col("_total_in") - F.col("_upto")), F.lit(0)))
-    # Receipts are positive, so only the newest layer has a running total equal to the key's total.
-    newest = ~has_layer | (F.col("_upto") == F.col("_total_in"))
+    share = F.least(F.col("in_qty"), F.greatest(F.col("on_hand") - F.col("_newer"), F.lit(0)))
+    newest = ~has_layer | (F.col("_newer") == 0)
     rest = F.col("on_hand") - F.coalesce(F.col("_total_in"), F.lit(0))
     parts = F.array(
         F.when(has_layer, F.struct(age_band(F.datediff(today, F.col("doc_date"))).alias("age_band"),

@@ -179,16 +179,17 @@ def views_using_tables(catalog: DataFrame, schema: str, since=SINCE,
 def orphan_views(catalog: DataFrame) -> DataFrame:
     """Views without any table dependency, with their number of dependencies of any type."""
     v = (view_tables(catalog).filter(F.size("table_list") == 0)
-         .withColumn("dependency_count", F.coalesce(F.size("dependencies"), F.lit(0))))
+         .withColumn("dependency_count", F.when(F.col("dependencies").isNotNull(), F.size("dependencies"))
+                     .otherwise(F.lit(0))))
     return conform(v, "object_id bigint, object_name string, schema_name string, dependency_count int")
 
 
-def view_dependency_closure(catalog: DataFrame, max_depth: int | None = None) -> DataFrame:
+def view_dependency_closure(catalog: DataFrame) -> DataFrame:
     """Every base table a view reaches directly or through views built on views, at fewest hops.
 
     Reachability between views is computed by semi-naive iteration: each round joins only the
     newly reached ``(view, via)`` pairs to the view-on-view edges and drops pairs already known, so
-    cycles end. Each round's state is checkpointed to keep the plan short; the loop stops when a
+    cycles end. The pairs each round adds are checkpointed to keep the plan short; the loop stops when a
     round adds nothing.
     """
     spark = catalog.sparkSession
@@ -207,7 +208,7 @@ def view_dependency_closure(catalog: DataFrame, max_depth: int | None = None) ->
                            F.lit(0).alias("depth")).checkpoint()
     frontier = reached
     depth = 0
-    while max_depth is None or depth < max_depth:
+    while True:
         depth += 1
         step = (frontier.join(view_edges, "via", "inner")
                 .select("root", F.col("child").alias("via")).distinct()
@@ -215,7 +216,7 @@ def view_dependency_closure(catalog: DataFrame, max_depth: int | None = None) ->
                 .withColumn("depth", F.lit(depth)).checkpoint())
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint()
+        reached = reached.unionByName(step)
         frontier = step
     out = (reached.join(table_edges, "via", "inner")
            .groupBy("root", "base_name").agg(F.min("depth").alias("depth"))

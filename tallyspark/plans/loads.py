@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import conform
-from tallyspark.operators.merge import (insert_absent, keep_newest, merge_into, overwrite_partitions,
-                                        path_exists, read_keyed)
+from tallyspark.operators.merge import (has_data, insert_absent, keep_newest, merge_into,
+                                        overwrite_partitions, path_exists, read_keyed)
 from tallyspark.plans import supply
 from tallyspark.plans.molds import STOP, TIME
 from tallyspark.sources import exports
@@ -69,28 +69,38 @@ def validate_lines(lines: DataFrame, headers: DataFrame, articles: DataFrame) ->
         "_has_header", "_known_item")
 
 
-def load_document_lines(lines: DataFrame, headers: DataFrame, articles: DataFrame, root: str) -> DataFrame:
-    """Accepted lines go to ``root/lines``, rejected ones with their reason to ``root/lines_rejected``.
+def _store_verdicts(checked: DataFrame, good_path: str, bad_path: str, key: list[str]) -> DataFrame:
+    """Store validated rows and return the current verdict per key: the row, and its ``reason`` if rejected.
 
-    Both tables are keyed by ``(doc_id, line_num)`` and keep one copy per key; a reload appends only
-    keys not stored yet, so it adds nothing.
+    An accepted key stays accepted and hides its earlier rejections, so a row that was rejected for want of
+    a parent counts as accepted once the parent has come. A reject that now fails another check gets the
+    new reason. Repeating a load adds nothing.
     """
-    spark = lines.sparkSession
-    checked = validate_lines(lines, headers, articles)
-    key = ["doc_id", "line_num"]
-    # Both writes read the same validated batch; persist it so the lookups run once.
+    spark = checked.sparkSession
     checked = checked.persist()
     try:
-        # validate_lines keeps one row per key already.
-        insert_absent(checked.filter("accepted").drop("reason", "accepted"), os.path.join(root, "lines"), key,
-                      one_per_key=True)
-        insert_absent(checked.filter(~F.col("accepted")).drop("accepted"), os.path.join(root, "lines_rejected"),
-                      key, one_per_key=True)
+        good_rows = checked.filter("reason IS NULL").drop("reason")
+        bad_rows = checked.filter("reason IS NOT NULL").withColumn("seen_at", F.current_timestamp())
+        insert_absent(good_rows, good_path, key, one_per_key=True)
+        insert_absent(bad_rows, bad_path, [*key, "reason"], bucket_key=key, one_per_key=True)
     finally:
         checked.unpersist()
-    good = read_keyed(spark, os.path.join(root, "lines")).select(*key, "item_code", F.lit(None).cast("string").alias("reason"))
-    bad = read_keyed(spark, os.path.join(root, "lines_rejected")).select(*key, "item_code", "reason")
-    out = good.unionByName(bad).withColumn("accepted", F.col("reason").isNull())
+    good = read_keyed(spark, good_path, good_rows.schema)
+    bad = read_keyed(spark, bad_path, bad_rows.schema)
+    columns = [c for c in checked.columns if c not in key]
+    latest = (bad.groupBy(*key).agg(F.max_by(F.struct(*columns), "seen_at").alias("_row")).select(*key, "_row.*")
+              .join(good.select(*key), key, "left_anti"))
+    return good.withColumn("reason", F.lit(None).cast("string")).unionByName(latest, allowMissingColumns=True)
+
+
+def load_document_lines(lines: DataFrame, headers: DataFrame, articles: DataFrame, root: str) -> DataFrame:
+    """Accepted lines go to ``root/lines``, rejected ones with their reason to ``root/lines_rejected``.
+
+    The result has one row per ``(doc_id, line_num)`` with its current verdict.
+    """
+    checked = validate_lines(lines, headers, articles).drop("accepted")
+    out = _store_verdicts(checked, os.path.join(root, "lines"), os.path.join(root, "lines_rejected"),
+                          ["doc_id", "line_num"]).withColumn("accepted", F.col("reason").isNull())
     return conform(out, "doc_id bigint, line_num int, item_code string, accepted boolean, reason string")
 
 
@@ -105,12 +115,30 @@ def load_stock_ledger(ledger: DataFrame, root: str) -> DataFrame:
 
 
 def catalog_snapshot_load(snapshot: DataFrame, root: str) -> DataFrame:
-    """Upsert a catalog snapshot into ``root/catalog``: an object is replaced only by a newer one."""
-    path = os.path.join(root, "catalog")
+    """Upsert a catalog snapshot into ``root/catalog``: an object is replaced only by a newer one.
+
+    ``root/catalog_changes`` gets a row for every object that a load adds or replaces, with the version it
+    brought and whether the object was known before.
+    """
+    spark, path = snapshot.sparkSession, os.path.join(root, "catalog")
     cols = ["object_id", "updated_at", "object_kind", "schema_name", "object_name", "category_id",
-            "category_name", "object_text", "created_at"]
-    merge_into(snapshot.select(*cols), path, ["object_id"], keep_newest(["object_id", "bucket"], "updated_at"))
-    return conform(read_keyed(snapshot.sparkSession, path),
+            "category_name", "object_text", "created_at", "dependencies"]
+    rows = snapshot.select(*cols)
+    held = read_keyed(spark, path, rows.schema).select("object_id", F.col("updated_at").alias("_held"),
+                                                       F.lit(True).alias("known"))
+    newer = (rows.join(held, "object_id", "left")
+             .filter(F.col("known").isNull() | (F.col("updated_at") > F.col("_held")).eqNullSafe(True)
+                     | (F.col("_held").isNull() & F.col("updated_at").isNotNull()))
+             .withColumn("known", F.coalesce("known", F.lit(False))).drop("_held").persist())
+    try:
+        if not newer.isEmpty():
+            changes = newer.select("object_id", "object_kind", "object_name", "updated_at", "known")
+            insert_absent(changes, os.path.join(root, "catalog_changes"), ["object_id", "updated_at"],
+                          bucket_key=["object_id"])
+            merge_into(newer.drop("known"), path, ["object_id"], keep_newest(["object_id", "bucket"], "updated_at"))
+    finally:
+        newer.unpersist()
+    return conform(read_keyed(spark, path, rows.schema),
                    "object_id bigint, object_kind string, object_name string, updated_at timestamp_ntz")
 
 
@@ -131,26 +159,23 @@ def classify_events(events: DataFrame, work_orders: DataFrame) -> DataFrame:
 
 
 def quarantine_shop_events(events: DataFrame, work_orders: DataFrame, root: str) -> DataFrame:
-    """Valid events to ``root/events``, rejects with their reason to ``root/events_rejected``."""
-    spark = events.sparkSession
-    checked = classify_events(events, work_orders).persist()
-    try:
-        # classify_events keeps one row per event already.
-        insert_absent(checked.filter(F.col("reason").isNull()).drop("reason"), os.path.join(root, "events"),
-                      ["event_id"], one_per_key=True)
-        insert_absent(checked.filter(F.col("reason").isNotNull()), os.path.join(root, "events_rejected"),
-                      ["event_id"], one_per_key=True)
-    finally:
-        checked.unpersist()
-    cols = ["event_id", "work_order", "event_kind"]
-    good = read_keyed(spark, os.path.join(root, "events")).select(*cols, F.lit(None).cast("string").alias("reason"))
-    bad = read_keyed(spark, os.path.join(root, "events_rejected")).select(*cols, "reason")
-    return conform(good.unionByName(bad), "event_id bigint, work_order bigint, event_kind string, reason string")
+    """Valid events to ``root/events``, rejects with their reason to ``root/events_rejected``.
+
+    The result has one row per event with its current verdict.
+    """
+    out = _store_verdicts(classify_events(events, work_orders), os.path.join(root, "events"),
+                          os.path.join(root, "events_rejected"), ["event_id"])
+    return conform(out, "event_id bigint, work_order bigint, event_kind string, reason string")
 
 
 # --------------------------------------------------------------------------- exported reports
 
 
+def _export_rows(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored export rows; files without a data row leave an empty table of the same columns."""
+    return spark.read.schema(like.schema).parquet(path) if has_data(spark, path) else spark.createDataFrame([], like.schema)
+
+
 def ingest_stock_export(lines: DataFrame, root: str) -> DataFrame:
     """Load export lines into ``root/export_rows``, skipping files already loaded.
 
@@ -164,22 +189,23 @@ def ingest_stock_export(lines: DataFrame, root: str) -> DataFrame:
     rows_path = os.path.join(root, "export_rows")
     bad_path = os.path.join(root, "export_rejected")
     pending = lines
-    if path_exists(spark, log_path):
+    if has_data(spark, log_path):
         pending = lines.join(spark.read.parquet(log_path), "file_name", "left_anti")
     pending = pending.persist()
+    typed = exports.typed_export(pending).withColumn("report_file", F.col("file_name"))
     try:
         if not pending.isEmpty():
-            typed = exports.typed_export(pending).withColumn("report_file", F.col("file_name"))
             overwrite_partitions(typed, rows_path, ["report_file"])
             raw = pending.select("file_name", "line_no", F.decode("raw", exports.ENCODING).alias("raw_line"))
-            bad = (spark.read.parquet(rows_path).join(pending.select("file_name").distinct(), "file_name", "left_semi")
+            new = pending.select(F.col("file_name").alias("report_file")).distinct()
+            bad = (_export_rows(spark, rows_path, typed).join(new, "report_file", "left_semi")
                    .filter(F.size("parse_errors") > 0).join(raw, ["file_name", "line_no"], "inner"))
             overwrite_partitions(bad, bad_path, ["report_file"])
             files = pending.select("file_name").distinct()
             files.write.mode("append").parquet(log_path)
     finally:
         pending.unpersist()
-    out = spark.read.parquet(rows_path).withColumn("error_count", F.size("parse_errors"))
+    out = _export_rows(spark, rows_path, typed).withColumn("error_count", F.size("parse_errors"))
     return conform(out, "file_name string, line_no bigint, item_code string, meets_target int, status string, "
                         "error_count int")
 
@@ -192,16 +218,22 @@ def daily_stock_alert_run(articles: DataFrame, bin_stock: DataFrame, headers: Da
     """Coverage for ``as_of``, written as a dated detail partition and a dated summary partition.
 
     The coverage is computed once and persisted for the three uses (detail, summary, emptiness
-    check). Re-running a date replaces only that date's partitions; an empty report writes no
-    detail partition but still writes and returns its summary.
+    check). Re-running a date replaces only that date's partitions. An empty report writes no detail;
+    if an earlier run of the date left some, an empty table takes its place.
     """
     spark = articles.sparkSession
     report_date = supply.as_of_column(as_of)
     coverage = supply.stock_coverage(articles, bin_stock, headers, lines, as_of).persist()
+    detail_path = os.path.join(root, "coverage_detail")
     try:
+        detail = supply.stock_coverage_export(coverage).withColumn("report_date", report_date)
         if not coverage.isEmpty():
-            detail = supply.stock_coverage_export(coverage).withColumn("report_date", report_date)
-            overwrite_partitions(detail, os.path.join(root, "coverage_detail"), ["report_date"])
+            overwrite_partitions(detail, detail_path, ["report_date"])
+        else:
+            day = spark.range(1).select(report_date.cast("string")).first()[0]
+            partition = os.path.join(detail_path, f"report_date={day}")
+            if path_exists(spark, partition):
+                detail.drop("report_date").write.mode("overwrite").parquet(partition)
         summary = supply.compliance_summary(coverage, goal).withColumn("report_date", report_date)
         overwrite_partitions(summary, os.path.join(root, "coverage_summary"), ["report_date"])
     finally:

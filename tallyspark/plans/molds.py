@@ -197,7 +197,7 @@ def cycle_reconciliation(assets: DataFrame, work_orders: DataFrame, events: Data
     ev = distinct_events(events, ["work_order", "event_kind", "cycle"]).filter(F.col("event_kind") == TIME)
     timing = ev.groupBy("work_order").agg(F.count(F.lit(1)).alias("timing_rows"),
                                           F.count_if(F.col("cycle") == 0).alias("zero_rows"),
-                                          F.avg("cycle").alias("mean_cycle"))
+                                          exact_ratio(F.sum("cycle"), F.count("cycle"), 6, den_scale=0).alias("mean_cycle"))
     out = (_matched(assets, orders, "shop_code").join(timing, "work_order", "left")
            .withColumn("timing_rows", F.coalesce("timing_rows", F.lit(0)))
            .withColumn("zero_rows", F.coalesce("zero_rows", F.lit(0))))

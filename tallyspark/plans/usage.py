@@ -7,7 +7,7 @@ so no task holds one account's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import (LICENSE_SUMMARY_LABELS, OTHER_LICENSE, conform, decode,
@@ -73,14 +73,15 @@ def logins(sessions: DataFrame) -> DataFrame:
 
 
 def user_session_stats(users: DataFrame, sessions: DataFrame, as_of) -> DataFrame:
-    """Every user with total logins, logins in the last 30 days and logins per calendar month."""
+    """Every user with total logins, logins in the last 30 days and logins per completed month."""
     today = as_of_column(as_of)
     per_user = (logins(sessions).groupBy("user_code")
                 .agg(F.count(F.lit(1)).alias("total_logins"),
                      F.count_if(F.col("session_date") >= F.date_sub(today, 30)).alias("logins_30d"),
                      F.min("session_date").alias("first_login")))
-    months = ((F.year(today) * 12 + F.month(today))
-              - (F.year("first_login") * 12 + F.month("first_login")))
+    # Completed months: one is over when the day of the month of the first login is reached.
+    months = ((F.year(today) * 12 + F.month(today)) - (F.year("first_login") * 12 + F.month("first_login"))
+              - (F.day(today) < F.day("first_login")).cast("int"))
     out = (users.join(per_user, "user_code", "left")
            .withColumn("license", license_label("license_code"))
            .withColumn("superuser_label", superuser_label("superuser"))
@@ -114,6 +115,12 @@ def top_users(users: DataFrame, sessions: DataFrame, as_of, days: int = 30) -> D
                         "logins_per_day decimal(38,2), rank int")
 
 
+def _minutes(span: Column) -> Column:
+    """A difference of two zoneless timestamps in minutes, whatever the session's time zone."""
+    part = {unit: F.extract(F.lit(unit), span).cast("double") for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    return part["DAY"] * 1440 + part["HOUR"] * 60 + part["MINUTE"] + part["SECOND"] / 60
+
+
 def login_sessions(sessions: DataFrame) -> DataFrame:
     """Logins paired with the user's next event when that is a logout.
 
@@ -139,8 +146,7 @@ def login_sessions(sessions: DataFrame) -> DataFrame:
     nxt_ts = F.when(F.col("_next_action").isNotNull(), F.col("_next_ts")).otherwise(F.col("_following.session_ts"))
     out = (starts.withColumn("start", F.col("session_ts"))
            .withColumn("end", F.when(nxt_action == LOGOUT, nxt_ts))
-           .withColumn("minutes", (F.unix_micros(F.col("end").cast("timestamp"))
-                                   - F.unix_micros(F.col("start").cast("timestamp"))) / F.lit(60_000_000.0)))
+           .withColumn("minutes", _minutes(F.col("end") - F.col("start"))))
     return conform(out, "user_code string, start timestamp_ntz, end timestamp_ntz, minutes double")
 
 

@@ -93,11 +93,15 @@ def repair_split_rows(rows: DataFrame, width: int = WIDTH, text_index: int = TEX
     return rows.withColumn("fields", F.when(n > width, joined).when(n < width, padded).otherwise(f))
 
 
+# What counts as a number; a cast alone would also take "5d", "NaN" and hexadecimal.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _number(cell: Column) -> tuple[Column, Column]:
     """(value, unreadable) of a numeric cell: white space and commas removed, empty or '-' is 0."""
     clean = F.regexp_replace(cell, r"[\s,]", "")
     blank = (clean == "") | (clean == "-")
-    value = F.when(blank, F.lit(0.0)).otherwise(clean.try_cast("double"))
+    value = F.when(blank, F.lit(0.0)).when(clean.rlike(DECIMAL), clean.try_cast("double"))
     return value, value.isNull()
 
 

@@ -4,7 +4,8 @@ Two file streams feed three stored tables under one folder:
 
 * ``headers``   -- newest version per document (bucketed by document);
 * ``lines``     -- delivery lines once each, bucketed by *item*, so one item's lines sit together;
-* ``consumption`` -- the trailing quantity per item, bucketed by item like the lines.
+* ``consumption`` -- the delivered quantity per item and document date, bucketed by item like the lines.
+  The trailing window is applied when the table is read, so it follows the report date.
 
 A micro-batch of lines touches the buckets of its items; a micro-batch of header versions touches
 the buckets of the items on those documents (found with a semi join against the stored lines). Only
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import conform
 from tallyspark.operators.documents import DELIVERY
-from tallyspark.operators.merge import (BUCKET, configured_buckets, insert_absent, keep_newest, merge_into,
-                                        overwrite_partitions, path_exists, with_bucket)
+from tallyspark.operators.merge import (BUCKET, has_data, insert_absent, keep_newest, merge_into,
+                                        overwrite_partitions, table_buckets, with_bucket)
 from tallyspark.plans.supply import DEMAND_DAYS, TRAILING_CONSUMPTION_SPEC, as_of_column, daily_rate
 from tallyspark.streaming.streams import run_until_caught_up, stream_table
 
@@ -37,7 +38,8 @@ class TrailingConsumption:
     def __init__(self, spark: SparkSession, root: str, as_of, days: int = DEMAND_DAYS,
                  buckets: int | None = None):
         self.spark, self.root, self.as_of, self.days = spark, root, as_of, days
-        self.buckets = buckets or configured_buckets(spark)
+        # All three tables must agree on the buckets, so the lines' stored count holds for them all.
+        self.buckets = table_buckets(spark, os.path.join(root, "lines"), buckets)
         self.headers = os.path.join(root, "headers")
         self.lines = os.path.join(root, "lines")
         self.consumption = os.path.join(root, "consumption")
@@ -46,14 +48,14 @@ class TrailingConsumption:
         """Rewrite the consumption buckets listed in ``touched`` (one column, ``bucket``)."""
         touched = touched.distinct()
         markers = touched.select(F.lit(None).cast("string").alias("item_code"),
+                                 F.lit(None).cast("date").alias("doc_date"),
                                  F.lit(None).cast("decimal(38,6)").alias("consumption"), BUCKET)
         totals = markers
-        if path_exists(self.spark, self.lines) and path_exists(self.spark, self.headers):
-            since = F.date_sub(as_of_column(self.as_of), self.days)
+        if has_data(self.spark, self.lines) and has_data(self.spark, self.headers):
             live = (self.spark.read.parquet(self.headers)
-                    .filter((F.col("canceled") == "N") & (F.col("doc_date") >= since)).select("doc_id"))
+                    .filter((F.col("canceled") == "N") & F.col("doc_date").isNotNull()).select("doc_id", "doc_date"))
             lines = self.spark.read.parquet(self.lines).join(F.broadcast(touched), BUCKET, "left_semi")
-            sums = (lines.join(live, "doc_id", "inner").groupBy("item_code", BUCKET)
+            sums = (lines.join(live, "doc_id", "inner").groupBy("item_code", "doc_date", BUCKET)
                     .agg(F.sum("quantity").cast("decimal(38,6)").alias("consumption")))
             totals = sums.unionByName(markers)
         overwrite_partitions(totals, self.consumption, [BUCKET])
@@ -62,7 +64,7 @@ class TrailingConsumption:
         # Every header is kept: a delivery line counts by its document's header whatever its type.
         batch = batch.select(*HEADER_COLUMNS)
         merge_into(batch, self.headers, ["doc_id"], keep_newest(["doc_id", BUCKET], "updated_at"), self.buckets)
-        if path_exists(self.spark, self.lines):
+        if has_data(self.spark, self.lines):
             docs = batch.select("doc_id").distinct()
             touched = self.spark.read.parquet(self.lines).join(docs, "doc_id", "left_semi").select(BUCKET)
             self._recompute(touched)
@@ -73,9 +75,12 @@ class TrailingConsumption:
         self._recompute(with_bucket(batch.select("item_code"), ["item_code"], self.buckets).select(BUCKET))
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.consumption):
+        if not has_data(self.spark, self.consumption):
             return self.spark.createDataFrame([], TRAILING_CONSUMPTION_SPEC)
-        stored = self.spark.read.parquet(self.consumption).filter(F.col("item_code").isNotNull())
+        since = F.date_sub(as_of_column(self.as_of), self.days)
+        stored = (self.spark.read.parquet(self.consumption)
+                  .filter(F.col("item_code").isNotNull() & (F.col("doc_date") >= since))
+                  .groupBy("item_code").agg(F.sum("consumption").cast("decimal(38,6)").alias("consumption")))
         return conform(stored.withColumn("daily_consumption", daily_rate(F.col("consumption"))),
                        TRAILING_CONSUMPTION_SPEC)
 
