@@ -108,8 +108,10 @@ def revealing_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
     """
     values = F.array_distinct(F.transform("spans", lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
     lines = held.select("digest", values.alias("values"), F.explode(F.split("text", "\n")).alias("line"))
-    near = (lines.withColumn("value", F.explode(F.filter("values", lambda v: F.contains(F.col("line"), v))))
-            .select("digest", "value", F.explode(_terms(F.col("line"))).alias("term")))
+    here = F.filter("values", lambda v: F.contains(F.col("line"), v))
+    around = F.aggregate("here", F.col("line"), lambda line, v: F.replace(line, v, F.lit(" ")))
+    near = (lines.withColumn("here", here).filter(F.size("here") > 0).withColumn("term", F.explode(_terms(around)))
+            .select("digest", F.explode("here").alias("value"), "term"))
     pairs = stored(near.groupBy("digest", "value", "term").count()
                    .select("digest", F.xxhash64("value").alias("value"), "term"), "value-terms")
     # How many texts hold a value, and how many rows each text stands for.
@@ -144,8 +146,10 @@ def find_personal(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     terms = revealing_terms(rows.select("text"), held)
 
     def of_terms(list_column: str) -> Column:
-        return _places(F.col("text"), TERM, KINDS.index("term"),
-                       lambda m: F.array_contains(F.col(list_column), F.lower(m)))
+        """Every place of the listed terms outside the protected values."""
+        found = _places(F.col("text"), TERM, KINDS.index("term"),
+                        lambda m: F.array_contains(F.col(list_column), F.lower(m)))
+        return F.filter(found, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
 
     added = held.join(terms, "digest", "left").withColumn(
         "all", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", of_terms("terms")))))
