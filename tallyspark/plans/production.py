@@ -78,7 +78,7 @@ def energy_per_kg(kg: DataFrame, readings: DataFrame) -> DataFrame:
 
     Kilograms are those of closed positions (``kg_processed``), assigned to the machine of their
     receipt lines and the month they closed; energy is the sum of the readings of that machine and
-    month. Both sides are reduced to one row per machine and month before they meet, in a full
+    month, exact repeats counted once. Both sides are reduced to one row per machine and month before they meet, in a full
     join: a month with kilograms but no readings keeps NULL energy, and readings of a machine or
     month without kilograms keep NULL kilograms, so neither side is silently dropped.
     ``kwh_per_kg`` is NULL unless both are known and the kilograms are positive.
@@ -86,7 +86,7 @@ def energy_per_kg(kg: DataFrame, readings: DataFrame) -> DataFrame:
     made = (kg.filter(F.col("closed_at").isNotNull())
             .groupBy(F.year("closed_at").alias("year"), F.month("closed_at").alias("month"), "machine")
             .agg(F.count(F.lit(1)).alias("positions"), F.sum("kg").alias("kg")))
-    used = (readings.groupBy(F.year("day").alias("year"), F.month("day").alias("month"),
+    used = (readings.distinct().groupBy(F.year("day").alias("year"), F.month("day").alias("month"),
                              F.coalesce(F.col("machine"), F.lit("")).alias("machine"))
             .agg(F.sum("kwh").alias("kwh")))
     out = (made.join(used, ["year", "month", "machine"], "full")

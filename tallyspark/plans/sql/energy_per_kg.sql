@@ -1,4 +1,4 @@
--- Kilograms per machine and closing month; without an energy_readings table the energy columns are NULL.
+-- Kilograms and metered energy per machine and month, either side kept where the other has nothing.
 WITH kg AS (
 WITH pos AS (SELECT work_order, unnest(positions) AS p FROM work_orders),
 cc AS (SELECT work_order, position_no, max(branch) AS branch, max(area) AS area, max(department) AS department,
@@ -20,8 +20,11 @@ kg AS (
          CAST(CASE WHEN department = 'IMPR-BOB' THEN base * greatest(ma_steps, 1) ELSE base END AS DECIMAL(38,6)) AS kg
   FROM k)
 SELECT * FROM kg
-)
-SELECT year(closed_at) AS year, month(closed_at) AS month, machine, count(*) AS positions, sum(kg) AS kg,
-       CAST(NULL AS DECIMAL(38,6)) AS kwh, CAST(NULL AS DECIMAL(38,6)) AS kwh_per_kg
-FROM kg WHERE closed_at IS NOT NULL
-GROUP BY 1, 2, 3
+),
+made AS (SELECT year(closed_at) AS year, month(closed_at) AS month, machine, count(*) AS positions, sum(kg) AS kg
+         FROM kg WHERE closed_at IS NOT NULL GROUP BY 1, 2, 3),
+used AS (SELECT year(day) AS year, month(day) AS month, coalesce(machine, '') AS machine, sum(kwh) AS kwh
+         FROM (SELECT DISTINCT * FROM energy_readings) GROUP BY 1, 2, 3)
+SELECT coalesce(m.year, u.year), coalesce(m.month, u.month), coalesce(m.machine, u.machine), coalesce(positions, 0),
+       kg, kwh, CASE WHEN kg > 0 THEN round(CAST(kwh AS DOUBLE) / CAST(kg AS DOUBLE), 6) END
+FROM made m FULL JOIN used u ON m.year = u.year AND m.month = u.month AND m.machine = u.machine

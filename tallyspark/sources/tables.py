@@ -59,7 +59,7 @@ SCHEMAS: dict[str, str] = {
         "dependencies array<struct<base_schema: string, base_name: string, base_type: string>>"),
     "export_lines": "file_name string, line_no bigint, raw binary",
     # Metered energy per machine and day; optional, read only by the energy-per-kilogram report.
-    "energy_readings": "machine string, day date, kwh decimal(18,6)",
+    "energy_readings": "reading_id bigint, machine string, day date, kwh decimal(18,6)",
 }
 
 
