@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.common import stored
+
 # Exponent of the default target: weight of a source = (its characters) ** TEMPERATURE, normalised.
 # 1 keeps the present shares, 0 gives every source the same share.
 TEMPERATURE = 0.7
+BROADCAST_SOURCES = 10_000
 
 
 def _uniform(*columns: Column | str) -> Column:
@@ -68,8 +71,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     Documents of a source without characters have no rate and drop out; all-empty input gives no rows.
     Rows repeated with the same id draw the same number of copies.
     """
-    rates = (source_rates(docs, weights, temperature, source_column, text_column)
-             .select("source", _poisson_table(F.col("rate")).alias("table")))
+    rates = stored(source_rates(docs, weights, temperature, source_column, text_column), "rates").select(
+        "source", _poisson_table(F.col("rate")).alias("table"))
+    if rates.count() <= BROADCAST_SOURCES:  # more sources meet their documents in an ordinary join
+        rates = F.broadcast(rates)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     drawn = (rows.join(rates, F.col("row")[source_column].eqNullSafe(F.col("source")))
              .withColumn("u", _uniform(F.lit(seed), F.col("row")[id_column]))
