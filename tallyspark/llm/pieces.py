@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.common import stored
 
 CHUNK = 32_768
-MEMO = 300_000  # encoded words a task remembers before it starts afresh
+MEMO = 50_000  # encoded words a task remembers before it starts afresh, some 30 MB
 
 # White space never follows another character inside a piece, so texts fall apart before every blank run.
 _SEGMENT = re.compile(r" *[^ ]+| +")
@@ -47,7 +47,7 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def prepared(text: str) -> str:
+def prepared(text: str | None) -> str:
     """``text`` as the model sees it: a blank in front, and U+2581, the model's sign for a blank, as one."""
     return " " + text.replace("▁", " ") if text else ""
 
@@ -175,15 +175,26 @@ def _id_lists(found: list[array]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
-def _encode_small(model: bytes):
+def _place(columns: list[str], name: str) -> int:
+    """The position of a column, whose name is matched as Spark does: without regard to case."""
+    return [c.lower() for c in columns].index(name.lower())
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of so few rows that their Python objects stay small."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, rows):
+            yield batch.slice(a, rows)
+
+
+def _encode_small(model: bytes, place: int):
+    """Add the ids of the text at ``place`` of each row; the text travels once, inside its row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in batches:
-            for a in range(0, batch.num_rows, 256):
-                part = batch.slice(a, 256)
-                texts = [prepared(t) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("row"), _id_lists(encoder.words(texts))],
-                                                 ["row", "token_ids"])
+        for batch in _slices(batches, 256):
+            rows = batch.column("row")
+            texts = [prepared(t) for t in rows.field(place).to_pylist()]
+            yield pa.RecordBatch.from_arrays([rows, _id_lists(encoder.words(texts))], ["row", "token_ids"])
     return run
 
 
@@ -206,7 +217,7 @@ def _cut(longest: int):
 def _transfers(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in batches:
+        for batch in _slices(batches, 16):
             rows = batch.to_pylist()
             moves = [[[*a, *b] for a, b in encoder.transfer(r["text"], r["start"], r["end"])] for r in rows]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("no"),
@@ -229,7 +240,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _encode_chunks(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in batches:
+        for batch in _slices(batches, 16):
             found = [encoder.between(r["text"], r["start"], r["end"], tuple(r["states"][:2]), tuple(r["states"][2:]))
                      for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("no"), _id_lists(found)],
@@ -247,8 +258,8 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_c
     text = F.coalesce(F.col("row")[text_column], F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn("text", text)
     row_type = rows.schema["row"].dataType.simpleString()
-    small = rows.filter(F.char_length("text") < CHUNK).mapInArrow(
-        _encode_small(model), f"row {row_type}, token_ids array<int>")
+    small = rows.filter(F.char_length("text") < CHUNK).select("row").mapInArrow(
+        _encode_small(model, _place(docs.columns, text_column)), f"row {row_type}, token_ids array<int>")
 
     giant = rows.filter(F.char_length("text") >= CHUNK).withColumn("digest", F.sha2("text", 256))
     longest = Encoder(model).longest
@@ -266,29 +277,31 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_c
     return both.select("row.*", F.col("token_ids").alias(ids_column))
 
 
-def _decode(model: bytes):
+def _decode(model: bytes, place: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i)
                   else b"" if library.is_control(i) else library.id_to_piece(i).replace("▁", " ").encode()
                   for i in range(library.get_piece_size())]
         letters = np.frombuffer(b"".join(pieces), np.uint8)
-        sizes = np.array([len(p) for p in pieces])
-        begins = np.cumsum(sizes) - sizes
-        for batch in batches:
-            for a in range(0, batch.num_rows, 64):
-                part = batch.slice(a, 64)
-                ids = part.column("ids")
-                flat = ids.flatten().to_numpy(zero_copy_only=False)
-                counts = np.nan_to_num(np.array(ids.value_lengths().to_pylist(), float)).astype(int)
-                size = sizes[flat]
-                ends = np.append(0, np.cumsum(size))
-                data = letters[np.arange(ends[-1]) + np.repeat(begins[flat] - ends[:-1], size)].tobytes()
-                edges = ends[np.append(0, np.cumsum(counts))]
-                # The first blank of a text is the one the encoder put there.
-                texts = [data[x + (data[x:x + 1] == b" " and y > x):y] for x, y in zip(edges, edges[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.binary())],
-                                                 ["row", "decoded"])
+        sizes = np.array([len(p) for p in pieces], np.int32)
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
+
+        def spelled(ids: np.ndarray) -> bytes:
+            size = sizes[ids]
+            ends = np.cumsum(size, dtype=np.int32)
+            return letters[np.arange(size.sum(), dtype=np.int32) + np.repeat(begins[ids] - ends + size, size)].tobytes()
+
+        for batch in _slices(batches, 16):
+            rows = batch.column("row")
+            ids = rows.field(place)
+            flat = ids.flatten().to_numpy(zero_copy_only=False)
+            counts = np.nan_to_num(np.array(ids.value_lengths().to_pylist(), float)).astype(int)
+            data = b"".join(spelled(flat[a:a + CHUNK]) for a in range(0, len(flat), CHUNK))
+            edges = np.append(0, np.cumsum(sizes[flat], dtype=np.int64))[np.append(0, np.cumsum(counts))]
+            # The first blank of a text is the one the encoder put there.
+            texts = [data[x + (data[x:x + 1] == b" " and y > x):y] for x, y in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays([rows, pa.array(texts, pa.binary())], ["row", "decoded"])
     return run
 
 
@@ -300,6 +313,5 @@ def decode_ids(docs: DataFrame, model: bytes, ids_column: str = "token_ids", tex
     docs = docs.drop(text_column)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     row_type = rows.schema["row"].dataType.simpleString()
-    return (rows.withColumn("ids", F.col("row")[ids_column])
-            .mapInArrow(_decode(model), f"row {row_type}, decoded binary")
+    return (rows.mapInArrow(_decode(model, _place(docs.columns, ids_column)), f"row {row_type}, decoded binary")
             .select("row.*", F.col("decoded").cast("string").alias(text_column)))
