@@ -46,6 +46,16 @@ def compliance_summary(spark: SparkSession, folder: str) -> DataFrame:
     return supply.compliance_summary(stock_coverage(spark, folder))
 
 
+def branch_stock_rebalancing(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return supply.branch_stock_rebalancing(t.articles, t.bin_stock, t.doc_headers, t.doc_lines, REPORT_DATE)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return supply.demand_forecast(t.doc_headers, t.doc_lines, REPORT_DATE)
+
+
 def coverage_digest(spark: SparkSession, folder: str) -> DataFrame:
     return supply.coverage_digest(stock_coverage(spark, folder))
 
@@ -154,6 +164,10 @@ def fifo_stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.fifo_stock_ageing(t.bin_stock, t.stock_ledger, REPORT_DATE)
 
 
+def transfer_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.transfer_flow(Tables(spark, folder).transfer_postings)
+
+
 def late_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return inventory.late_documents(t.doc_headers)
@@ -237,6 +251,11 @@ def energy_per_kg(spark: SparkSession, folder: str) -> DataFrame:
     return production.energy_per_kg(kg_processed(spark, folder), readings)
 
 
+def work_order_material_balance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return production.work_order_material_balance(t.work_orders, t.doc_headers, t.doc_lines, t.articles)
+
+
 def receipt_position_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return production.receipt_position_reconciliation(t.work_orders, t.doc_headers, t.doc_lines)

@@ -364,3 +364,29 @@ def table_census(spark: SparkSession, names: Sequence[str], folder: str | None =
     for p in parts[1:]:
         out = out.unionByName(p)
     return conform(out, "table_name string, exists boolean, row_count bigint")
+
+
+def transfer_flow(postings: DataFrame) -> DataFrame:
+    """Quantity moved per month, item and pair of branches, from transfer postings.
+
+    Postings of one transfer line are a handful of rows. Each receipt moves its quantity from the branch of
+    the line's first issue; a line without receipts moves what it issued to nowhere (NULL). The exchange by
+    transfer serves the removal of repeats and the window.
+    """
+    line = Window.partitionBy("transfer_id", "line_num", "item_code")
+    issued, received = F.col("out_qty") > 0, F.col("in_qty") > 0
+    first_issue = F.min(F.when(issued, F.struct("trans_seq", "warehouse"))).over(line)
+    sides = (postings.repartition("transfer_id").distinct()
+             .withColumn("issue", first_issue)
+             .withColumn("arrived", F.coalesce(F.max(received).over(line), F.lit(False)))
+             .withColumn("receipt", F.coalesce(received, F.lit(False))))
+    here = branch_of()
+    moves = sides.filter(F.col("receipt") | (issued & ~F.col("arrived"))).select(
+        F.year("doc_date").alias("year"), F.month("doc_date").alias("month"), "item_code",
+        F.when(F.col("receipt"), branch_of("issue.warehouse")).otherwise(here).alias("from_branch"),
+        F.when(F.col("receipt"), here).alias("to_branch"),
+        F.when(F.col("receipt"), F.col("in_qty")).otherwise(F.col("out_qty")).alias("moved"))
+    flow = moves.groupBy("year", "month", "item_code", "from_branch", "to_branch").agg(
+        F.sum("moved").alias("quantity"), F.count("*").alias("postings"))
+    return conform(flow, "year int, month int, item_code string, from_branch string, to_branch string, "
+                         "quantity decimal(38,6), postings bigint")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import conform, exact_ratio, grams_to_kg
-from tallyspark.operators.documents import RECEIPT, live_lines
+from tallyspark.operators.documents import ISSUE, RECEIPT, live_lines
+
+WORK_ORDER_BASE = 202  # base type of document lines made for a work order
 
 WEIGHT_UNITS = ("KG", "KILOGRAMO")   # sales units already measured in kilograms
 CLOSED = "J"                         # closed-position flag, matched exactly
@@ -94,3 +96,35 @@ def energy_per_kg(kg: DataFrame, readings: DataFrame) -> DataFrame:
            .withColumn("kwh_per_kg", F.when(F.col("kg") > 0, exact_ratio(F.col("kwh"), F.col("kg"), 6))))
     return conform(out, "year int, month int, machine string, positions bigint, kg decimal(38,6), "
                         "kwh decimal(38,6), kwh_per_kg decimal(38,6)")
+
+
+def work_order_material_balance(work_orders: DataFrame, headers: DataFrame, lines: DataFrame,
+                                articles: DataFrame) -> DataFrame:
+    """Kilograms issued to and received from each work order, and the share lost between the two.
+
+    Lines are summed per order, direction and item before they meet the articles, so a raw material that
+    most orders use costs one row per order. Lines whose weight is unknown are counted, not guessed.
+    """
+    based = live_lines(headers, lines.filter(F.col("base_type") == WORK_ORDER_BASE), [RECEIPT, ISSUE],
+                       header_columns=("doc_date",), line_columns=("base_id", "item_code", "quantity"))
+    used = based.groupBy("base_id", "obj_type", "item_code").agg(
+        F.sum("quantity").cast("decimal(19,6)").alias("quantity"), F.count("*").alias("n"),
+        F.count_if(F.col("quantity").isNull()).alias("n_null"))
+    in_kg = F.coalesce(F.upper("sales_unit").isin("KG", "KILOGRAMO"), F.lit(False))
+    items = articles.select("item_code", in_kg.alias("in_kg"), "weight_g")
+    weighed = (used.join(items, "item_code", "left")
+               .withColumn("known", F.coalesce(F.col("in_kg") | F.col("weight_g").isNotNull(), F.lit(False)))
+               .withColumn("kg", F.when(F.col("in_kg"), F.col("quantity"))
+                           .otherwise(grams_to_kg(F.col("quantity"), F.col("weight_g")))))
+
+    def total(obj_type: int):
+        return F.coalesce(F.sum(F.when(F.col("obj_type") == obj_type, F.col("kg"))), F.lit(0)).cast("double")
+
+    balance = (weighed.groupBy(F.col("base_id").alias("work_order"))
+               .agg(total(ISSUE).alias("issued_kg"), total(RECEIPT).alias("received_kg"),
+                    F.sum(F.when(F.col("known"), F.col("n_null")).otherwise(F.col("n"))).alias("lines_without_kg"))
+               .withColumn("loss_kg", F.col("issued_kg") - F.col("received_kg"))
+               .withColumn("loss_share", F.when(F.col("issued_kg") != 0, F.col("loss_kg") / F.col("issued_kg"))))
+    return conform(balance.join(work_orders.select("work_order", "mold_code", "area"), "work_order"),
+                   "work_order bigint, mold_code string, area string, issued_kg double, received_kg double, "
+                   "loss_kg double, loss_share double, lines_without_kg bigint")

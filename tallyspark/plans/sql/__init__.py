@@ -11,7 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 TABLES = ["fixed_assets", "erp_users", "articles", "bin_stock", "doc_headers", "doc_lines", "stock_ledger",
-          "work_orders", "shop_events", "login_log", "catalog_objects", "export_lines", "energy_readings"]
+          "work_orders", "shop_events", "login_log", "catalog_objects", "export_lines", "energy_readings",
+          "transfer_postings"]
 
 
 def names() -> list[str]:

@@ -26,6 +26,7 @@ COVERAGE_WAREHOUSES: list[tuple[str, str]] = [
 ]
 DEFAULT_CUSTOMER = "Otro"
 DEFAULT_TARGET_DAYS = 20
+BRANCHES = ("UIO", "GYE")
 DEMAND_DAYS = 90          # trailing demand window
 RATE_DIVISOR = 90         # demand is always spread over 3 x 30 days, whatever the window
 GREEN_MARGIN_DAYS = 5     # "Verde" needs target + 5 days of cover
@@ -282,3 +283,74 @@ def approx_daily_demand_quantiles(headers: DataFrame, lines: DataFrame, accuracy
     return conform(out.select("item_code", "n_days", *[F.col("q")[i].alias(n) for i, n in
                                                        enumerate(["p25", "p50", "p75", "p95"])]),
                    "item_code string, n_days bigint, p25 double, p50 double, p75 double, p95 double")
+
+
+def branch_stock_rebalancing(articles: DataFrame, bin_stock: DataFrame, headers: DataFrame, lines: DataFrame,
+                             as_of, days: int = DEMAND_DAYS) -> DataFrame:
+    """Watched items with spare finished stock in one branch and too little for the target in the other.
+
+    A branch's excess is its stock minus the demand of ``target_days``. It is compared as a multiple of
+    RATE_DIVISOR, so that nothing is rounded before the end.
+    """
+    delivered = live_lines(headers, lines, [DELIVERY], header_columns=("doc_date",),
+                           header_filter=F.col("doc_date") >= F.date_sub(as_of_column(as_of), days),
+                           line_columns=("item_code", "quantity", "warehouse"))
+
+    def per_branch(rows: DataFrame, value: str, belongs, suffix: str) -> DataFrame:
+        return rows.groupBy("item_code").agg(*[
+            F.sum(F.when(belongs(b), F.col(value))).alias(f"{b}_{suffix}") for b in BRANCHES])
+
+    demand = per_branch(delivered, "quantity", lambda b: F.col("warehouse").startswith(b), "demand")
+    stock = per_branch(bin_stock, "on_hand", lambda b: F.col("warehouse") == f"{b}_PT", "stock")
+    rows = (watch_list(articles).select("item_code", "target_days")
+            .join(stock, "item_code", "left").join(demand, "item_code", "left"))
+
+    def excess(branch: str) -> Column:
+        held, used = (F.coalesce(f"{branch}_{x}", F.lit(0)).cast("decimal(24,6)") for x in ("stock", "demand"))
+        return (held * RATE_DIVISOR - used * F.col("target_days")).cast("decimal(32,6)")
+
+    one, two = (excess(b) for b in BRANCHES)
+    spare, need = F.greatest(one, two), F.least(one, two)
+    moves = (rows.filter((spare > 0) & (need < 0))
+             .withColumn("from_branch", F.when(one > two, F.lit(BRANCHES[0])).otherwise(F.lit(BRANCHES[1])))
+             .withColumn("to_branch", F.when(one > two, F.lit(BRANCHES[1])).otherwise(F.lit(BRANCHES[0])))
+             .withColumn("lack", exact_ratio(-need, F.lit(RATE_DIVISOR), 2, den_scale=0))
+             .withColumn("quantity", exact_ratio(F.least(spare, -need), F.lit(RATE_DIVISOR), 2, den_scale=0)))
+    return conform(moves.filter("quantity > 0"), "item_code string, from_branch string, to_branch string, "
+                                                 "lack decimal(38,2), quantity decimal(38,2)")
+
+
+def demand_forecast(headers: DataFrame, lines: DataFrame, as_of) -> DataFrame:
+    """Delivered quantity expected in the month of ``as_of`` and the next two, per item.
+
+    Each item takes the method that came closest when it forecast the latest three full months from those
+    before them. One pass sums the deliveries per item into its last 15 months; all else is arithmetic on
+    that row.
+    """
+    first = F.trunc(as_of_column(as_of), "month")
+    delivered = live_lines(headers, lines, [DELIVERY], header_columns=("doc_date",),
+                           header_filter=F.col("doc_date") < first, line_columns=("item_code", "quantity"))
+    age = (F.year(first) - F.year("doc_date")) * 12 + F.month(first) - F.month("doc_date")
+    months = delivered.withColumn("age", age).groupBy("item_code").agg(*[
+        F.coalesce(F.sum(F.when(F.col("age") == k, F.col("quantity"))), F.lit(0)).cast("decimal(28,6)").alias(f"m{k}")
+        for k in range(1, 16)])
+
+    def forecasts(skipped: int) -> dict[str, list[Column]]:
+        """Each method's three months, made without the latest ``skipped`` months."""
+        def mean(n: int) -> Column:
+            total = sum((F.col(f"m{skipped + k}") for k in range(2, n + 1)), F.col(f"m{skipped + 1}"))
+            return exact_ratio(total, F.lit(n), 2, den_scale=0)
+        return {"mean_3": [mean(3)] * 3, "mean_12": [mean(12)] * 3,
+                "last_year": [F.round(f"m{skipped + 12 - t}", 2) for t in range(3)]}
+
+    tried, ahead = forecasts(3), forecasts(0)
+    choices = [F.struct(
+        sum((F.abs(F.col(f"m{3 - t}") - tried[method][t]) for t in (1, 2)), F.abs(F.col("m3") - tried[method][0]))
+        .cast("decimal(38,6)").alias("error"), F.lit(rank).alias("rank"), F.lit(method).alias("method"),
+        F.array(*[f.cast("decimal(38,2)") for f in ahead[method]]).alias("forecasts"))
+        for rank, method in enumerate(ahead)]
+    best = months.select("item_code", F.array_min(F.array(*choices)).alias("best"))
+    rows = best.select("item_code", "best.method", F.col("best.error").alias("backtest_error"),
+                       F.posexplode("best.forecasts").alias("ahead", "forecast"))
+    return conform(rows.withColumn("month", F.add_months(first, F.col("ahead"))),
+                   "item_code string, month date, method string, forecast decimal(38,2), backtest_error decimal(38,6)")

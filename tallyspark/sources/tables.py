@@ -38,6 +38,9 @@ SCHEMAS: dict[str, str] = {
         "quantity decimal(18,6), price decimal(18,6), line_total decimal(18,6), open_qty decimal(18,6), "
         "base_type int, base_id bigint, base_ref string, work_order bigint, position_no int, "
         "machine_code string, branch string, area string, department string, machine string"),
+    "transfer_postings": (
+        "trans_seq bigint, transfer_id bigint, line_num bigint, item_code string, warehouse string, "
+        "doc_date date, in_qty decimal(18,6), out_qty decimal(18,6), created_at timestamp_ntz"),
     "stock_ledger": (
         "trans_seq bigint, trans_type int, base_ref string, line_num int, item_code string, "
         "warehouse string, doc_date date, calc_price decimal(18,6), in_qty decimal(18,6), "
