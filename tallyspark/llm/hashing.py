@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _rng = np.random.default_rng(20_011)
 _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
