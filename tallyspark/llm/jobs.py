@@ -56,11 +56,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to the same text."""
-    model = pieces.read_model()
-    encoded = pieces.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return pieces.decode_ids(encoded, model).select(
-        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.encode_texts(docs, pieces.read_model()).select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "round_trip")
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

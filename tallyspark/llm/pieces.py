@@ -158,6 +158,35 @@ class Encoder:
         return ids[len(self.fragment(text[:skip])):] if skip else ids
 
 
+class Decoder:
+    """The bytes of every piece of a model, in one array."""
+
+    def __init__(self, model: bytes):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i)
+                  else b"" if library.is_control(i) else library.id_to_piece(i).replace("▁", " ").encode()
+                  for i in range(library.get_piece_size())]
+        self.letters = np.frombuffer(b"".join(pieces), np.uint8)
+        self.sizes = np.array([len(p) for p in pieces], np.int32)
+        self.begins = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+
+    def spelled(self, ids: np.ndarray) -> bytes:
+        """What a run of ids spells."""
+        size = self.sizes[ids]
+        ends = np.cumsum(size, dtype=np.int32)
+        place = np.arange(size.sum(), dtype=np.int32) + np.repeat(self.begins[ids] - ends + size, size)
+        return self.letters[place].tobytes()
+
+    def texts(self, ids: pa.ListArray) -> list[bytes]:
+        """The UTF-8 text of each list of ids; NULL reads as an empty list."""
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        counts = np.nan_to_num(np.array(ids.value_lengths().to_pylist(), float)).astype(int)
+        data = b"".join(self.spelled(flat[a:a + CHUNK]) for a in range(0, len(flat), CHUNK))
+        edges = np.append(0, np.cumsum(self.sizes[flat], dtype=np.int64))[np.append(0, np.cumsum(counts))]
+        # The first blank of a text is the one the encoder put there.
+        return [data[x + (data[x:x + 1] == b" " and y > x):y] for x, y in zip(edges, edges[1:])]
+
+
 def path_states(matrices: list[set[tuple[State, State]]]) -> list[State]:
     """The state at every cut of a text, from the product of its chunks' matrices."""
     reach = [{(0, 0)}]
@@ -188,13 +217,18 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
 
 
 def _encode_small(model: bytes, place: int):
-    """Add the ids of the text at ``place`` of each row; the text travels once, inside its row."""
+    """Add the ids of the text at ``place`` of each row, and whether they decode to it again.
+
+    Both are done in one pass, so a task needs one Python process and each text travels once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
-        for batch in _slices(batches, 256):
+        encoder, decoder = Encoder(model), Decoder(model)
+        for batch in _slices(batches, 64):
             rows = batch.column("row")
-            texts = [prepared(t) for t in rows.field(place).to_pylist()]
-            yield pa.RecordBatch.from_arrays([rows, _id_lists(encoder.words(texts))], ["row", "token_ids"])
+            texts = [t or "" for t in rows.field(place).to_pylist()]
+            ids = _id_lists(encoder.words([prepared(t) for t in texts]))
+            same = [t.encode() == back for t, back in zip(texts, decoder.texts(ids))]
+            yield pa.RecordBatch.from_arrays([rows, ids, pa.array(same, pa.bool_())], ["row", "token_ids", "same"])
     return run
 
 
@@ -248,18 +282,20 @@ def _encode_chunks(model: bytes):
     return run
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "token_ids",
+                 check_column: str = "round_trip") -> DataFrame:
     """``docs`` with the ids of each text's pieces; NULL and empty texts have an empty list.
 
-    Giant texts are encoded once per distinct text, so repeated rows and ids do not matter. An existing
-    column named ``ids_column`` is replaced.
+    ``check_column`` says whether the ids decode to the same text, NULL counting as the empty one. Giant
+    texts are encoded once per distinct text, so repeated rows and ids do not matter. Existing columns named
+    ``ids_column`` or ``check_column`` are replaced.
     """
-    docs = docs.drop(ids_column)
+    docs = docs.drop(ids_column, check_column)
     text = F.coalesce(F.col("row")[text_column], F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn("text", text)
     row_type = rows.schema["row"].dataType.simpleString()
     small = rows.filter(F.char_length("text") < CHUNK).select("row").mapInArrow(
-        _encode_small(model, _place(docs.columns, text_column)), f"row {row_type}, token_ids array<int>")
+        _encode_small(model, _place(docs.columns, text_column)), f"row {row_type}, token_ids array<int>, same boolean")
 
     giant = rows.filter(F.char_length("text") >= CHUNK).withColumn("digest", F.sha2("text", 256))
     longest = Encoder(model).longest
@@ -273,35 +309,17 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_c
                .mapInArrow(_encode_chunks(model), "digest string, no int, ids array<int>")
                .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("no", "ids"))).alias("parts"))
                .select("digest", F.flatten("parts.ids").alias("token_ids")))
-    both = small.unionByName(giant.join(encoded, "digest").select("row", "token_ids"))
-    return both.select("row.*", F.col("token_ids").alias(ids_column))
+    decoded = decode_ids(encoded, model)
+    both = small.unionByName(giant.join(decoded, "digest").select("row", "token_ids", (F.col("decoded") == F.col("text")).alias("same")))
+    return both.select("row.*", F.col("token_ids").alias(ids_column), F.col("same").alias(check_column))
 
 
 def _decode(model: bytes, place: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i)
-                  else b"" if library.is_control(i) else library.id_to_piece(i).replace("▁", " ").encode()
-                  for i in range(library.get_piece_size())]
-        letters = np.frombuffer(b"".join(pieces), np.uint8)
-        sizes = np.array([len(p) for p in pieces], np.int32)
-        begins = np.cumsum(sizes, dtype=np.int32) - sizes
-
-        def spelled(ids: np.ndarray) -> bytes:
-            size = sizes[ids]
-            ends = np.cumsum(size, dtype=np.int32)
-            return letters[np.arange(size.sum(), dtype=np.int32) + np.repeat(begins[ids] - ends + size, size)].tobytes()
-
+        decoder = Decoder(model)
         for batch in _slices(batches, 16):
             rows = batch.column("row")
-            ids = rows.field(place)
-            flat = ids.flatten().to_numpy(zero_copy_only=False)
-            counts = np.nan_to_num(np.array(ids.value_lengths().to_pylist(), float)).astype(int)
-            data = b"".join(spelled(flat[a:a + CHUNK]) for a in range(0, len(flat), CHUNK))
-            edges = np.append(0, np.cumsum(sizes[flat], dtype=np.int64))[np.append(0, np.cumsum(counts))]
-            # The first blank of a text is the one the encoder put there.
-            texts = [data[x + (data[x:x + 1] == b" " and y > x):y] for x, y in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_arrays([rows, pa.array(texts, pa.binary())], ["row", "decoded"])
+            yield pa.RecordBatch.from_arrays([rows, pa.array(decoder.texts(rows.field(place)), pa.binary())], ["row", "decoded"])
     return run
 
 

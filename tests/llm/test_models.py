@@ -40,6 +40,7 @@ def test_encoding_is_whole_and_reversible(spark, model):
     texts = [None, "", " ", "  two\nlines \t", giant, giant, "end"]
     docs = spark.createDataFrame([(i, t, 9) for i, t in enumerate(texts)], "doc_id long, text string, token_ids int")
     rows = pieces.decode_ids(pieces.encode_texts(docs, model), model).collect()
+    assert all(r.round_trip == (r.decoded == (r.text or "")) for r in rows)
     assert len(rows) == len(texts)
     for r in rows:
         assert r.token_ids == library.encode(r.text or "") and r.decoded == (r.text or "")
