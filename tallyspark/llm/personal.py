@@ -5,6 +5,9 @@ much each term near a protected value (an e-mail address, IP address, card or ph
 pointwise mutual information of the two, as a share of the information in the value itself. Terms above
 DISCLOSURE are masked as well in the texts that hold the value.
 
+Most values occur in one text only, which says nothing about the words beside them. So the same question is
+asked about what values have in common: the e-mail domain or the first digits, and the kind of value.
+
 Positions count code points from 0, the end exclusive.
 """
 
@@ -27,7 +30,6 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 TERM = r"\p{L}{4,}"
 DISCLOSURE = 0.9  # share of a value's information that a term may give away
-SUPPORT = 3       # different texts in which term and value must stand together
 BLOCK = 256
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
@@ -100,37 +102,52 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
+def _groups(value: Column) -> Column:
+    """Hashes of what a value (``kind``, ``match``) belongs to: itself, its domain or first digits, its kind."""
+    kind, match = value["kind"], value["match"]
+    shared = (F.when(kind == KINDS.index("email"), F.lower(F.substring_index(match, "@", -1)))
+              .when(kind == KINDS.index("ip"), F.substring_index(match, ".", 2))
+              .when(kind == KINDS.index("card"), F.substring(_digits(match), 1, 6))
+              .otherwise(F.substring(_digits(match), 1, 4)))
+    return F.array(F.xxhash64(kind, F.lit("value"), match), F.xxhash64(kind, F.lit("shared"), shared), F.xxhash64(kind))
+
+
 def revealing_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
-    """(digest, terms): for texts that hold protected values, the terms that reveal one of them.
+    """(digest, terms): for texts that hold protected values, the terms that reveal one of them or its group.
 
     ``texts`` has every ``text``; ``held`` has ``digest``, ``text`` and ``spans`` of those with matches. A term
     counts as near a value when both stand in one line.
+
+    How often a term's texts hold the group is estimated from few texts, so the estimate is drawn towards the
+    group's share of the corpus. One text weighs nothing against that share, and each further one weighs more.
     """
-    values = F.array_distinct(F.transform("spans", lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
-    lines = held.select("digest", values.alias("values"), F.explode(F.split("text", "\n")).alias("line"))
-    here = F.filter("values", lambda v: F.contains(F.col("line"), v))
-    around = F.aggregate("here", F.col("line"), lambda line, v: F.replace(line, v, F.lit(" ")))
-    near = (lines.withColumn("here", here).filter(F.size("here") > 0).withColumn("term", F.explode(_terms(around)))
-            .select("digest", F.explode("here").alias("value"), "term"))
-    pairs = stored(near.groupBy("digest", "value", "term").count()
-                   .select("digest", F.xxhash64("value").alias("value"), "term"), "value-terms")
-    # How many texts hold a value, and how many rows each text stands for.
+    values = F.array_distinct(F.transform("spans", lambda s: F.struct(
+        s["kind"].alias("kind"), F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]).alias("match"))))
+    held = held.select("digest", "text", values.alias("values"))
+    lines = held.select("digest", "values", F.explode(F.split("text", "\n")).alias("line"))
+    here = F.filter("values", lambda v: F.contains(F.col("line"), v["match"]))
+    around = F.aggregate("here", F.col("line"), lambda line, v: F.replace(line, v["match"], F.lit(" ")))
+    groups = F.array_distinct(F.flatten(F.transform("here", _groups)))
+    near = (lines.withColumn("here", here).filter(F.size("here") > 0)
+            .select("digest", groups.alias("groups"), F.explode(_terms(around)).alias("term")))
+    pairs = stored(near.select("digest", F.explode("groups").alias("group"), "term").distinct(), "group-terms")
+    # How many texts hold a group, and how many rows each text stands for.
     copies = held.groupBy("digest").agg(F.count("*").alias("copies"))
     weighed = pairs.join(copies, "digest")
-    joint = (weighed.groupBy("value", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
-             .filter(F.col("texts") >= SUPPORT))
+    joint = (weighed.groupBy("group", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
+             .filter("texts > 1"))
     joint = stored(joint, "joint-counts")
-    per_value = (weighed.select("digest", "value", "copies").distinct().groupBy("value")
-                 .agg(F.sum("copies").alias("with_value")))
+    per_group = (held.select(F.explode(F.array_distinct(F.flatten(F.transform("values", _groups)))).alias("group"))
+                 .groupBy("group").agg(F.count("*").alias("with_group")))
     wanted = joint.select("term").distinct().withColumn("key", F.xxhash64("term"))
     exploded = texts.select(F.explode(_terms(F.col("text"))).alias("term")).withColumn("key", F.xxhash64("term"))
     per_term = matching(exploded, "key", wanted).groupBy("term").agg(F.count("*").alias("with_term"))
     total = texts.agg(F.count("*").alias("total"))
-    information = F.log2(F.col("total") / F.col("with_value"))
-    shared = F.log2(F.col("total") * F.col("both") / (F.col("with_value") * F.col("with_term")))
-    revealing = (joint.join(per_value, "value").join(per_term, "term").join(F.broadcast(total))
-                 .filter((information > 0) & (shared >= DISCLOSURE * information)).select("value", "term"))
-    return pairs.join(revealing, ["value", "term"]).groupBy("digest").agg(F.collect_set("term").alias("terms"))
+    share = F.col("with_group") / F.col("total")
+    smoothed = ((F.col("texts") - 1) * F.col("both") / F.col("with_term") + share) / F.col("texts")
+    revealing = (joint.join(per_group, "group").join(per_term, "term").join(F.broadcast(total))
+                 .filter((share < 1) & (F.log2(smoothed / share) >= -DISCLOSURE * F.log2(share))).select("group", "term"))
+    return pairs.join(revealing, ["group", "term"]).groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

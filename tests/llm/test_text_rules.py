@@ -118,6 +118,17 @@ def test_personal_spans_and_revealing_terms(spark, empty):
     assert personal.find_personal(empty).count() == 0
 
 
+def test_terms_beside_values_that_occur_once(spark):
+    # Made-up addresses: each occurs in one text, and those of one domain stand beside the same word.
+    held = [(i, f"Ask Quillon{'' if i % 2 else ' or rare' + chr(97 + i) * 4} at clerk{i}@depot.example today") for i in range(8)]
+    others = [(i, f"Ask someone at person{i}@site{i}.example today") for i in range(10, 30)]
+    rest = [(i, f"Nobody is at home today, someone says in text {i}") for i in range(100, 400)]
+    docs = spark.createDataFrame([*held, *others, *rest], "doc_id long, text string")
+    spans = {r.doc_id: r.s for r in personal.find_personal(docs).select("doc_id", personal.listed(F.col("spans")).alias("s")).collect()}
+    assert all(spans[i].count("term") == 1 and "term:4:11" in spans[i] for i, _ in held)
+    assert not any("term" in spans[i] for i, _ in [*others, *rest])
+
+
 def test_lines_repeated_with_one_edit_go(spark, odd, empty):
     line = "the quick brown fox jumps over the lazy dog today"
     docs = [(1, f"{line}\nshort line"), (2, f"own words stand here and only here in full\n{line}\nshort line"),
