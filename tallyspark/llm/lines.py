@@ -6,7 +6,7 @@ deletion, and lines with equal keys are near-copies. The first line under a key
 the keys are reduced to their earliest line, and no pairs are built.
 
 Emitting every deletion of every line would multiply the corpus, so two cheaper steps come first. Lines
-that are equal are reduced to their first one. And as one edit leaves the first or the last half of a line
+with equal words are reduced to their first one. And as one edit leaves the first or the last half of a line
 as it is, only lines that share a half with a different line emit deletions.
 """
 
@@ -23,7 +23,7 @@ from tallyspark.llm.bloom import filter_table, mark, matching
 from tallyspark.llm.common import stored
 from tallyspark.llm.hashing import mix, powers, text_chunks, word_hashes
 
-MIN_WORDS = 8  # shorter lines, such as headings and greetings, may repeat
+EDIT_WORDS = 8  # words of the longer of two lines one edit apart; in shorter ones a word changes too much
 
 _BASE = powers(2)[1]
 _BACK = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -36,7 +36,7 @@ def _back_powers(n: int) -> np.ndarray:
 
 
 def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each line of MIN_WORDS words or more: four hashed halves.
+    """For each line with a word: four hashed halves, or none if it is too short for an edit.
 
     A line of n words meets lines of n, n - 1 and n + 1 words. Halves are cut for the shorter of the two
     lengths, so each line gives a first and a last half for the lengths n and n - 1.
@@ -45,7 +45,7 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in text_chunks(batch.column("line")):
             words, bounds = word_hashes(data, offsets)
             size = np.diff(bounds)
-            rows = np.flatnonzero(size >= MIN_WORDS)
+            rows = np.flatnonzero(size)
             if not len(rows):
                 continue
             start, size = bounds[:-1][rows], size[rows]
@@ -60,8 +60,10 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tail = (total[start + size] - total[start + cut]) * back[cut]
                 tag = length.astype(np.uint64) * np.uint64(4)
                 keys += [mix(mix(head) + tag + np.uint64(1)), mix(mix(tail) + tag + np.uint64(2))]
-            flat = np.stack(keys, 1).ravel().view(np.int64)
-            halves = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, 4), pa.int32()), pa.array(flat))
+            editable = size >= EDIT_WORDS - 1
+            flat = np.stack(keys, 1)[editable].ravel().view(np.int64)
+            ends = np.append(0, np.cumsum(4 * editable))
+            halves = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
             part = batch.slice(first, len(offsets) - 1).take(pa.array(rows))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "digest", "no", "node")), halves],
                                              ["id", "digest", "no", "node", "halves"])
@@ -77,12 +79,17 @@ def deletion_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]
 
 
 def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, key, role): role 0 for a changed word, 1 for the longer and 2 for the shorter line of an added one."""
+    """(node, key, role): role 0 for a changed word, 1 for the longer and 2 for the shorter line of an added one.
+
+    Lines of fewer than EDIT_WORDS words can only be the shorter one.
+    """
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column("line")):
             words, bounds = word_hashes(data, offsets)
             for i, node in enumerate(batch.column("node").slice(first, len(offsets) - 1).to_pylist()):
                 changed, added, whole = deletion_keys(words[bounds[i]:bounds[i + 1]])
+                if len(changed) < EDIT_WORDS:
+                    changed = added = changed[:0]
                 keys = np.concatenate([changed, added, [whole]]).view(np.int64)
                 role = np.repeat(np.array([0, 1, 2], np.int32), [len(changed), len(added), 1])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), node)), pa.array(keys), pa.array(role)],
@@ -109,21 +116,23 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """(id, digest, no): lines, numbered from 0, that repeat a line earlier in the order of id and number.
 
     ``digest`` hashes the text, because an id may stand for several texts; rows that repeat id and text count
-    as one document. Lines of fewer than MIN_WORDS words never count.
+    as one document. Lines without a word never count, and an edit counts if the longer line has EDIT_WORDS
+    words or more.
     """
     lines = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"),
                         F.posexplode(F.split(text_column, "\n")).alias("no", "line"))
-    lines = lines.withColumn("node", F.xxhash64("line")).withColumn("line", F.col("line").cast("binary"))
+    spaced = F.btrim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " "))
+    lines = lines.withColumn("node", F.xxhash64(spaced)).withColumn("line", F.col("line").cast("binary"))
     id_type = lines.schema["id"].dataType.simpleString()
-    long_lines = stored(lines.mapInArrow(
+    worded = stored(lines.mapInArrow(
         _halves, f"id {id_type}, digest long, no int, node long, halves array<long>"), "lines")
     place = F.struct("id", "digest", "no")
-    firsts = long_lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    firsts = worded.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
 
     # Distinct lines that share a half with another one, each with its text and first place.
-    shared = stored(long_lines.select(F.explode("halves").alias("half"), "node").groupBy("half")
+    shared = stored(worded.select(F.explode("halves").alias("half"), "node").groupBy("half")
                     .agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high").select("half"), "halves")
-    near = (matching(long_lines.select(F.explode("halves").alias("half"), "node", place.alias("place")), "half", shared)
+    near = (matching(worded.select(F.explode("halves").alias("half"), "node", place.alias("place")), "half", shared)
             .groupBy("node").agg(F.min("place").alias("seen")))
     near = stored(near, "near-lines")
     text = (matching(lines.select("node", "line"), "node", near).groupBy("node").agg(F.first("line").alias("line")))
@@ -142,7 +151,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first_type = near.schema["first"].dataType.simpleString()
     edited = checked.select("node", "first", "line", "first_line").mapInArrow(_verified, f"node long, first {first_type}")
 
-    later = (matching(long_lines.select("node", place.alias("place")), "node", firsts.filter("n > 1"))
+    later = (matching(worded.select("node", place.alias("place")), "node", firsts.filter("n > 1"))
              .join(firsts.filter("n > 1"), "node").filter("place > first").select("place.*"))
     return later.unionByName(edited.select("first.*")).distinct()
 

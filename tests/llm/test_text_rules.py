@@ -135,12 +135,19 @@ def test_lines_repeated_with_one_edit_go(spark, odd, empty):
             (3, line.replace("brown", "red")), (4, line.replace("lazy ", "")), (5, line.replace("brown", "red").replace("dog", "cat")),
             (6, None)]
     out = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert {i: r.dropped_lines for i, r in out.items()} == {1: [], 2: [1], 3: [0], 4: [0], 5: [0], 6: []}
-    assert out[2].text == "own words stand here and only here in full\nshort line" and out[6].text is None
+    assert {i: r.dropped_lines for i, r in out.items()} == {1: [], 2: [1, 2], 3: [0], 4: [0], 5: [0], 6: []}
+    assert out[2].text == "own words stand here and only here in full" and out[6].text is None
     assert lines.drop_repeated_lines(odd).count() == len(ODD)
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    docs = [(1, "one two three four five six seven\nAll rights reserved.\n\nYes"), (2, "All  rights reserved. \n\nNo\nYes"),
+            (3, "one two three four five six seven eight"), (4, "one two three four five six other"), (5, "All rights waived.")]
+    out = lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.dropped_lines for r in out} == {1: [], 2: [0, 3], 3: [0], 4: [], 5: []}
+
+
 def test_one_edit_apart():
     a = re.findall(r"\w", "abcdef")
     assert lines.one_edit_apart(a, a) and lines.one_edit_apart(a, a[1:]) and lines.one_edit_apart(a[:3] + ["x"] + a[4:], a)
