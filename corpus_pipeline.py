@@ -23,8 +23,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document per group of near-duplicates."""
-    return near.drop_near_duplicates(docs)
+    """One document per group of near-duplicates, linked from a similarity of 0.8."""
+    return near.drop_near_duplicates(docs, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its component of near-duplicates."""
-    return near.near_duplicates(_table(spark, folder, "documents"))
+    return near.near_duplicates(_table(spark, folder, "documents"), percent=85)
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

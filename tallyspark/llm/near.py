@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,38 +29,52 @@ from tallyspark.llm.components import connected_components
 from tallyspark.llm.hashing import mix, powers, shingle_sets, text_chunks
 
 SHINGLE = 5
-PERCENT = 85       # similarity that links two documents, in hundredths
-BANDS, ROWS = 21, 6  # a pair at 0.85 shares no band with probability 5e-5
+PERCENT = 85       # similarity that links two documents, in hundredths, unless the caller sets another
+UNSEEN = 5e-5      # chance that a pair at the threshold shares no band
+VALUES = 126       # signature values that the bands may use
 BATCH = 18         # signature values compared between two looks at the posterior
 MISS = 1e-4        # chance of pruning a pair that does reach the threshold, per look
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 1_000_000
 
-_SCALE = mix(powers(BANDS * ROWS + 1)[1:]) | np.uint64(1)
-_SHIFT = mix(_SCALE)
 
+@cache
+def banding(percent: int) -> tuple[int, int]:
+    """(bands, rows): the most rows a band for which VALUES suffice to find pairs at the threshold."""
+    t = min(percent, 99) / 100
+    choices = [(math.ceil(math.log(UNSEEN) / math.log1p(-t**rows)), rows) for rows in range(1, 21)]
+    return max((c for c in choices if c[0] * c[1] <= VALUES), key=lambda c: c[1], default=choices[0])
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The minimum of each of BANDS * ROWS hash functions over a set."""
-    out = np.full(len(_SCALE), 2**64 - 1, np.uint64)
+
+@cache
+def _functions(count: int) -> tuple[np.ndarray, np.ndarray]:
+    scale = mix(powers(count + 1)[1:]) | np.uint64(1)
+    return scale, mix(scale)
+
+
+def signature(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The minimum of each of ``count`` hash functions over a set."""
+    scale, shift = _functions(count)
+    out = np.full(count, 2**64 - 1, np.uint64)
     for a in range(0, len(shingles), 4096):
         part = shingles[a:a + 4096]
-        np.minimum(out, (part * _SCALE[:, None] + _SHIFT[:, None]).min(axis=1), out=out)
+        np.minimum(out, (part * scale[:, None] + shift[:, None]).min(axis=1), out=out)
     return out
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row_weight = _SCALE[:ROWS]
+def _features(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    bands, rows = banding(percent)
+    row_weight = _functions(rows)[0]
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column(1)):
             sets = list(shingle_sets(data, offsets, SHINGLE))
             sizes = np.array([len(s) for s in sets], np.int64)
             nodes = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
-            minima = np.array([signature(s) for s in sets], np.uint64)
-            keys = mix((minima.reshape(len(sets), BANDS, ROWS) * row_weight).sum(axis=2, dtype=np.uint64)
-                       + np.arange(BANDS, dtype=np.uint64))
+            minima = np.array([signature(s, bands * rows) for s in sets], np.uint64)
+            keys = mix((minima.reshape(len(sets), bands, rows) * row_weight).sum(axis=2, dtype=np.uint64)
+                       + np.arange(bands, dtype=np.uint64))
             short = mix(minima).astype(np.uint16)
-            ends = np.arange(0, len(sets) * BANDS + 1, BANDS, dtype=np.int32)
+            ends = np.arange(0, len(sets) * bands + 1, bands, dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(first, len(sets)), batch.column(2).slice(first, len(sets)), pa.array(sizes), pa.array(nodes.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel())),
@@ -67,6 +82,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "digest", "n_shingles", "node", "bands", "signature"])
 
 
+@cache
 def needed_matches(compared: int, percent: int = PERCENT, miss: float = MISS) -> int:
     """Fewest matches among ``compared`` signature values that keep a pair.
 
@@ -81,26 +97,24 @@ def needed_matches(compared: int, percent: int = PERCENT, miss: float = MISS) ->
     return compared
 
 
-NEEDED = {n: needed_matches(n) for n in range(BATCH, BANDS * ROWS + 1, BATCH)}
-
-
-def surviving_pairs(marks: np.ndarray, split: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def surviving_pairs(marks: np.ndarray, split: int = 0, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of signatures that are never pruned: all pairs of rows, or only those across ``split``.
 
     The first batch is compared for every pair, each later one only for the pairs still in.
     """
     left, right = (marks[:split], marks[split:]) if split else (marks, marks)
     matches = np.zeros((len(left), len(right)), np.uint8)
-    for k in range(BATCH):
+    first = min(BATCH, left.shape[1])
+    for k in range(first):
         matches += left[:, k, None] == right[None, :, k]
-    possible = matches >= NEEDED[BATCH]
+    possible = matches >= needed_matches(first, percent)
     i, j = np.nonzero(possible if split else np.triu(possible, 1))
     count = matches[i, j].astype(np.int16)
     for done in range(BATCH, left.shape[1], BATCH):
         for a in range(0, len(i), 100_000):
             part = slice(a, a + 100_000)
             count[part] += (left[i[part], done:done + BATCH] == right[j[part], done:done + BATCH]).sum(axis=1)
-        keep = count >= NEEDED[done + BATCH]
+        keep = count >= needed_matches(min(done + BATCH, left.shape[1]), percent)
         i, j, count = i[keep], j[keep], count[keep]
     return i, j + split
 
@@ -189,19 +203,19 @@ def _halves(table: pa.Table) -> tuple[pa.Table, int]:
     return table, int(np.searchsorted(block, block[0], "right")) % len(block)
 
 
-def _candidate_links(table: pa.Table) -> list[tuple[int, int]]:
+def _candidate_links(table: pa.Table, percent: int) -> list[tuple[int, int]]:
     table, split = _halves(table)
     nodes = table["node"].to_numpy()
     marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(nodes), -1)
-    return forest(nodes, *surviving_pairs(marks, split))
+    return forest(nodes, *surviving_pairs(marks, split, percent))
 
 
-def _exact_links(table: pa.Table) -> list[tuple[int, int]]:
+def _exact_links(table: pa.Table, percent: int) -> list[tuple[int, int]]:
     table, split = _halves(table)
     nodes = table["node"].to_numpy()
     sets = [s for _, data, offsets in text_chunks(table["text"].combine_chunks())
             for s in shingle_sets(data, offsets, SHINGLE)]
-    return forest(nodes, *linked_pairs(sets, split))
+    return forest(nodes, *linked_pairs(sets, split, percent))
 
 
 def _block_pairs(rows: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
@@ -221,10 +235,11 @@ def _links(rows: DataFrame, work: Callable[[pa.Table], list[tuple[int, int]]]) -
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(_by_group(work), "x long, y long")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id reachable over links of similarity PERCENT / 100 or more, and
+    ``component_id`` is the smallest id reachable over links of similarity ``percent`` / 100 or more, and
     ``kept`` marks that document. NULL texts and texts without words have no shingles, link with nothing
     and are kept. Rows repeated with the same id fall into the same component.
     """
@@ -232,7 +247,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                         F.xxhash64(text_column).alias("digest"))
     id_type = texts.schema["id"].dataType.simpleString()
     features = stored(texts.mapInArrow(
-        _features, f"id {id_type}, digest long, n_shingles long, node long, bands array<long>, signature binary"), "shingles")
+        lambda batches: _features(batches, percent), f"id {id_type}, digest long, n_shingles long, node long, bands array<long>, signature binary"), "shingles")
     some = features.filter("n_shingles > 0")
 
     # Band keys shared by different nodes; of keys with the same members one is enough.
@@ -244,7 +259,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(matching(banded, "key", buckets).join(buckets, "key").distinct(), "members")
     marks = matching(some, "node", members).groupBy("node").agg(F.first("signature").alias("signature"))
     clusters = connected_components(
-        _links(_block_pairs(members.join(marks, "node"), "key", "1", BLOCK_NODES), _candidate_links))
+        _links(_block_pairs(members.join(marks, "node"), "key", "1", BLOCK_NODES),
+               lambda table: _candidate_links(table, percent)))
 
     # One text for each node of a cluster; an id alone may stand for several texts.
     one = stored(some.join(clusters, "node").groupBy("node", "root", "n_shingles")
@@ -252,7 +268,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  .select("node", "root", "n_shingles", "one.digest", F.col("one.id").alias("one_id")), "clusters")
     full = (matching(texts, "digest", one).join(one, "digest").filter(F.col("id").eqNullSafe(F.col("one_id")))
             .groupBy("node", "root", "n_shingles").agg(F.first("text").alias("text")))
-    links = _links(_block_pairs(full, "root", "n_shingles", BLOCK_SHINGLES), _exact_links)
+    links = _links(_block_pairs(full, "root", "n_shingles", BLOCK_SHINGLES), lambda table: _exact_links(table, percent))
     roots = connected_components(links)
 
     rooted = (features.select("id", "n_shingles", "node").join(roots, "node", "left")
@@ -264,12 +280,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         percent: int = PERCENT) -> DataFrame:
     """``docs`` without the documents that are near-duplicates of one with a smaller id.
 
     Rows repeated with the same id stay together: remove exact duplicates first.
     """
-    dropped = stored(near_duplicates(docs, id_column, text_column).filter("NOT kept")
+    dropped = stored(near_duplicates(docs, id_column, text_column, percent).filter("NOT kept")
                      .select(F.col(id_column).alias("dropped_id")).distinct(), "dropped")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     hashed = rows.withColumn("h", F.xxhash64(F.col("row")[id_column]))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyspark.llm import exact, lines, mixing, near, personal, quality, urls
 
 LONG = " ".join(f"word{i}" for i in range(60))
@@ -70,6 +71,18 @@ def test_near_duplicates_link_over_steps(spark, odd, empty):
     assert near.near_duplicates(empty).count() == 0
 
 
+def test_the_pipeline_links_from_80_percent(spark):
+    words = [f"w{i}" for i in range(200)]
+    other = ["new" if i in (30, 80, 120, 160) else w for i, w in enumerate(words)]  # similarity 176 / 216
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert near.drop_near_duplicates(docs, percent=85).count() == 2
+    for percent in (50, 80, 85, 95):
+        bands, rows = near.banding(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= near.UNSEEN
+    assert near.banding(85) == (21, 6)
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK_NODES", 5)
     monkeypatch.setattr(near, "BLOCK_SHINGLES", 1000)
