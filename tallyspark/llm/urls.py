@@ -76,8 +76,8 @@ def apply_rules(pages: DataFrame, rules: DataFrame, default: str = "allow", url_
              .select(F.lit(None).cast(urls.schema["row"].dataType).alias("row"), host_key(F.col("host")).alias("key"),
                      "path", F.concat("host", "path").alias("rule"), "verdict"))
 
-    # Equal keys and paths may be many; the hash lets range bounds fall between them.
-    ranged = stored(urls.unionByName(ruled).repartitionByRange("key", "path", F.xxhash64("row"))
+    # Equal keys and paths may be many; the hash lets range bounds fall between them, but never before their rule.
+    ranged = stored(urls.unionByName(ruled).repartitionByRange("key", "path", F.col("rule").isNull(), F.xxhash64("row"))
                     .withColumn("part", F.spark_partition_id()), "urls")
     # Rules of earlier ranges that are still open where a range begins: those of its first key's parents.
     first = ranged.groupBy("part").agg(F.min("key").alias("first"))

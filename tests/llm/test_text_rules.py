@@ -115,6 +115,18 @@ def test_longest_url_rule_wins(spark, empty):
     assert urls.apply_rules(pages.limit(0), rules).count() == 0
 
 
+def test_one_busy_url_over_several_ranges(spark):
+    rules = spark.createDataFrame([("com", "/", "allow"), ("example.com", "/en/", "block")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(i, f"https://{'example' if i % 10 else 'aaa'}.com/en/?q={i}") for i in range(2000)], "page_id long, url string")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        out = urls.apply_rules(pages, rules).groupBy("host", "rule", "verdict").count().collect()
+    finally:
+        spark.conf.unset(merging)
+    assert sorted(map(tuple, out)) == [("aaa.com", "com/", "allow", 200), ("example.com", "example.com/en/", "block", 1800)]
+
+
 def test_personal_spans_and_revealing_terms(spark, empty):
     held = [(i, f"Filler{i} sentence about things.\nCall Zebulon at zeb@mail.example or 10.0.0.{i} {'again ' * i}") for i in range(5)]
     rest = [(i, f"Call things again at noon, sentence {i} about filler") for i in range(10, 40)]
