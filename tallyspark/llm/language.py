@@ -18,7 +18,7 @@ from tallyspark.llm.grams import Grams
 
 SIZES = range(1, 4)
 BUCKETS = 4096
-SAMPLE_ROWS = 800  # labelled documents collected per language, the bound of the training set
+SAMPLE_ROWS = 800  # distinct labelled texts collected per language, the bound of the training set
 
 # Families of common languages; any other language is a family of its own.
 FAMILIES = {
@@ -119,13 +119,13 @@ def _predict(model: dict):
 
 
 def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", rows: int = SAMPLE_ROWS) -> dict:
-    """Fit the machines on about ``rows`` documents per language, chosen by the hash of their text."""
+    """Fit the machines on about ``rows`` distinct texts per language, chosen by their hash."""
     known = docs.filter(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-    counts = known.groupBy(lang_column).count()
+    counts = known.select(lang_column, F.xxhash64(text_column)).distinct().groupBy(lang_column).count()
     chance = F.pmod(F.xxhash64(F.lit(3), text_column), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = (known.join(F.broadcast(counts), lang_column).filter(chance * F.col("count") < rows)
               .select(F.col(text_column).cast("binary").alias("text"), F.col(lang_column).alias("lang"))
-              .orderBy(F.xxhash64("text")).collect())
+              .distinct().orderBy(F.xxhash64("text")).collect())
     return fit([bytes(r.text) for r in sample], [r.lang for r in sample])
 
 

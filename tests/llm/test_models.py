@@ -68,6 +68,13 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    rows = [("the same words", "en")] * 300 + [(f"other words {i}", "en") for i in range(20)] + [("the same words", "de")]
+    monkeypatch.setattr(language, "fit", lambda texts, langs: sorted(zip(texts, langs)))
+    found = language.train(spark.createDataFrame(rows, "text string, lang string"), rows=50)
+    assert found == sorted({(text.encode(), lang) for text, lang in rows})
+
+
 def test_misspelt_insults_score_high(spark):
     rng = random.Random(6)
     rows = []
