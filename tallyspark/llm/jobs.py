@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import exact, language, lines, mixing, near, personal, pieces, quality, toxicity, urls
+from tallyspark.llm import (appraisal, divergence, exact, interactions, language, lines, mixing, near, personal, pieces, quality,
+                            toxicity, urls)
 from tallyspark.llm.grams import is_learned
 
 
@@ -91,3 +92,22 @@ def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_lines", "dropped_lines", F.size("dropped_lines").alias("n_dropped"), "text")
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the filters remove from each source in every order."""
+    return interactions.filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; a fifth of the labels is held out of the training."""
+    docs = _table(spark, folder, "documents")
+    learned = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
+    model = appraisal.train(docs, _table(spark, folder, "labels").filter(learned))
+    return appraisal.score(docs, model).select(
+        "doc_id", F.coalesce(~learned, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

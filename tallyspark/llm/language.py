@@ -119,12 +119,16 @@ def _predict(model: dict):
 
 
 def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", rows: int = SAMPLE_ROWS) -> dict:
-    """Fit the machines on about ``rows`` distinct texts per language, chosen by their hash."""
-    known = docs.filter(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-    counts = known.select(lang_column, F.xxhash64(text_column)).distinct().groupBy(lang_column).count()
-    chance = F.pmod(F.xxhash64(F.lit(3), text_column), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = (known.join(F.broadcast(counts), lang_column).filter(chance * F.col("count") < rows)
-              .select(F.col(text_column).cast("binary").alias("text"), F.col(lang_column).alias("lang"))
+    """Fit the machines on about ``rows`` distinct texts per language, chosen by their hash.
+
+    Rows without a language or without a letter teach nothing, and repeated rows count once.
+    """
+    known = (docs.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
+             .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
+    counts = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
+    chance = F.pmod(F.xxhash64(F.lit(3), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = (known.join(F.broadcast(counts), "lang").filter(chance * F.col("count") < rows)
+              .select(F.col("text").cast("binary").alias("text"), "lang")
               .distinct().orderBy(F.xxhash64("text")).collect())
     return fit([bytes(r.text) for r in sample], [r.lang for r in sample])
 

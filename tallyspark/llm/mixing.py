@@ -68,7 +68,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
                 text_column: str = "text", copy_column: str | None = "copy") -> DataFrame:
     """``docs`` replicated to the target mix, in random order, with the copy's number in ``copy_column``.
 
-    Documents of a source without characters have no rate and drop out; all-empty input gives no rows.
+    A column of ``docs`` with that name is replaced. Documents of a source without characters have no rate and
+    drop out; all-empty input gives no rows.
     Rows repeated with the same id draw the same number of copies.
     """
     rates = stored(source_rates(docs, weights, temperature, source_column, text_column), "rates").select(
@@ -83,5 +84,5 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
              .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_no")))
     order = F.xxhash64(F.lit(seed + 1), F.col("row")[id_column], "copy_no")
     mixed = drawn.withColumn("order", order).repartition("order").sortWithinPartitions("order")
-    copy = [F.col("copy_no").alias(copy_column)] if copy_column else []
-    return mixed.select("row.*", *copy)
+    mixed = mixed.select("row.*", *([F.col("copy_no").alias("_copy_no")] if copy_column else []))
+    return mixed.drop(copy_column).withColumnRenamed("_copy_no", copy_column) if copy_column else mixed

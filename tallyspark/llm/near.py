@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,6 @@ BLOCK_NODES = 1024
 BLOCK_SHINGLES = 1_000_000
 
 
-@cache
 def banding(percent: int) -> tuple[int, int]:
     """(bands, rows): the most rows a band for which VALUES suffice to find pairs at the threshold."""
     t = min(percent, 99) / 100
@@ -46,16 +44,15 @@ def banding(percent: int) -> tuple[int, int]:
     return max((c for c in choices if c[0] * c[1] <= VALUES), key=lambda c: c[1], default=choices[0])
 
 
-@cache
 def _functions(count: int) -> tuple[np.ndarray, np.ndarray]:
     scale = mix(powers(count + 1)[1:]) | np.uint64(1)
     return scale, mix(scale)
 
 
-def signature(shingles: np.ndarray, count: int) -> np.ndarray:
-    """The minimum of each of ``count`` hash functions over a set."""
-    scale, shift = _functions(count)
-    out = np.full(count, 2**64 - 1, np.uint64)
+def signature(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The minimum of each hash function over a set."""
+    scale, shift = functions
+    out = np.full(len(scale), 2**64 - 1, np.uint64)
     for a in range(0, len(shingles), 4096):
         part = shingles[a:a + 4096]
         np.minimum(out, (part * scale[:, None] + shift[:, None]).min(axis=1), out=out)
@@ -64,13 +61,13 @@ def signature(shingles: np.ndarray, count: int) -> np.ndarray:
 
 def _features(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     bands, rows = banding(percent)
-    row_weight = _functions(rows)[0]
+    row_weight, functions = _functions(rows)[0], _functions(bands * rows)
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column(1)):
             sets = list(shingle_sets(data, offsets, SHINGLE))
             sizes = np.array([len(s) for s in sets], np.int64)
             nodes = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
-            minima = np.array([signature(s, bands * rows) for s in sets], np.uint64)
+            minima = np.array([signature(s, functions) for s in sets], np.uint64)
             keys = mix((minima.reshape(len(sets), bands, rows) * row_weight).sum(axis=2, dtype=np.uint64)
                        + np.arange(bands, dtype=np.uint64))
             short = mix(minima).astype(np.uint16)
@@ -82,7 +79,6 @@ def _features(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
                 ["id", "digest", "n_shingles", "node", "bands", "signature"])
 
 
-@cache
 def needed_matches(compared: int, percent: int = PERCENT, miss: float = MISS) -> int:
     """Fewest matches among ``compared`` signature values that keep a pair.
 
@@ -97,7 +93,13 @@ def needed_matches(compared: int, percent: int = PERCENT, miss: float = MISS) ->
     return compared
 
 
-def surviving_pairs(marks: np.ndarray, split: int = 0, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+def match_limits(percent: int) -> dict[int, int]:
+    """The fewest matches that keep a pair, for each number of signature values at which pairs are looked at."""
+    bands, rows = banding(percent)
+    return {n: needed_matches(n, percent) for n in [*range(BATCH, bands * rows, BATCH), bands * rows]}
+
+
+def surviving_pairs(marks: np.ndarray, limits: dict[int, int], split: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of signatures that are never pruned: all pairs of rows, or only those across ``split``.
 
     The first batch is compared for every pair, each later one only for the pairs still in.
@@ -107,14 +109,14 @@ def surviving_pairs(marks: np.ndarray, split: int = 0, percent: int = PERCENT) -
     first = min(BATCH, left.shape[1])
     for k in range(first):
         matches += left[:, k, None] == right[None, :, k]
-    possible = matches >= needed_matches(first, percent)
+    possible = matches >= limits[first]
     i, j = np.nonzero(possible if split else np.triu(possible, 1))
     count = matches[i, j].astype(np.int16)
     for done in range(BATCH, left.shape[1], BATCH):
         for a in range(0, len(i), 100_000):
             part = slice(a, a + 100_000)
             count[part] += (left[i[part], done:done + BATCH] == right[j[part], done:done + BATCH]).sum(axis=1)
-        keep = count >= needed_matches(min(done + BATCH, left.shape[1]), percent)
+        keep = count >= limits[min(done + BATCH, left.shape[1])]
         i, j, count = i[keep], j[keep], count[keep]
     return i, j + split
 
@@ -203,11 +205,11 @@ def _halves(table: pa.Table) -> tuple[pa.Table, int]:
     return table, int(np.searchsorted(block, block[0], "right")) % len(block)
 
 
-def _candidate_links(table: pa.Table, percent: int) -> list[tuple[int, int]]:
+def _candidate_links(table: pa.Table, limits: dict[int, int]) -> list[tuple[int, int]]:
     table, split = _halves(table)
     nodes = table["node"].to_numpy()
     marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(nodes), -1)
-    return forest(nodes, *surviving_pairs(marks, split, percent))
+    return forest(nodes, *surviving_pairs(marks, limits, split))
 
 
 def _exact_links(table: pa.Table, percent: int) -> list[tuple[int, int]]:
@@ -258,9 +260,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .filter("low != high").groupBy("low", "high", "all").agg(F.min("key").alias("key")).select("key"), "buckets")
     members = stored(matching(banded, "key", buckets).join(buckets, "key").distinct(), "members")
     marks = matching(some, "node", members).groupBy("node").agg(F.first("signature").alias("signature"))
+    limits = match_limits(percent)
     clusters = connected_components(
         _links(_block_pairs(members.join(marks, "node"), "key", "1", BLOCK_NODES),
-               lambda table: _candidate_links(table, percent)))
+               lambda table: _candidate_links(table, limits)))
 
     # One text for each node of a cluster; an id alone may stand for several texts.
     one = stored(some.join(clusters, "node").groupBy("node", "root", "n_shingles")
