@@ -21,6 +21,7 @@ from tallyspark.llm.hashing import mix, word_hashes
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 2000     # labelled texts collected per class, the bound of the training set; each is a set of buckets
 SLICE_BYTES = 1 << 20  # bytes of a text that are hashed at a time
+BROADCAST_LABELS = 2_000_000  # labels that every executor may hold; more of them meet their texts in an ordinary join
 PENALTY = 1.0          # weight of a text's hinge loss against the size of the model
 
 # Word shapes: A for capitals, a for other letters, 0 for digits; punctuation and blanks stand for themselves.
@@ -152,8 +153,9 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     known = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
              .filter("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    every = F.broadcast(known) if known.count() <= BROADCAST_LABELS else known
     counts = np.zeros((2, BUCKETS), np.int64)
-    for r in (texts.join(known, "id").select("text", "label").mapInArrow(_class_counts, "bucket long, poor long, good long")
+    for r in (texts.join(every, "id").select("text", "label").mapInArrow(_class_counts, "bucket long, poor long, good long")
               .groupBy("bucket").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good")).collect()):
         counts[:, r.bucket] = r.poor, r.good
 
