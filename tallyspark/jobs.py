@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators.merge import path_exists
-from tallyspark.plans import inventory, lineage, loads, molds, production, supply, usage
+from tallyspark.plans import inventory, lineage, loads, molds, planning, production, supply, usage, valuation, view_graph
 from tallyspark.session import work_dir
 from tallyspark.sources import exports
 from tallyspark.sources.tables import Tables, empty_table, table_path
@@ -173,6 +173,48 @@ def late_documents(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.late_documents(t.doc_headers)
 
 
+# First and last month of the valuation kept by month.
+VALUED_MONTHS = (dt.date(2025, 7, 1), dt.date(2026, 6, 1))
+
+
+def stock_value_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return valuation.stock_value_by_level(t.bin_stock, t.articles)
+
+
+def fifo_issue_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.fifo_issue_cost(Tables(spark, folder).stock_ledger)
+
+
+def month_end_stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return loads.month_end_stock_valuation(t.bin_stock, t.stock_ledger, t.transfer_postings, *VALUED_MONTHS,
+                                           output_root(spark, "month_end_stock_valuation", folder))
+
+
+# ----------------------------------------------------------------------------- plans for reorders
+
+
+def material_requirements_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan; suggested items that no work order ever received are listed beside it, by report date."""
+    t = Tables(spark, folder)
+    root = output_root(spark, "material_requirements_plan", folder)
+    suggestions = reorder_suggestions(spark, folder).checkpoint()
+    loads.replace_partitions(planning.never_produced(suggestions, t.doc_headers, t.doc_lines), os.path.join(root, "never_produced"),
+                             "report_date", [REPORT_DATE.isoformat()])
+    return planning.material_requirements_plan(suggestions, t.doc_headers, t.doc_lines, t.bin_stock)
+
+
+def mold_capacity_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan; suggested items that no mold has made are listed beside it, by report date."""
+    t = Tables(spark, folder)
+    root = output_root(spark, "mold_capacity_plan", folder)
+    suggestions = reorder_suggestions(spark, folder).checkpoint()
+    loads.replace_partitions(planning.without_mold(suggestions, t.work_orders), os.path.join(root, "without_mold"),
+                             "report_date", [REPORT_DATE.isoformat()])
+    return planning.mold_capacity_plan(suggestions, t.work_orders, t.shop_events)
+
+
 # ----------------------------------------------------------------------------- molds
 
 # Year checked by the cycle-time validation reports.
@@ -346,6 +388,19 @@ def orphan_views(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.orphan_views(Tables(spark, folder).catalog_objects)
 
 
+# Time of the catalog load that the impact report looks back to.
+CATALOG_LOADED = dt.datetime(2026, 1, 1)
+
+
+def catalog_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    impact = view_graph.catalog_change_impact(Tables(spark, folder).catalog_objects, CATALOG_LOADED)
+    return loads.record_changed_objects(impact, CATALOG_LOADED, output_root(spark, "catalog_change_impact", folder))
+
+
+def view_rebuild_order(spark: SparkSession, folder: str) -> DataFrame:
+    return view_graph.view_rebuild_order(Tables(spark, folder).catalog_objects)
+
+
 # ----------------------------------------------------------------------------- loads and exports
 
 

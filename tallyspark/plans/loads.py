@@ -8,7 +8,9 @@ DataFrame reads the stored files lazily: use it before the next load into the sa
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.columns import conform
 from tallyspark.operators.merge import (has_data, insert_absent, keep_newest, merge_into,
                                         overwrite_partitions, path_exists, read_keyed)
-from tallyspark.plans import supply
+from tallyspark.plans import supply, valuation
 from tallyspark.plans.molds import STOP, TIME
 from tallyspark.sources import exports
 
@@ -142,6 +144,46 @@ def catalog_snapshot_load(snapshot: DataFrame, root: str) -> DataFrame:
                    "object_id bigint, object_kind string, object_name string, updated_at timestamp_ntz")
 
 
+def record_changed_objects(impact: DataFrame, since: dt.datetime, root: str) -> DataFrame:
+    """Keep the changed objects of an impact report in ``root/changed_objects``, one partition per load time."""
+    changed = impact.filter("changed").select("object_id", "object_kind", "object_name")
+    replace_partitions(changed, os.path.join(root, "changed_objects"), "since", [since.strftime("%Y-%m-%dT%H-%M-%S")])
+    return impact
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> None:
+    """Replace the partitions ``values`` of ``column``, also those that have no rows any more.
+
+    Rows without the column belong to the only value.
+    """
+    spark = rows.sparkSession
+    keyed = rows if column in rows.columns else rows.withColumn(column, F.lit(values[0]))
+    filled = {r[0] for r in keyed.select(F.col(column).cast("string")).distinct().collect()}
+    overwrite_partitions(keyed, path, [column])
+    for value in set(values) - filled:
+        partition = os.path.join(path, f"{column}={value}")
+        if path_exists(spark, partition):
+            spark.createDataFrame([], keyed.drop(column).schema).write.mode("overwrite").parquet(partition)
+
+
+def month_end_stock_valuation(bin_stock: DataFrame, ledger: DataFrame, transfers: DataFrame, start: dt.date, end: dt.date,
+                              root: str) -> DataFrame:
+    """Value the stock at the month ends from ``start`` to ``end`` and store them in ``root/month_end_stock``.
+
+    A month that is run again replaces its own partition only. The result has the months of this run.
+    """
+    path = os.path.join(root, "month_end_stock")
+    rows = valuation.month_end_stock(bin_stock, ledger, transfers, start, end).persist()
+    months = [dt.date(start.year + (start.month + k) // 12, (start.month + k) % 12 + 1, 1) - dt.timedelta(days=1)
+              for k in range((end.year - start.year) * 12 + end.month - start.month + 1)]
+    try:
+        replace_partitions(rows, path, "month_end", [m.isoformat() for m in months])
+    finally:
+        rows.unpersist()
+    stored = bin_stock.sparkSession.read.schema(rows.schema).parquet(path)
+    return conform(stored.filter(F.col("month_end").isin(months)), valuation.MONTH_END_SPEC)
+
+
 LATE_AFTER = "1 day"
 
 
