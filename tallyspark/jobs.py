@@ -272,6 +272,11 @@ def mold_cycle_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return molds.mold_cycle_deviation(mold_performance(spark, folder))
 
 
+def mold_cycle_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return molds.mold_cycle_shifts(t.work_orders, t.shop_events)
+
+
 # ----------------------------------------------------------------------------- production
 
 

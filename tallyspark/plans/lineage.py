@@ -28,50 +28,71 @@ SOURCE_QUERY_CATEGORIES = ("IT_Consultas", "PLG - Reportes BEAS", "Reportes Beas
 MANUFACTURING_TABLE_PATTERNS = ("%BEAS_%", "%FTAPL%", "%APLATZ%")
 
 
-def _rules(spec: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Expand ``(area, "p1 p2 ...")`` into ordered ``(area, pattern)`` pairs."""
-    return [(area, p) for area, patterns in spec for p in patterns.split()]
-
-
 # Business areas of saved queries, in priority order, with the LIKE patterns (matched against the
 # query text) that select each one; the first area with a matching pattern wins.
-SAVED_QUERY_RULES = _rules([
-    ("Produccion Beas Manufacturing",
-     "%BEAS_% %SB1_VIEW_BEAS% %SB1_VIEW_%BEAS% %RECURSOS_BEAS% %BEAS_PARADAS% "
-     "%BEAS_TIEMPOS_PRODUCCION% %BEAS_FTAPL% %BEAS_FTPOS% %BEAS_RESUMEN% %BEAS_CONSOLIDADO% "
-     "%U_beas_% %U_PLG_% %SB1_VIEW_PT_RESUMEN% %RECICLADO_MIPRO%"),
-    ("Ventas", "%OINV% %INV1% %ODLN% %DLN1% %ORDR% %RDR1% %OQUT% %QUT1% %OSLP% "
-               "%SB1_VIEW_REPORTECLIENTEVENDEDOR% %SB1_VIEW_VENTAS%"),
-    ("Compras", "%OPOR% %POR1% %OPRQ% %PRQ1% %OPQT% %PQT1% %OPDN% %PDN1% %OPCH% %PCH1%"),
-    ("Inventario", "%OITM% %OITW% %OWHS% %OWTR% %WTR1% %OIGE% %IGE1% %OGRE% %GRE1% %OIGN% %IGN1% "
-                   "%OBTQ% %OBTW% %OWTQ% %WTQ1% %SB1_VIEW_ANALISIS_STOCK% %SB1_VIEW_REVISION_STOCK% "
-                   "%SB1_VIEW_PERMANECIA%"),
-    ("Tesorería / Bancos", "%OBNK% %BNK1% %OCHO% %OCQN% %OBOE% %BOE1% %OBTB% %BTB1% "
-                           "%SB1_VIEW_%BANCO% %SB1_VIEW_%CHEQUE%"),
-    ("Pagos y Cobros", "%OVPM% %VPM1% %ORCT% %RCT1% %ODPI% %DPI1% %ODPO% %DPO1%"),
-    ("Contabilidad", "%OACT% %OJDT% %JDT1% %OACP% %OFPR% %OBTD% %OITR% %ITR1%"),
-    ("Notas Crédito/Débito", "%ORIN% %RIN1% %ORPC% %RPC1%"),
-    ("Cartera / CxC / CxP", "%SB1_VIEW_%CARTERA% %SB1_VIEW_%FLUJO% %SB1_VIEW_%MOROSIDAD% %CASHFLOW%"),
-    ("Proyectos", "%OPRJ% %PRJ1% %OPMG% %PMG1% %OPRC% %PRC1% %SB1_VIEW_%PROYECTO% "
-                  "%SB1_VIEW_%PLANIFICACION% %SB1_VIEW_%INVERSION%"),
-    ("Producción SBO", "%OWOR% %WOR1%"),
+SAVED_QUERY_RULES = [
+    ("Produccion Beas Manufacturing", "%BEAS_%"), ("Produccion Beas Manufacturing", "%SB1_VIEW_BEAS%"),
+    ("Produccion Beas Manufacturing", "%SB1_VIEW_%BEAS%"), ("Produccion Beas Manufacturing", "%RECURSOS_BEAS%"),
+    ("Produccion Beas Manufacturing", "%BEAS_PARADAS%"),
+    ("Produccion Beas Manufacturing", "%BEAS_TIEMPOS_PRODUCCION%"), ("Produccion Beas Manufacturing", "%BEAS_FTAPL%"),
+    ("Produccion Beas Manufacturing", "%BEAS_FTPOS%"), ("Produccion Beas Manufacturing", "%BEAS_RESUMEN%"),
+    ("Produccion Beas Manufacturing", "%BEAS_CONSOLIDADO%"), ("Produccion Beas Manufacturing", "%U_beas_%"),
+    ("Produccion Beas Manufacturing", "%U_PLG_%"), ("Produccion Beas Manufacturing", "%SB1_VIEW_PT_RESUMEN%"),
+    ("Produccion Beas Manufacturing", "%RECICLADO_MIPRO%"),
+    ("Ventas", "%OINV%"), ("Ventas", "%INV1%"), ("Ventas", "%ODLN%"), ("Ventas", "%DLN1%"), ("Ventas", "%ORDR%"),
+    ("Ventas", "%RDR1%"), ("Ventas", "%OQUT%"), ("Ventas", "%QUT1%"), ("Ventas", "%OSLP%"),
+    ("Ventas", "%SB1_VIEW_REPORTECLIENTEVENDEDOR%"), ("Ventas", "%SB1_VIEW_VENTAS%"),
+    ("Compras", "%OPOR%"), ("Compras", "%POR1%"), ("Compras", "%OPRQ%"), ("Compras", "%PRQ1%"), ("Compras", "%OPQT%"),
+    ("Compras", "%PQT1%"), ("Compras", "%OPDN%"), ("Compras", "%PDN1%"), ("Compras", "%OPCH%"), ("Compras", "%PCH1%"),
+    ("Inventario", "%OITM%"), ("Inventario", "%OITW%"), ("Inventario", "%OWHS%"), ("Inventario", "%OWTR%"),
+    ("Inventario", "%WTR1%"), ("Inventario", "%OIGE%"), ("Inventario", "%IGE1%"), ("Inventario", "%OGRE%"),
+    ("Inventario", "%GRE1%"), ("Inventario", "%OIGN%"), ("Inventario", "%IGN1%"), ("Inventario", "%OBTQ%"),
+    ("Inventario", "%OBTW%"), ("Inventario", "%OWTQ%"), ("Inventario", "%WTQ1%"),
+    ("Inventario", "%SB1_VIEW_ANALISIS_STOCK%"), ("Inventario", "%SB1_VIEW_REVISION_STOCK%"),
+    ("Inventario", "%SB1_VIEW_PERMANECIA%"),
+    ("Tesorería / Bancos", "%OBNK%"), ("Tesorería / Bancos", "%BNK1%"), ("Tesorería / Bancos", "%OCHO%"),
+    ("Tesorería / Bancos", "%OCQN%"), ("Tesorería / Bancos", "%OBOE%"), ("Tesorería / Bancos", "%BOE1%"),
+    ("Tesorería / Bancos", "%OBTB%"), ("Tesorería / Bancos", "%BTB1%"), ("Tesorería / Bancos", "%SB1_VIEW_%BANCO%"),
+    ("Tesorería / Bancos", "%SB1_VIEW_%CHEQUE%"),
+    ("Pagos y Cobros", "%OVPM%"), ("Pagos y Cobros", "%VPM1%"), ("Pagos y Cobros", "%ORCT%"),
+    ("Pagos y Cobros", "%RCT1%"), ("Pagos y Cobros", "%ODPI%"), ("Pagos y Cobros", "%DPI1%"),
+    ("Pagos y Cobros", "%ODPO%"), ("Pagos y Cobros", "%DPO1%"),
+    ("Contabilidad", "%OACT%"), ("Contabilidad", "%OJDT%"), ("Contabilidad", "%JDT1%"), ("Contabilidad", "%OACP%"),
+    ("Contabilidad", "%OFPR%"), ("Contabilidad", "%OBTD%"), ("Contabilidad", "%OITR%"), ("Contabilidad", "%ITR1%"),
+    ("Notas Crédito/Débito", "%ORIN%"), ("Notas Crédito/Débito", "%RIN1%"), ("Notas Crédito/Débito", "%ORPC%"),
+    ("Notas Crédito/Débito", "%RPC1%"),
+    ("Cartera / CxC / CxP", "%SB1_VIEW_%CARTERA%"), ("Cartera / CxC / CxP", "%SB1_VIEW_%FLUJO%"),
+    ("Cartera / CxC / CxP", "%SB1_VIEW_%MOROSIDAD%"), ("Cartera / CxC / CxP", "%CASHFLOW%"),
+    ("Proyectos", "%OPRJ%"), ("Proyectos", "%PRJ1%"), ("Proyectos", "%OPMG%"), ("Proyectos", "%PMG1%"),
+    ("Proyectos", "%OPRC%"), ("Proyectos", "%PRC1%"), ("Proyectos", "%SB1_VIEW_%PROYECTO%"),
+    ("Proyectos", "%SB1_VIEW_%PLANIFICACION%"), ("Proyectos", "%SB1_VIEW_%INVERSION%"),
+    ("Producción SBO", "%OWOR%"), ("Producción SBO", "%WOR1%"),
     ("RRHH", "%OHEM%"),
-    ("Socios de negocio", "%OCRD% %CRD1% %OCRG% %OCTG%"),
-])
+    ("Socios de negocio", "%OCRD%"), ("Socios de negocio", "%CRD1%"), ("Socios de negocio", "%OCRG%"),
+    ("Socios de negocio", "%OCTG%"),
+]
 
 # Business areas of views, in priority order, with the LIKE patterns matched against the view's
 # list of base tables; the first area with a matching pattern wins.
-VIEW_RULES = _rules([
-    ("BEAS Manufacturing", "%BEAS_% %FTAPL% %FTPOS% %FTIMD% %FTORD% %FTRES% %FTINR% %FTHAUPT% "
-                           "%FTSTMP% %APLATZ%"),
-    ("Ventas", "%OINV% %INV1% %ODLN% %DLN1% %ORDR% %RDR1% %OQUT% %QUT1% %OSLP%"),
-    ("Compras", "%OPOR% %POR1% %OPRQ% %PRQ1% %OPDN% %PDN1% %OPCH% %PCH1%"),
-    ("Inventario", "%OITM% %OITW% %OWTR% %WTR1% %OIGE% %IGE1% %OIGN% %IGN1% %OBTQ% %OBTW% %OWHS%"),
-    ("Finanzas / Tesorería", "%OACT% %OJDT% %JDT1% %OBNK% %OVPM% %VPM1% %ORCT% %RCT1%"),
-    ("Proyectos", "%OPRJ% %OPMG%"),
-    ("Producción SBO", "%OWOR% %WOR1%"),
-    ("Socios de Negocio", "%OCRD% %CRD1%"),
-])
+VIEW_RULES = [
+    ("BEAS Manufacturing", "%BEAS_%"), ("BEAS Manufacturing", "%FTAPL%"), ("BEAS Manufacturing", "%FTPOS%"),
+    ("BEAS Manufacturing", "%FTIMD%"), ("BEAS Manufacturing", "%FTORD%"), ("BEAS Manufacturing", "%FTRES%"),
+    ("BEAS Manufacturing", "%FTINR%"), ("BEAS Manufacturing", "%FTHAUPT%"), ("BEAS Manufacturing", "%FTSTMP%"),
+    ("BEAS Manufacturing", "%APLATZ%"),
+    ("Ventas", "%OINV%"), ("Ventas", "%INV1%"), ("Ventas", "%ODLN%"), ("Ventas", "%DLN1%"), ("Ventas", "%ORDR%"),
+    ("Ventas", "%RDR1%"), ("Ventas", "%OQUT%"), ("Ventas", "%QUT1%"), ("Ventas", "%OSLP%"),
+    ("Compras", "%OPOR%"), ("Compras", "%POR1%"), ("Compras", "%OPRQ%"), ("Compras", "%PRQ1%"), ("Compras", "%OPDN%"),
+    ("Compras", "%PDN1%"), ("Compras", "%OPCH%"), ("Compras", "%PCH1%"),
+    ("Inventario", "%OITM%"), ("Inventario", "%OITW%"), ("Inventario", "%OWTR%"), ("Inventario", "%WTR1%"),
+    ("Inventario", "%OIGE%"), ("Inventario", "%IGE1%"), ("Inventario", "%OIGN%"), ("Inventario", "%IGN1%"),
+    ("Inventario", "%OBTQ%"), ("Inventario", "%OBTW%"), ("Inventario", "%OWHS%"),
+    ("Finanzas / Tesorería", "%OACT%"), ("Finanzas / Tesorería", "%OJDT%"), ("Finanzas / Tesorería", "%JDT1%"),
+    ("Finanzas / Tesorería", "%OBNK%"), ("Finanzas / Tesorería", "%OVPM%"), ("Finanzas / Tesorería", "%VPM1%"),
+    ("Finanzas / Tesorería", "%ORCT%"), ("Finanzas / Tesorería", "%RCT1%"),
+    ("Proyectos", "%OPRJ%"), ("Proyectos", "%OPMG%"),
+    ("Producción SBO", "%OWOR%"), ("Producción SBO", "%WOR1%"),
+    ("Socios de Negocio", "%OCRD%"), ("Socios de Negocio", "%CRD1%"),
+]
 
 
 def known_tables(rules: Sequence[tuple[str, str]] = SAVED_QUERY_RULES) -> list[str]:
@@ -112,7 +133,7 @@ def tables_referenced_by_queries(catalog: DataFrame, tables: Sequence[str] | Non
     wanted = spark.createDataFrame([(n, n.lower()) for n in names], "table_name string, word string")
     words = (catalog.filter(F.col("object_text").isNotNull())
              .select("object_id", "object_kind",
-                     F.explode(F.array_distinct(F.split(F.lower("object_text"), r"[^a-z0-9_]+"))).alias("word")))
+                     F.explode(F.array_distinct(F.split(F.lower("object_text"), r"[^\p{L}\p{N}_]+"))).alias("word")))
     hits = words.join(F.broadcast(wanted), "word", "inner")
     out = hits.groupBy("table_name").agg(
         F.count_distinct(F.when(F.col("object_kind") == "QUERY", F.col("object_id"))).alias("queries"),

@@ -75,24 +75,27 @@ def _store_verdicts(checked: DataFrame, good_path: str, bad_path: str, key: list
     """Store validated rows and return the current verdict per key: the row, and its ``reason`` if rejected.
 
     An accepted key stays accepted and hides its earlier rejections, so a row that was rejected for want of
-    a parent counts as accepted once the parent has come. A reject that now fails another check gets the
-    new reason. Repeating a load adds nothing.
+    a parent counts as accepted once the parent has come. A reject is stored when its reason differs from the
+    latest one stored for its key, so a reason may come back. Repeating a load adds nothing.
     """
     spark = checked.sparkSession
     checked = checked.persist()
+    columns = [c for c in checked.columns if c not in key]
+
+    def latest(rejects: DataFrame) -> DataFrame:
+        return rejects.groupBy(*key).agg(F.max_by(F.struct(*columns), "seen_at").alias("_row")).select(*key, "_row.*")
+
     try:
         good_rows = checked.filter("reason IS NULL").drop("reason")
         bad_rows = checked.filter("reason IS NOT NULL").withColumn("seen_at", F.current_timestamp())
+        known = latest(read_keyed(spark, bad_path, bad_rows.schema)).select(*key, "reason")
         insert_absent(good_rows, good_path, key, one_per_key=True)
-        insert_absent(bad_rows, bad_path, [*key, "reason"], bucket_key=key, one_per_key=True)
+        insert_absent(bad_rows.join(known, [*key, "reason"], "left_anti"), bad_path, [*key, "seen_at"], bucket_key=key, one_per_key=True)
     finally:
         checked.unpersist()
     good = read_keyed(spark, good_path, good_rows.schema)
-    bad = read_keyed(spark, bad_path, bad_rows.schema)
-    columns = [c for c in checked.columns if c not in key]
-    latest = (bad.groupBy(*key).agg(F.max_by(F.struct(*columns), "seen_at").alias("_row")).select(*key, "_row.*")
-              .join(good.select(*key), key, "left_anti"))
-    return good.withColumn("reason", F.lit(None).cast("string")).unionByName(latest, allowMissingColumns=True)
+    rejected = latest(read_keyed(spark, bad_path, bad_rows.schema)).join(good.select(*key), key, "left_anti")
+    return good.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected, allowMissingColumns=True)
 
 
 def load_document_lines(lines: DataFrame, headers: DataFrame, articles: DataFrame, root: str) -> DataFrame:

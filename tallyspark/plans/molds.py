@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -232,3 +234,54 @@ def mold_cycle_deviation(performance: DataFrame) -> DataFrame:
            .withColumn("deviation", F.col("cycle").cast("double") / F.col("std_cycle").cast("double") - 1))
     return conform(out, "year int, month int, mold_code string, area string, asset_code string, "
                         "std_cycle decimal(18,6), cycle decimal(38,6), deviation double")
+
+
+# --------------------------------------------------------------------------- shifts of the cycle time
+
+SHIFT_SPEC = "mold_code string, first_day date, last_day date, days bigint, cycle double, ratio double"
+SHORTEST_PERIOD = 5  # days with timings
+
+
+def level_periods(values: np.ndarray, shortest: int = SHORTEST_PERIOD) -> list[int]:
+    """Where a series is best cut into periods of one level: the start of each, and the series' length.
+
+    A cut costs the squared distances from the periods' means, plus 2 v ln(n) for each period (v is the variance
+    of the n values). The cheapest cut of every beginning of the series follows from those of shorter ones;
+    prefix sums give the cost of any period at once. Of equally cheap cuts the one with fewer periods wins.
+    """
+    n, spread = len(values), float(values.var())
+    if n < 2 * shortest or spread <= 1e-18 * float(values.mean()) ** 2:
+        return [0, n]
+    x = values - values.mean()
+    sums, squares = np.append(0, np.cumsum(x)), np.append(0, np.cumsum(x * x))
+    cost, periods, last = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
+    cost[0] = 0
+    for end in range(shortest, n + 1):
+        start = np.arange(end - shortest + 1)
+        total = cost[start] + squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start) + 2 * spread * np.log(n)
+        cheap = start[total <= total.min() + 1e-9 * spread]
+        last[end] = cheap[periods[cheap].argmin()]
+        cost[end], periods[end] = total[last[end]], periods[last[end]] + 1
+    cuts = [n]
+    while cuts[-1]:
+        cuts.append(int(last[cuts[-1]]))
+    return cuts[::-1]
+
+
+def mold_cycle_shifts(work_orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Periods in which the cycle time of a mold kept one level, each with its ratio to the period before.
+
+    Timings are reduced to one mean per mold and day first, so a mold reaches its task as one short series.
+    """
+    def periods(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("day", ignore_index=True)
+        cuts = level_periods(series["cycle"].to_numpy())
+        rows = pd.DataFrame([(series["mold_code"][0], series["day"][a], series["day"][b - 1], b - a, series["cycle"][a:b].mean())
+                             for a, b in zip(cuts[:-1], cuts[1:])], columns=["mold_code", "first_day", "last_day", "days", "cycle"])
+        return rows.assign(ratio=rows["cycle"] / rows["cycle"].shift())
+
+    timings = distinct_events(events, ["work_order", "event_kind", "event_ts", "cycle"]).filter((F.col("event_kind") == TIME) & (F.col("cycle") > 0))
+    molds = work_orders.filter("mold_code IS NOT NULL").select("work_order", "mold_code")
+    daily = (timings.groupBy("work_order", F.to_date("event_ts").alias("day")).agg(F.sum("cycle").alias("cycle"), F.count("*").alias("n"))
+             .join(molds, "work_order").groupBy("mold_code", "day").agg((F.sum("cycle").cast("double") / F.sum("n")).alias("cycle")))
+    return daily.groupBy("mold_code").applyInPandas(periods, SHIFT_SPEC)

@@ -43,17 +43,18 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 
 def replace_by_key(path: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` sink: rows of a batch replace the stored rows with the same key."""
-    def write(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("_epoch", F.lit(epoch))
+    """``foreachBatch`` sink: rows of a batch replace the stored rows with the same key.
 
+    The latest batch always wins, also when a new checkpoint counts its batches from 0 over an old table.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
         def combine(df: DataFrame) -> DataFrame:
-            others = [c for c in df.columns if c not in (*key, BUCKET, "_epoch")]
-            best = F.max(F.struct(F.col("_epoch"), *[F.col(c) for c in others])).alias("_b")
+            others = [c for c in df.columns if c not in (*key, BUCKET, "_new")]
+            best = F.max(F.struct(F.col("_new"), *[F.col(c) for c in others])).alias("_b")
             return df.groupBy(*key, BUCKET).agg(best).select(
-                *key, BUCKET, *[F.col(f"_b.{c}").alias(c) for c in ["_epoch", *others]])
+                *key, BUCKET, F.lit(0).alias("_new"), *[F.col(f"_b.{c}").alias(c) for c in others])
 
-        merge_into(rows, path, key, combine)
+        merge_into(batch.withColumn("_new", F.lit(1)), path, key, combine)
     return write
 
 

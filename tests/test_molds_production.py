@@ -1,8 +1,11 @@
 """Mold reports and kilograms on one hand-made order, and the per-order formulas against a plain join."""
 
 import datetime as dt
+import itertools
+import math
 from decimal import Decimal as D
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyspark.plans import molds, production
@@ -133,3 +136,32 @@ def test_energy_per_kg_without_readings(spark):
                                "closed_at timestamp_ntz, machine string, kg decimal(38,6)")
     r = production.energy_per_kg(kg, make(spark, "energy_readings", [])).collect()
     assert [(x.machine, x.positions, x.kg, x.kwh, x.kwh_per_kg) for x in r] == [("", 1, D("12.5"), None, None)]
+
+
+def _cheapest_cut(values):
+    """Periods of the best of all possible cuts, tried one by one."""
+    n, limit = len(values), 2 * np.var(values) * math.log(len(values))
+    cuts = [(0, *c, n) for k in range(n // 5) for c in itertools.combinations(range(5, n - 4), k)]
+    cuts = [c for c in cuts if all(b - a >= 5 for a, b in zip(c, c[1:]))]
+    price = lambda c: sum(((values[a:b] - values[a:b].mean()) ** 2).sum() + limit for a, b in zip(c, c[1:]))
+    return list(min(cuts, key=lambda c: (round(price(c), 9), len(c)))) if n >= 10 else [0, n]
+
+
+def test_levels_are_those_of_the_best_cut():
+    rng = np.random.default_rng(2)
+    for n in [3, 9, 10, 17, 22] * 4:
+        values = rng.normal(30, 1, n) + 4 * (np.arange(n) > rng.integers(0, n))
+        assert molds.level_periods(values) == _cheapest_cut(values)
+    assert molds.level_periods(np.full(40, 12.3)) == [0, 40]
+
+
+def test_planted_shift_of_a_mold(spark):
+    # Mold M slows down from 20 to 25 seconds on the 31st day; mold N keeps its pace.
+    start = dt.datetime(2026, 1, 1, 9)
+    events = [dict(event_id=i, work_order=1 + i % 2, event_kind="TIME", event_ts=start + dt.timedelta(days=i // 2),
+                   cycle=D(20 + (5 if i % 2 and i >= 60 else 0)) + D(i % 3) / 10) for i in range(120)]
+    events += [dict(events[5]), dict(event_id=900, work_order=2, event_kind="TIME", event_ts=start, cycle=D(0))]
+    orders = make(spark, "work_orders", [dict(work_order=1, mold_code="N"), dict(work_order=2, mold_code="M"), dict(work_order=3)])
+    rows = molds.mold_cycle_shifts(orders, make(spark, "shop_events", events)).orderBy("mold_code", "first_day").collect()
+    assert [(r.mold_code, r.first_day.isoformat(), r.days) for r in rows] == [("M", "2026-01-01", 30), ("M", "2026-01-31", 30), ("N", "2026-01-01", 60)]
+    assert rows[0].ratio is None and abs(rows[1].ratio - 25.1 / 20.1) < 1e-3

@@ -12,6 +12,7 @@ from tallyspark.operators.merge import has_data, read_keyed
 from tallyspark.plans import inventory, loads, supply, usage
 from tallyspark.sources import exports
 from tallyspark.streaming.consumption import TrailingConsumption
+from tallyspark.streaming.streams import replace_by_key
 
 DAY = dt.date(2026, 6, 1)
 STAMP = dt.datetime(2026, 6, 1, 8)
@@ -41,6 +42,23 @@ def test_late_header_replaces_the_reject(spark):
         assert sorted((r.doc_id, r.reason) for r in later) == [(1, None), (2, None), (3, "bad_quantity")]
 
 
+def test_a_reason_that_comes_back(spark):
+    root, headers = _root(), _headers(spark, 1)
+    known, unknown = make(spark, "articles", [dict(item_code="A")]), make(spark, "articles", [dict(item_code="B")])
+    lines = make(spark, "doc_lines", [_line(1, warehouse=None)])
+    for items, reason in ((unknown, "unknown_item"), (known, "no_warehouse"), (unknown, "unknown_item"), (unknown, "unknown_item")):
+        assert [r.reason for r in loads.load_document_lines(lines, headers, items, root).collect()] == [reason]
+    assert read_keyed(spark, os.path.join(root, "lines_rejected")).count() == 3
+
+
+def test_a_new_checkpoint_over_an_old_table(spark):
+    path = os.path.join(_root(), "totals")
+    sink = replace_by_key(path, ["k"])
+    for epoch, rows in ((5, [(1, 10), (2, 7)]), (0, [(1, 20)]), (1, [(1, 3)])):
+        sink(spark.createDataFrame(rows, "k int, v int"), epoch)
+    assert sorted((r.k, r.v) for r in read_keyed(spark, path).collect()) == [(1, 3), (2, 7)]
+
+
 def test_clean_events_and_late_work_order(spark):
     root = _root()
     events = make(spark, "shop_events", [dict(event_id=i, work_order=i, event_kind="TIME", cycle=Decimal(2),
