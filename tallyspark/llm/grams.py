@@ -2,17 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BLANK = 32
+RUN_BYTES = 500_000
 # Letters of A-Z fold to lower case, bytes of other alphabets stay, everything else separates words.
 _FOLD = np.full(256, _BLANK, np.uint8)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
 
 
+def runs(texts: list[bytes | None], limit: int = RUN_BYTES) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts in runs of about ``limit`` bytes, each with its place in the list; NULL reads as empty.
+
+    A longer text comes in several pieces, cut before a blank, so memory doesn't grow with the length of texts.
+    """
+    places, held, size = [], [], 0
+    for place, text in enumerate(texts):
+        text, at = text or b"", 0
+        while at < len(text) or not at:
+            end = text.find(b" ", at + limit)
+            end = len(text) if end < 0 else end
+            places.append(place)
+            held.append(text[at:end])
+            size += end - at
+            at = end or 1
+            if size >= limit:
+                yield places, held
+                places, held, size = [], [], 0
+    if held:
+        yield places, held
+
+
 class Grams:
     """The n-grams of a list of UTF-8 texts, NULL reading as empty.
 

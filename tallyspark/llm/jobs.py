@@ -80,12 +80,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds personal data, and the terms that would reveal it."""
+    """Where every document holds personal data and the terms that would reveal it, and its text without them."""
     found = personal.find_personal(_table(spark, folder, "documents"))
     numbers = [F.expr(f"cast(size(filter(base, s -> s.kind = {i})) as bigint)").alias(f"n_{kind}")
                for i, kind in enumerate(personal.PATTERNS)]
     return found.select("doc_id", *numbers, F.sha2(personal.listed(F.col("base")), 256).alias("base_sha256"),
-                        personal.listed(F.col("spans")).alias("spans"))
+                        personal.listed(F.col("spans")).alias("spans"), "masked")
 
 
 def line_duplicates(spark: SparkSession, folder: str) -> DataFrame:

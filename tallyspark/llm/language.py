@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.grams import Grams
+from tallyspark.llm.grams import Grams, runs
 
 SIZES = range(1, 4)
 BUCKETS = 4096
@@ -89,32 +89,32 @@ def _predict(model: dict):
     machines = {("", *k): w for k, w in model[""].items()}
     for f in model["families"]:
         machines |= {(f, *k): w for k, w in model["in", f].items()}
+    tables = {key: np.append(0, w[1:-1]).astype(np.float32) for key, w in machines.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 128):
-                part = batch.slice(a, 128)
-                grams = Grams(part.column("text").to_pylist(), SIZES, BUCKETS)
-                some = np.maximum(1, np.add.reduceat((grams.index > 0).sum(axis=0), grams.begins))
-                value = {}
-                for key, w in machines.items():
-                    table = np.append(0, w[1:-1]).astype(np.float32)
-                    value[key] = np.add.reduceat(table[grams.index].sum(axis=0), grams.begins) / some + w[-1]
-                n = part.num_rows
-
-                def decide(level: str, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
-                    own = {k[1:]: v for k, v in value.items() if k[0] == level}
-                    return _vote(own, own, names) if own else (np.zeros(n, int), np.ones(n))
-
-                family, sure = decide("", model["families"])
-                lang, score = np.empty(n, object), np.zeros(n)
-                for i, f in enumerate(model["families"]):
-                    inner, p = decide(f, model["of", f])
-                    rows = family == i
-                    lang[rows] = np.array(model["of", f], object)[inner[rows]]
-                    score[rows] = (sure * p)[rows]
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("lettered"), pa.array(lang, pa.string()),
-                                                  pa.array(np.clip(score, 0, 1))], ["id", "lettered", "lang", "score"])
+            n = batch.num_rows
+            some, value = np.zeros(n), {key: np.zeros(n) for key in machines}
+            for places, texts in runs(batch.column("text").to_pylist()):
+                grams = Grams(texts, SIZES, BUCKETS)
+                np.add.at(some, places, np.add.reduceat((grams.index > 0).sum(axis=0), grams.begins))
+                for key, table in tables.items():
+                    np.add.at(value[key], places, np.add.reduceat(table[grams.index].sum(axis=0), grams.begins))
+            value = {key: v / np.maximum(1, some) + machines[key][-1] for key, v in value.items()}
+
+            def decide(level: str, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+                own = {k[1:]: v for k, v in value.items() if k[0] == level}
+                return _vote(own, own, names) if own else (np.zeros(n, int), np.ones(n))
+
+            family, sure = decide("", model["families"])
+            lang, score = np.empty(n, object), np.zeros(n)
+            for i, f in enumerate(model["families"]):
+                inner, p = decide(f, model["of", f])
+                rows = family == i
+                lang[rows] = np.array(model["of", f], object)[inner[rows]]
+                score[rows] = (sure * p)[rows]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lettered"), pa.array(lang, pa.string()),
+                                              pa.array(np.clip(score, 0, 1))], ["id", "lettered", "lang", "score"])
     return run
 
 

@@ -151,7 +151,8 @@ def revealing_terms(texts: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def find_personal(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ``base`` (pattern matches) and ``spans`` (with the revealing terms).
+    """One row per row of ``docs``: id, ``base`` (pattern matches), ``spans`` (with the revealing terms) and
+    ``masked``, the text with all spans masked, or NULL where there is nothing to mask.
 
     Spans are (start, kind, end) with the kind's place in KINDS. NULL reads as the empty text, without spans.
     """
@@ -171,8 +172,9 @@ def find_personal(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     added = held.join(terms, "digest", "left").withColumn(
         "all", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.sort_array(F.concat("spans", of_terms("terms")))))
     clean = marked.filter("digest IS NULL")
-    return (clean.select(F.col("id").alias(id_column), F.col("spans").alias("base"), "spans")
-            .unionByName(added.select(F.col("id").alias(id_column), F.col("spans").alias("base"), F.col("all").alias("spans"))))
+    return (clean.select(F.col("id").alias(id_column), F.col("spans").alias("base"), "spans", F.lit(None).cast("string").alias("masked"))
+            .unionByName(added.select(F.col("id").alias(id_column), F.col("spans").alias("base"), F.col("all").alias("spans"),
+                                      masked(F.col("text"), F.col("all")).alias("masked"))))
 
 
 def listed(spans: Column) -> Column:

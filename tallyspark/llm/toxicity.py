@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.grams import Grams, labelled_sample
+from tallyspark.llm.grams import Grams, labelled_sample, runs
 
 SIZES = range(3, 7)
 BUCKETS = 1 << 18
 WIDTH = 8            # length of an n-gram's vector
 PASSAGE = 16         # words
 SAMPLE_ROWS = 2000   # labelled documents collected per class, the bound of the training set
-SAMPLE_PASSAGES = 60_000
 
 
 def passages(texts: list[bytes | None]) -> tuple[Grams, np.ndarray, np.ndarray]:
@@ -78,6 +77,14 @@ def worst_passages(texts: list[bytes | None], table: np.ndarray) -> tuple[np.nda
     return np.maximum.reduceat(mean, first), mean
 
 
+def worst_of_all(texts: list[bytes | None], table: np.ndarray) -> np.ndarray:
+    """Each text's highest passage average, with the texts taken in runs of bounded size."""
+    worst = np.full(len(texts), -np.inf)
+    for places, part in runs(texts):
+        np.maximum.at(worst, places, worst_passages(part, table)[0])
+    return worst
+
+
 def fit(texts: list[bytes], toxic: list[int], share: float, seed: int = 5) -> dict:
     """Train on labelled texts; ``share`` is the share of toxic texts in the corpus.
 
@@ -105,14 +112,14 @@ def fit(texts: list[bytes], toxic: list[int], share: float, seed: int = 5) -> di
             limit = np.quantile(value[labels == 0], 0.999) if (labels == 0).any() else 0
             rows = rows[(labels == 0) | (value > limit)]
         network = Network(seed)
-        rows = rng.permutation(rows)[:SAMPLE_PASSAGES]
+        rows = rng.permutation(rows)
         for epoch in range(3):
             rng.shuffle(rows)
             for a in range(0, len(rows), 256):
                 batch = rows[a:a + 256]
                 network.step([bags[i] for i in batch], labels[batch], 0.3 / (1 + epoch))
         table = network.log_odds()
-    value = np.concatenate([worst_passages(texts[a:a + 100], table)[0] for a in range(0, len(texts), 100)] or [[]])
+    value = worst_of_all(texts, table)
     return {"table": table, "scale": _scale(value[held], toxic[held], share)}
 
 
@@ -135,7 +142,10 @@ def _scale(value: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, f
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "toxic", rows: int = SAMPLE_ROWS) -> dict:
-    """Fit on about ``rows`` labelled documents of either class, chosen by the hash of their id."""
+    """Fit on about ``rows`` labelled documents of either class, chosen by the hash of their id.
+
+    NULL texts and labels teach nothing; of several labels for one id the highest counts.
+    """
     chosen = labelled_sample(labels, id_column, label_column, rows)
     sample = (docs.select(id_column, F.col(text_column).cast("binary").alias("text"))
               .join(F.broadcast(chosen), id_column).filter("text IS NOT NULL")
@@ -154,11 +164,8 @@ def score(docs: DataFrame, model: dict, id_column: str = "doc_id", text_column:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 128):
-                part = batch.slice(a, 128)
-                z = slope * (worst_passages(part.column("text").to_pylist(), table)[0] - centre) + offset
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], ["id", "score"])
+            z = slope * (worst_of_all(batch.column("text").to_pylist(), table) - centre) + offset
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], ["id", "score"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {id_type}, score double").withColumnRenamed("id", id_column)

@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tallyspark.llm import language, pieces, toxicity
+from tallyspark.llm import appraisal, divergence, grams, interactions, language, pieces, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +91,31 @@ def test_misspelt_insults_score_high(spark):
     assert right >= 95 and found[1000] >= 0.3 and found[1001] < 0.3 and found[1002] < 0.3
     empty = toxicity.train(docs.limit(0), docs.select("doc_id", "toxic").limit(0))
     assert toxicity.score(docs.limit(3), empty).filter(F.col("score").between(0, 1)).count() == 3
+
+
+def test_texts_come_in_runs_of_bounded_size():
+    texts = [None, b"", b"one two three four", b"x" * 30, b"five six"]
+    found = list(grams.runs(texts, 8))
+    assert all(sum(map(len, part[:-1])) < 8 for _, part in found)
+    joined = {}
+    for places, part in found:
+        for place, piece in zip(places, part):
+            joined[place] = joined.get(place, b"") + piece
+    assert joined == {i: t or b"" for i, t in enumerate(texts)}
+
+
+def test_new_models_on_odd_rows(spark, monkeypatch):
+    giant = "word " * 300_000 + "Rare!! " * 3
+    rows = [(i, t, None if i % 3 else "en", None if i % 2 else "web", i % 2, i % 2) for i, t in enumerate([None, "", " ", giant, giant, "a b c", "12"])]
+    docs = spark.createDataFrame(rows + [(None,) * 6, rows[5], rows[5]], "doc_id long, text string, lang string, source string, quality int, toxic int")
+    labels = docs.select("doc_id", "quality", "toxic")
+    for model in (appraisal.train(docs, labels), appraisal.train(docs, labels.limit(0)), appraisal.train(docs.limit(0), labels)):
+        scores = appraisal.score(docs, model).collect()
+        assert len(scores) == 10 and all(0 <= r.score <= 1 for r in scores)
+        assert len({r.score for r in scores if r.doc_id in (0, 1, 2)}) == 1
+    audit = interactions.filter_interactions(docs, labels).filter("filter_order = 'ABCDE'").collect()
+    assert sum(r.removed for r in audit) == 10 and {r.kept for r in audit if r.step == 5} == {0}
+    monkeypatch.setattr(divergence, "RUN_BYTES", 1000)
+    rows = divergence.source_divergence(docs, min_docs=1).collect()
+    assert {(r.lang, r.source) for r in rows} == {("", ""), ("", "web"), ("en", ""), ("en", "web")}
+    assert interactions.filter_interactions(docs.limit(0), labels).count() == divergence.source_divergence(docs.limit(0)).count() == 0

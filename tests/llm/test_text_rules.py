@@ -132,7 +132,9 @@ def test_personal_spans_and_revealing_terms(spark, empty):
     rest = [(i, f"Call things again at noon, sentence {i} about filler") for i in range(10, 40)]
     docs = spark.createDataFrame([*held, *rest, (50, None), (51, "4111 1111 1111 1111, +1 (555) 123-4567, 1.2.3.999")],
                                  "doc_id long, text string")
-    spans = {r.doc_id: r.s for r in personal.find_personal(docs).select("doc_id", personal.listed(F.col("spans")).alias("s")).collect()}
+    found = personal.find_personal(docs).select("doc_id", personal.listed(F.col("spans")).alias("s"), "masked").collect()
+    spans, masked = {r.doc_id: r.s for r in found}, {r.doc_id: r.masked for r in found}
+    assert masked[1] == "Filler1 sentence about things.\nCall [TERM] at [EMAIL] or [IP] again " and masked[10] is None
     text = held[3][1]
     at = text.index("Zebulon")
     assert f"term:{at}:{at + 7}" in spans[3] and spans[3].count("term") == 1
