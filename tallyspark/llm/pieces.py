@@ -7,7 +7,8 @@ neighbouring pieces would also be split that way on their own. So the encoding i
 1. A text longer than CHUNK characters is cut into chunks. The state at a cut is the piece that covers the
    character before it, written as (characters before the cut, characters after it).
 2. Each chunk yields its transfer matrix: which state at its start can lead to which state at its end.
-3. The matrices of a text are combined (a product in the max-plus semiring), which leaves one state per cut.
+3. The matrices of neighbouring chunks are combined in groups (a product in the max-plus semiring, which is
+   associative), and those of the groups fix one state per cut.
 4. Each chunk is then encoded on its own between its two states, and the pieces are joined in order.
 
 A text up to CHUNK characters is one chunk between two fixed states and is encoded where it lies, without
@@ -20,16 +21,17 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import stored
 
 CHUNK = 32_768
+GROUP = 64      # neighbouring chunks whose matrices are combined by one task
 MEMO = 50_000  # encoded words a task remembers before it starts afresh, some 30 MB
 
 # White space never follows another character inside a piece, so texts fall apart before every blank run.
@@ -56,6 +58,8 @@ class Encoder:
     """A loaded model with a memory of encoded words."""
 
     def __init__(self, model: bytes):
+        import sentencepiece
+
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())
                   if not (self.library.is_byte(i) or self.library.is_control(i) or self.library.is_unknown(i))]
@@ -162,6 +166,8 @@ class Decoder:
     """The bytes of every piece of a model, in one array."""
 
     def __init__(self, model: bytes):
+        import sentencepiece
+
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i)
                   else b"" if library.is_control(i) else library.id_to_piece(i).replace("▁", " ").encode()
@@ -187,12 +193,20 @@ class Decoder:
         return [data[x + (data[x:x + 1] == b" " and y > x):y] for x, y in zip(edges, edges[1:])]
 
 
-def path_states(matrices: list[set[tuple[State, State]]]) -> list[State]:
-    """The state at every cut of a text, from the product of its chunks' matrices."""
-    reach = [{(0, 0)}]
+def combined(first: set[tuple[State, State]], second: set[tuple[State, State]]) -> set[tuple[State, State]]:
+    """The matrix of two neighbouring stretches taken as one; the grouping of stretches makes no difference."""
+    onward: dict[State, list[State]] = {}
+    for b, c in second:
+        onward.setdefault(b, []).append(c)
+    return {(a, c) for a, b in first for c in onward.get(b, ())}
+
+
+def path_states(matrices: list[set[tuple[State, State]]], enter: State = (0, 0), leave: State = (0, 0)) -> list[State]:
+    """The states before, between and after stretches of a text, given the first and the last."""
+    reach = [{enter}]
     for m in matrices:
         reach.append({b for a, b in m if a in reach[-1]})
-    states = [(0, 0)]
+    states = [leave]
     for m, before in zip(reversed(matrices), reversed(reach[:-1])):
         states.append(min(a for a, b in m if b == states[-1] and a in before))
     return states[::-1]
@@ -260,17 +274,46 @@ def _transfers(model: bytes):
     return run
 
 
+def _matrices(chunks: list[dict]) -> list[set[tuple[State, State]]]:
+    return [{((m[0], m[1]), (m[2], m[3])) for m in c["moves"]} for c in chunks]
+
+
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matrix of each row's chunks taken as one."""
+    for batch in batches:
+        moves = [[[*a, *b] for a, b in reduce(combined, _matrices(row["chunks"]))] for row in batch.select(["chunks"]).to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(moves, pa.list_(pa.list_(pa.int32())))], [*batch.schema.names, "moves"])
+
+
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The states on either side of each of a row's chunks, which lie between the row's own ``states``."""
     for batch in batches:
         for row in batch.to_pylist():
-            states = path_states([{((m[0], m[1]), (m[2], m[3])) for m in c["moves"]} for c in row["chunks"]])
-            n = len(states) - 1
+            states = path_states(_matrices(row["chunks"]), tuple(row["states"][:2]), tuple(row["states"][2:]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["digest"]] * n), pa.array(range(n), pa.int32()),
+                [pa.array([row["digest"]] * len(row["chunks"])), pa.array([c["no"] for c in row["chunks"]], pa.int32()),
                  pa.array([[*a, *b] for a, b in zip(states, states[1:])], pa.list_(pa.int32()))],
                 ["digest", "no", "states"])
 
 
+def _all_states(moves: DataFrame) -> DataFrame:
+    """(digest, no, states): the states around every chunk, from the matrices of all chunks.
+
+    Neighbouring chunks are combined in groups, in parallel. A text's states at the borders of its groups follow
+    from the groups' matrices alone, and the states within each group from those at its borders.
+    """
+    def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("no", "moves"))).alias("chunks"))
+
+    kind, states = "array<struct<no:int,moves:array<array<int>>>>", "digest string, no int, states array<int>"
+    groups = stored(gathered(moves.withColumn("part", F.expr(f"no div {GROUP}").cast("int")), "digest", "part")
+                    .mapInArrow(_products, f"digest string, part int, chunks {kind}, moves array<array<int>>"), "chunk-groups")
+    ends = F.array(*[F.lit(0)] * 4)
+    borders = gathered(groups.select("digest", F.col("part").alias("no"), "moves"), "digest").withColumn("states", ends).mapInArrow(_paths, states)
+    return (groups.select("digest", "part", "chunks").join(borders.withColumnRenamed("no", "part"), ["digest", "part"])
+            .select("digest", "chunks", "states").mapInArrow(_paths, states))
+
+
 def _encode_chunks(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
@@ -299,13 +342,10 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", ids_c
 
     giant = rows.filter(F.char_length("text") >= CHUNK).withColumn("digest", F.sha2("text", 256))
     longest = Encoder(model).longest
-    chunks = stored(giant.select("digest", "text").mapInArrow(
-        _cut(longest), "digest string, no int, text string, start int, end int")
-        .repartition("digest", "no").dropDuplicates(["digest", "no"]), "chunks")
+    chunks = stored(giant.groupBy("digest").agg(F.first("text").alias("text")).mapInArrow(
+        _cut(longest), "digest string, no int, text string, start int, end int").repartition("digest", "no"), "chunks")
     moves = chunks.mapInArrow(_transfers(model), "digest string, no int, moves array<array<int>>")
-    paths = (moves.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("no", "moves"))).alias("chunks"))
-             .mapInArrow(_paths, "digest string, no int, states array<int>"))
-    encoded = (chunks.join(paths, ["digest", "no"])
+    encoded = (chunks.join(_all_states(moves), ["digest", "no"])
                .mapInArrow(_encode_chunks(model), "digest string, no int, ids array<int>")
                .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("no", "ids"))).alias("parts"))
                .select("digest", F.flatten("parts.ids").alias("token_ids")))

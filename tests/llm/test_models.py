@@ -1,6 +1,7 @@
 """Tokens against the SentencePiece library, and the classifiers on held-out texts. Texts are made up for these tests."""
 
 import random
+from functools import reduce
 
 import pytest
 import sentencepiece
@@ -28,12 +29,16 @@ def test_chunks_give_the_librarys_pieces(model):
         for start in range(0, len(whole), size):
             low, end = max(0, start - encoder.longest), min(len(whole), start + size)
             chunks.append((whole[low:end + encoder.longest], start - low, end - low))
-        states = pieces.path_states([encoder.transfer(*c) for c in chunks])
+        matrices = [encoder.transfer(*c) for c in chunks]
+        states = pieces.path_states(matrices)
+        left = reduce(pieces.combined, matrices)
+        assert left == reduce(lambda later, m: pieces.combined(m, later), reversed(matrices)) and ((0, 0), (0, 0)) in left
         ids = [i for c, a, b in zip(chunks, states, states[1:]) for i in encoder.between(*c, a, b)]
         assert ids == library.encode(text)
 
 
-def test_encoding_is_whole_and_reversible(spark, model):
+def test_encoding_is_whole_and_reversible(spark, model, monkeypatch):
+    monkeypatch.setattr(pieces, "GROUP", 2)
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     rng = random.Random(4)
     giant = " ".join(rng.choice(["stone", "water", "é漢", "x" * 50]) for _ in range(20_000))
