@@ -9,7 +9,8 @@
 3. Within a cluster the full shingle sets are intersected and pairs at or above the threshold become
    links, again reported as a spanning forest. Components of these links are the result.
 
-Buckets and clusters of any size are cut into blocks, and each pair of blocks is a task of bounded size.
+In large buckets and clusters every node first meets one leader. Nodes like it need no comparison among each
+other; the rest is compared with all nodes, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -121,6 +122,17 @@ def surviving_pairs(marks: np.ndarray, limits: dict[int, int], split: int = 0) -
     return i, j + split
 
 
+def _survive(marks: np.ndarray, others: np.ndarray, limits: dict[int, int]) -> list[bool]:
+    """Whether the pair of each row's signatures is never pruned."""
+    same = np.cumsum(marks == others, axis=1)
+    return np.all([same[:, n - 1] >= least for n, least in limits.items()], axis=0).tolist()
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def linked_pairs(sets: list[np.ndarray], split: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of sets at or above the threshold, by exact intersection: all, or those across ``split``."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -205,36 +217,63 @@ def _halves(table: pa.Table) -> tuple[pa.Table, int]:
     return table, int(np.searchsorted(block, block[0], "right")) % len(block)
 
 
+def _marks(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
+
+
+def _sets(column: pa.Array) -> list[np.ndarray]:
+    return [s for _, data, offsets in text_chunks(column) for s in shingle_sets(data, offsets, SHINGLE)]
+
+
 def _candidate_links(table: pa.Table, limits: dict[int, int]) -> list[tuple[int, int]]:
     table, split = _halves(table)
     nodes = table["node"].to_numpy()
-    marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(nodes), -1)
-    return forest(nodes, *surviving_pairs(marks, limits, split))
+    return forest(nodes, *surviving_pairs(_marks(table["signature"]), limits, split))
 
 
 def _exact_links(table: pa.Table, percent: int) -> list[tuple[int, int]]:
     table, split = _halves(table)
     nodes = table["node"].to_numpy()
-    sets = [s for _, data, offsets in text_chunks(table["text"].combine_chunks())
-            for s in shingle_sets(data, offsets, SHINGLE)]
-    return forest(nodes, *linked_pairs(sets, split, percent))
+    return forest(nodes, *linked_pairs(_sets(table["text"].combine_chunks()), split, percent))
 
 
-def _block_pairs(rows: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
-    """Cut groups whose ``weight`` exceeds ``limit`` into blocks and lay out every pair of blocks.
+def _beside_leader(close: Callable[[pa.Table], list[bool]]) -> Callable:
+    """Add to each row of a batch whether it is linked with its group's leader."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 256):
+                part = batch.slice(a, 256)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(close(part), pa.bool_())], [*part.schema.names[:-1], "close"])
+    return run
 
-    Adds ``block`` and ``part``, the key of the task that compares two blocks (or one with itself).
-    """
-    sizes = rows.groupBy(group).agg(F.ceil(F.sum(F.expr(weight)) / limit).alias("blocks")).filter("blocks > 1")
-    rows = (rows.join(sizes, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))))
-    part = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
-    return rows.withColumn("part", part).drop("blocks", "other", group)
 
+def _links(rows: DataFrame, group: str, weight: str, limit: int, item: str, close: Callable[[pa.Table], list[bool]],
+           work: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+    """(x, y): links that join the similar nodes of each group into components.
 
-def _links(rows: DataFrame, work: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
-    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(_by_group(work), "x long, y long")
+    A group whose ``weight`` stays below ``limit`` is compared as a whole. In a larger one every node is first
+    compared with one leader. Those linked with it are in one component, so only pairs with at least one of the
+    others are left; both are dealt out in blocks. A group of near copies thus costs one comparison a node.
+    """
+    def linked(dealt: DataFrame) -> DataFrame:
+        return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_by_group(work), "x long, y long")
+
+    rows = stored(rows.select(group, "node", item, F.expr(weight).cast("long").alias("weight")), "group-members")
+    large = stored(rows.groupBy(group).agg(F.sum("weight").alias("total"), F.min("node").alias("leader"), F.min_by(item, "node").alias("led_by"))
+                   .filter(F.col("total") > limit), "large-groups")
+    small = rows.join(large.select(group), group, "left_anti").select("node", item, F.lit(0).alias("block"), F.xxhash64(group).alias("part"))
+    if large.isEmpty():
+        return linked(small)
+    met = rows.join(large, group).select(group, "node", item, "weight", "leader", F.ceil(F.col("total") / limit).alias("blocks"), "led_by")
+    kind = met.schema["led_by"].dataType.simpleString()
+    met = stored(met.mapInArrow(_beside_leader(close), f"{group} long, node long, {item} {kind}, weight long, leader long, blocks long, close boolean"), "met-leaders")
+    others = met.filter("NOT close")
+    turns = others.groupBy(group).agg(F.ceil(F.sum("weight") / limit).alias("turns"))
+    place = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    everyone = met.join(turns, group).select("*", place("blocks").alias("a"), F.explode(F.expr("sequence(0L, turns - 1)")).alias("b"), F.lit(0).alias("block"))
+    against = others.join(turns, group).select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("a"), place("turns").alias("b"), F.lit(1).alias("block"))
+    dealt = everyone.unionByName(against).select("node", item, "block", F.xxhash64(group, "a", "b").alias("part"))
+    return linked(small.unionByName(dealt)).unionByName(met.filter("close").select(F.col("leader").alias("x"), F.col("node").alias("y")))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -262,7 +301,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     marks = matching(some, "node", members).groupBy("node").agg(F.first("signature").alias("signature"))
     limits = match_limits(percent)
     clusters = connected_components(
-        _links(_block_pairs(members.join(marks, "node"), "key", "1", BLOCK_NODES),
+        _links(members.join(marks, "node"), "key", "1", BLOCK_NODES, "signature",
+               lambda rows: _survive(_marks(rows["signature"]), _marks(rows["led_by"]), limits),
                lambda table: _candidate_links(table, limits)))
 
     # One text for each node of a cluster; an id alone may stand for several texts.
@@ -271,7 +311,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                  .select("node", "root", "n_shingles", "one.digest", F.col("one.id").alias("one_id")), "clusters")
     full = (matching(texts, "digest", one).join(one, "digest").filter(F.col("id").eqNullSafe(F.col("one_id")))
             .groupBy("node", "root", "n_shingles").agg(F.first("text").alias("text")))
-    links = _links(_block_pairs(full, "root", "n_shingles", BLOCK_SHINGLES), lambda table: _exact_links(table, percent))
+    links = _links(full, "root", "n_shingles", BLOCK_SHINGLES, "text",
+                   lambda rows: [_similar(a, b, percent) for a, b in zip(_sets(rows["text"]), _sets(rows["led_by"]))],
+                   lambda table: _exact_links(table, percent))
     roots = connected_components(links)
 
     rooted = (features.select("id", "n_shingles", "node").join(roots, "node", "left")

@@ -91,6 +91,16 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in out.collect()} == {0}
 
 
+def test_a_long_chain_in_a_large_group(spark, monkeypatch):
+    # Every text differs from the next in one word, so few are like the group's leader; two others stand apart.
+    monkeypatch.setattr(near, "BLOCK_NODES", 5)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 1000)
+    docs = [(i, " ".join(f"{'new' if k % 6 == 0 and k < 6 * i else 'w'}{k}" for k in range(200))) for i in range(30)]
+    docs += [(90 + k, " ".join(f"w{j}" if j % 10 else f"{k}x{j}" for j in range(200))) for k in range(2)]
+    out = near.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in out} == {**{i: 0 for i in range(30)}, 90: 90, 91: 91}
+
+
 def test_mix_reaches_its_weights_and_repeats_itself(spark, odd, empty):
     docs = spark.createDataFrame([(i, "x" * 100, "a" if i % 10 else "b") for i in range(5000)], "doc_id long, text string, source string")
     mixed = mixing.mix_sources(docs, {"a": 0.5, "b": 0.5})
