@@ -13,14 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators.merge import path_exists
-from tallyspark.plans import inventory, lineage, loads, molds, planning, production, supply, usage, valuation, view_graph
+from tallyspark.plans import backtest, baskets, inventory, lineage, loads, molds, planning, production, supply, usage, valuation, view_graph
 from tallyspark.session import work_dir
 from tallyspark.sources import exports
 from tallyspark.sources.tables import Tables, empty_table, table_path
-from tallyspark.streaming import consumption, streams
+from tallyspark.streaming import consumption, downtime, streams
 
 # Report date of the scheduled runs (the day after the data's last business day).
 REPORT_DATE = dt.date(2026, 7, 1)
+# First month that is no longer part of the machines' energy baselines.
+ENERGY_BASELINE_END = dt.date(2025, 7, 1)
+# First and last day of the replayed reorder rule.
+BACKTEST_PERIOD = (dt.date(2025, 7, 1), dt.date(2026, 6, 30))
 
 
 def stock_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,6 +168,16 @@ def fifo_stock_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.fifo_stock_ageing(t.bin_stock, t.stock_ledger, REPORT_DATE)
 
 
+def items_delivered_together(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return baskets.items_delivered_together(t.doc_headers, t.doc_lines)
+
+
+def reorder_policy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return backtest.reorder_policy_backtest(t.articles, t.doc_headers, t.doc_lines, *BACKTEST_PERIOD)
+
+
 def transfer_flow(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.transfer_flow(Tables(spark, folder).transfer_postings)
 
@@ -298,6 +312,12 @@ def energy_per_kg(spark: SparkSession, folder: str) -> DataFrame:
     return production.energy_per_kg(kg_processed(spark, folder), readings)
 
 
+def energy_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    readings = (Tables(spark, folder).energy_readings if path_exists(spark, table_path(folder, "energy_readings"))
+                else empty_table(spark, "energy_readings"))
+    return production.energy_baseline(kg_processed(spark, folder), readings, ENERGY_BASELINE_END)
+
+
 def work_order_material_balance(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return production.work_order_material_balance(t.work_orders, t.doc_headers, t.doc_lines, t.articles)
@@ -488,3 +508,11 @@ def ingest_login_stream(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_consumption_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return consumption.incremental_consumption_refresh(
         spark, folder, output_root(spark, "incremental_consumption_refresh", folder), REPORT_DATE)
+
+
+def machine_downtime_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return downtime.machine_downtime_stream(spark, folder, output_root(spark, "machine_downtime_stream", folder))
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return usage.rolling_active_users(Tables(spark, folder).login_log, output_root(spark, "rolling_active_users", folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import conform, exact_ratio, grams_to_kg
 from tallyspark.operators.documents import ISSUE, RECEIPT, live_lines
+from tallyspark.plans.supply import as_of_column
 
 WORK_ORDER_BASE = 202  # base type of document lines made for a work order
 
@@ -98,6 +99,27 @@ def energy_per_kg(kg: DataFrame, readings: DataFrame) -> DataFrame:
                         "kwh decimal(38,6), kwh_per_kg decimal(38,6)")
 
 
+def energy_baseline(kg: DataFrame, readings: DataFrame, baseline_end) -> DataFrame:
+    """Each machine's monthly energy against what its months before ``baseline_end`` lead one to expect.
+
+    A machine's baseline is the least-squares line of energy on kilograms, or the mean energy where all its
+    baseline months have the same kilograms. Months before and after are both compared with it.
+    """
+    month = lambda day: F.trunc(F.to_date(day), "month").alias("month")
+    used = (readings.distinct().filter("kwh IS NOT NULL").groupBy("machine", month("day"))
+            .agg(F.sum("kwh").alias("kwh")))
+    made = kg.groupBy("machine", month("closed_at")).agg(F.sum("kg").cast("double").alias("kg"))
+    rows = used.join(made, ["machine", "month"], "left").fillna(0.0, ["kg"])
+    x, y = F.col("kg"), F.col("kwh").cast("double")
+    lines = (rows.filter(F.col("month") < as_of_column(baseline_end)).groupBy("machine")
+             .agg(F.avg(x).alias("_kg"), F.avg(y).alias("_kwh"),
+                  F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).otherwise(0.0).alias("_slope")))
+    out = (rows.join(lines, "machine", "left")
+           .withColumn("expected", F.col("_kwh") + F.col("_slope") * (x - F.col("_kg")))
+           .withColumn("ratio", F.when(F.col("expected") > 0, y / F.col("expected"))))
+    return conform(out, "machine string, month date, kwh decimal(38,6), kg double, expected double, ratio double")
+
+
 def work_order_material_balance(work_orders: DataFrame, headers: DataFrame, lines: DataFrame,
                                 articles: DataFrame) -> DataFrame:
     """Kilograms issued to and received from each work order, and the share lost between the two.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import (LICENSE_SUMMARY_LABELS, OTHER_LICENSE, conform, decode,
                                           exact_ratio, license_label, superuser_label)
+from tallyspark.operators.merge import BUCKET, merge_into, read_keyed
 from tallyspark.plans.supply import as_of_column
 
 LOGIN, LOGOUT, FAILED = "L", "O", "F"
@@ -183,3 +184,23 @@ def approx_monthly_active_users(sessions: DataFrame, rsd: float = 0.01) -> DataF
     out = (ev.groupBy(F.year("session_ts").alias("year"), F.month("session_ts").alias("month"))
            .agg(F.approx_count_distinct("user_code", rsd).alias("users"), F.count(F.lit(1)).alias("logins")))
     return conform(out, "year int, month int, users bigint, logins bigint")
+
+
+def rolling_active_users(sessions: DataFrame, path: str, days: int = 30, precision: int = 14) -> DataFrame:
+    """Distinct users who logged in on each day and in the ``days`` days up to it, within about one per cent.
+
+    Each day's users are kept at ``path`` as a sketch of fixed size. A load only merges its own log rows into the
+    sketches of their days; rows seen before change nothing. The report merges sketches, whatever the size of the
+    log. It has every day from the first to the last with a login.
+    """
+    spark = sessions.sparkSession
+    daily = (sessions.filter(F.col("action") == LOGIN).groupBy(F.to_date("session_ts").alias("day"))
+             .agg(F.hll_sketch_agg("user_code", precision).alias("users")))
+    merge_into(daily, path, ["day"], lambda df: df.groupBy("day", BUCKET).agg(F.hll_union_agg("users").alias("users")))
+    kept = read_keyed(spark, path, daily.schema)
+    last = kept.agg(F.max("day").alias("last"))
+    reach = F.explode(F.sequence("day", F.least(F.date_add("day", days - 1), "last")))
+    out = (kept.crossJoin(F.broadcast(last)).select("day", "users", reach.alias("on")).groupBy(F.col("on"))
+           .agg(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("day") == F.col("on"), F.col("users")))).alias("users"),
+                F.hll_sketch_estimate(F.hll_union_agg("users")).alias("rolling_users")))
+    return conform(out.withColumnRenamed("on", "day"), "day date, users bigint, rolling_users bigint")
