@@ -13,6 +13,7 @@ as it is, only lines that share a half with a different line emit deletions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ def _back_powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _halves(batches: Iterator[pa.RecordBatch], edit_words: int) -> Iterator[pa.RecordBatch]:
     """For each line with a word: four hashed halves, or none if it is too short for an edit.
 
     A line of n words meets lines of n, n - 1 and n + 1 words. Halves are cut for the shorter of the two
@@ -60,7 +61,7 @@ def _halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tail = (total[start + size] - total[start + cut]) * back[cut]
                 tag = length.astype(np.uint64) * np.uint64(4)
                 keys += [mix(mix(head) + tag + np.uint64(1)), mix(mix(tail) + tag + np.uint64(2))]
-            editable = size >= EDIT_WORDS - 1
+            editable = size >= edit_words - 1
             flat = np.stack(keys, 1)[editable].ravel().view(np.int64)
             ends = np.append(0, np.cumsum(4 * editable))
             halves = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
@@ -78,17 +79,17 @@ def deletion_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]
     return mix(without + tag), mix(without + np.uint64(n - 1)), mix(mix(total[-1:]) + np.uint64(n))[0]
 
 
-def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deletions(batches: Iterator[pa.RecordBatch], edit_words: int) -> Iterator[pa.RecordBatch]:
     """(node, key, role): role 0 for a changed word, 1 for the longer and 2 for the shorter line of an added one.
 
-    Lines of fewer than EDIT_WORDS words can only be the shorter one.
+    Lines of fewer than ``edit_words`` words can only be the shorter one.
     """
     for batch in batches:
         for first, data, offsets in text_chunks(batch.column("line")):
             words, bounds = word_hashes(data, offsets)
             for i, node in enumerate(batch.column("node").slice(first, len(offsets) - 1).to_pylist()):
                 changed, added, whole = deletion_keys(words[bounds[i]:bounds[i + 1]])
-                if len(changed) < EDIT_WORDS:
+                if len(changed) < edit_words:
                     changed = added = changed[:0]
                 keys = np.concatenate([changed, added, [whole]]).view(np.int64)
                 role = np.repeat(np.array([0, 1, 2], np.int32), [len(changed), len(added), 1])
@@ -112,12 +113,13 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["node", "first"]).filter(pa.array([one_edit_apart(a, b) for a, b in zip(*text)], pa.bool_()))
 
 
-def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                   edit_words: int = EDIT_WORDS) -> DataFrame:
     """(id, digest, no): lines, numbered from 0, that repeat a line earlier in the order of id and number.
 
     ``digest`` hashes the text, because an id may stand for several texts; rows that repeat id and text count
-    as one document. Lines without a word never count, and an edit counts if the longer line has EDIT_WORDS
-    words or more.
+    as one document. Lines without a word never count, and an edit counts if the longer line has ``edit_words``
+    words or more (1: at any length).
     """
     lines = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"),
                         F.posexplode(F.split(text_column, "\n")).alias("no", "line"))
@@ -125,7 +127,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lines = lines.withColumn("node", F.xxhash64(spaced)).withColumn("line", F.col("line").cast("binary"))
     id_type = lines.schema["id"].dataType.simpleString()
     worded = stored(lines.mapInArrow(
-        _halves, f"id {id_type}, digest long, no int, node long, halves array<long>"), "lines")
+        partial(_halves, edit_words=edit_words), f"id {id_type}, digest long, no int, node long, halves array<long>"), "lines")
     place = F.struct("id", "digest", "no")
     firsts = worded.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
 
@@ -138,7 +140,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text = (matching(lines.select("node", "line"), "node", near).groupBy("node").agg(F.first("line").alias("line")))
     near = stored(near.join(firsts.select("node", "first"), "node").join(text, "node").select("node", "first", "line"), "near-texts")
 
-    keys = near.select("node", "line").mapInArrow(_deletions, "node long, key long, role int")
+    keys = near.select("node", "line").mapInArrow(partial(_deletions, edit_words=edit_words), "node long, key long, role int")
     keyed = stored(keys.join(near.select("node", "first"), "node"), "deletions")
     earliest = keyed.groupBy("key").agg(*[
         F.min(F.when(F.col("role") == role, F.struct("first", "node"))).alias(f"role{role}") for role in (0, 1, 2)])
@@ -156,13 +158,15 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return later.unionByName(edited.select("first.*")).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        edit_words: int = EDIT_WORDS) -> DataFrame:
     """``docs`` without repeated lines, with ``n_lines`` before and the numbers of ``dropped_lines``.
 
+    ``edit_words`` is the length from which lines with one word changed count as repeats, too.
     NULL texts stay NULL and have no lines. Existing columns of these two names are replaced.
     """
     docs = docs.drop("n_lines", "dropped_lines")
-    dropped = stored(repeated_lines(docs, id_column, text_column).groupBy("id", "digest")
+    dropped = stored(repeated_lines(docs, id_column, text_column, edit_words).groupBy("id", "digest")
                      .agg(F.sort_array(F.collect_list("no")).alias("dropped_lines")), "dropped-lines")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     rows = rows.withColumn("lines", F.split(F.col("row")[text_column], "\n")).withColumn(

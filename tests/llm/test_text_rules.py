@@ -189,3 +189,10 @@ def test_one_edit_apart():
     a = re.findall(r"\w", "abcdef")
     assert lines.one_edit_apart(a, a) and lines.one_edit_apart(a, a[1:]) and lines.one_edit_apart(a[:3] + ["x"] + a[4:], a)
     assert not lines.one_edit_apart(a, a[2:]) and not lines.one_edit_apart(["x", *a[1:5], "y"], a)
+
+
+def test_short_lines_can_count_as_edited(spark):
+    texts = ["red green blue", "red green", "red pink blue", "one two three four", "one two four", "five six", "seven six eight"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dropped = lambda **args: {r.doc_id for r in lines.drop_repeated_lines(docs, **args).collect() if r.dropped_lines}
+    assert dropped() == set() and dropped(edit_words=3) == {1, 2, 4} and dropped(edit_words=4) == {4}
