@@ -3,7 +3,8 @@
 A passage of PASSAGE words is the average of the vectors of its character n-grams; a softmax layer on top
 gives its log-odds of being toxic. Vectors and layer are trained together in numpy. A misspelt or inflected
 insult shares most n-grams, and so most of its vector, with forms that were seen. A document scores as high as
-its worst passage, so one insult counts the same in a long text as in a short one.
+its worst passage, so one insult counts the same in a long text as in a short one. Scored passages overlap by
+half, so insults that stand close together count together wherever the text begins.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ PASSAGE = 16         # words
 SAMPLE_ROWS = 2000   # labelled documents collected per class, the bound of the training set
 
 
-def passages(texts: list[bytes | None]) -> tuple[Grams, np.ndarray, np.ndarray]:
-    """N-grams, where each passage begins, and each text's first passage; every text has at least one."""
+def passages(texts: list[bytes | None], size: int = PASSAGE) -> tuple[Grams, np.ndarray, np.ndarray]:
+    """N-grams, where each passage of ``size`` words begins, and each text's first one; every text has at least one."""
     grams = Grams(texts, SIZES, BUCKETS)
     words = grams.word_begins()
     first = np.searchsorted(words, grams.begins)
     place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
-    begins = np.union1d(words[(place % PASSAGE == 0) & (place > 0)], grams.begins)
+    begins = np.union1d(words[(place % size == 0) & (place > 0)], grams.begins)
     return grams, begins, np.searchsorted(begins, grams.begins)
 
 
@@ -69,19 +70,24 @@ class Network:
         return table.astype(np.float32)
 
 
-def worst_passages(texts: list[bytes | None], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's highest passage average of ``table``, and the averages of all passages."""
-    grams, begins, first = passages(texts)
+def worst_passages(texts: list[bytes | None], table: np.ndarray) -> np.ndarray:
+    """Each text's highest average of ``table`` over a passage, where a new passage begins every half passage."""
+    grams, begins, first = passages(texts, PASSAGE // 2)
     total = np.add.reduceat(table[grams.index].sum(axis=0, dtype=np.float64), begins)
-    mean = total / np.maximum(1, np.add.reduceat((grams.index > 0).sum(axis=0), begins))
-    return np.maximum.reduceat(mean, first), mean
+    count = np.add.reduceat((grams.index > 0).sum(axis=0), begins)
+    last = np.append(first[1:], len(begins)) - 1
+    goes_on = np.ones(len(begins), bool)
+    goes_on[last] = False
+    mean = (total + np.where(goes_on, np.roll(total, -1), 0)) / np.maximum(1, count + np.where(goes_on, np.roll(count, -1), 0))
+    mean[last[last > first]] = -np.inf  # the passage before it holds these words
+    return np.maximum.reduceat(mean, first)
 
 
 def worst_of_all(texts: list[bytes | None], table: np.ndarray) -> np.ndarray:
     """Each text's highest passage average, with the texts taken in runs of bounded size."""
     worst = np.full(len(texts), -np.inf)
     for places, part in runs(texts):
-        np.maximum.at(worst, places, worst_passages(part, table)[0])
+        np.maximum.at(worst, places, worst_passages(part, table))
     return worst
 
 
