@@ -3,6 +3,7 @@
 import random
 from functools import reduce
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -98,6 +99,22 @@ def test_misspelt_insults_score_high(spark):
     assert toxicity.score(docs.limit(3), empty).filter(F.col("score").between(0, 1)).count() == 3
 
 
+def test_scored_passages_overlap_by_half():
+    table = np.random.default_rng(8).normal(size=toxicity.BUCKETS)
+    table[0] = 0
+
+    def average(words):
+        index = grams.Grams([" ".join(words).encode()], toxicity.SIZES, toxicity.BUCKETS).index
+        return table[index].sum() / max(1, (index > 0).sum())
+
+    rng = random.Random(9)
+    texts = [["".join(rng.choices("abcdé", k=rng.randint(1, 9))) for _ in range(n)] for n in (0, 1, 8, 9, 16, 17, 24, 25, 100)]
+    found = toxicity.worst_passages([" ".join(words).encode() for words in texts], table)
+    half = toxicity.PASSAGE // 2
+    assert found == pytest.approx([max(average(words[a:a + 2 * half]) for a in range(0, max(1, len(words) - half), half))
+                                   for words in texts])
+
+
 def test_texts_come_in_runs_of_bounded_size():
     texts = [None, b"", b"one two three four", b"x" * 30, b"five six"]
     found = list(grams.runs(texts, 8))
