@@ -1,5 +1,6 @@
 """Quality rules, duplicates, mixing, url rules and personal data on rows made up for these tests."""
 
+import random
 import re
 
 import pytest
@@ -185,6 +186,43 @@ def test_short_lines_repeat_too(spark):
     assert {r.doc_id: r.dropped_lines for r in out} == {1: [], 2: [0, 3], 3: [0], 4: [], 5: []}
 
 
+def test_lines_delete_words_only_where_another_line_can_differ(spark, monkeypatch):
+    shared = [f"w{i}" for i in range(20)]
+    ends = {a: [f"{a}{i}" for i in range(20)] for a in "ab"}
+    texts = [" ".join(words) for words in (shared + ends["a"], shared + ends["b"], ["x"] + shared[1:] + ends["a"])]
+    written, store = {}, lines.stored
+    monkeypatch.setattr(lines, "stored", lambda df, label: written.setdefault(label, store(df, label)))
+    out = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.dropped_lines for r in out} == {0: [], 1: [], 2: [0]}
+    # Lines 0 and 1 share their first 20 words, 0 and 2 their last 20; no line is one word longer than another.
+    assert written["deletions"].count() == 40 + 20 + 20
+
+
+def test_repeated_lines_are_those_a_comparison_of_all_lines_finds(spark):
+    rng = random.Random(5)
+    texts, known = [], [[rng.choice("abcdefgh\u00e9") * 2 for _ in range(n)] for n in range(1, 14) for _ in range(3)]
+    for _ in range(60):
+        rows = []
+        for _ in range(rng.randrange(5)):
+            words = list(rng.choice(known))
+            for _ in range(rng.choice([0, 1, 1, 2])):
+                k = rng.randrange(len(words))
+                words[k:k + rng.randrange(2)] = rng.choice([[], ["new"], ["aa"]])
+                words = words or ["aa"]
+            rows.append(rng.choice([" ", "  ", "\t"]).join(words) + rng.choice(["", " ", "\r"]))
+        texts.append("\n".join(rows + [""] * rng.randrange(3)))
+    earlier, expected = [], {}
+    for i, text in enumerate(texts):
+        expected[i] = []
+        for no, words in enumerate(line.split() for line in text.split("\n")):
+            if any(words == e or max(len(words), len(e)) >= 8 and lines.one_edit_apart(words, e) for e in earlier) and words:
+                expected[i].append(no)
+            earlier += [words] if words else []
+    out = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.dropped_lines for r in out} == expected
+    assert {r.doc_id: r.n_lines for r in out} == {i: text.count("\n") + 1 for i, text in enumerate(texts)}
+
+
 def test_one_edit_apart():
     a = re.findall(r"\w", "abcdef")
     assert lines.one_edit_apart(a, a) and lines.one_edit_apart(a, a[1:]) and lines.one_edit_apart(a[:3] + ["x"] + a[4:], a)
