Streams: do not count the rows of the state store

Symptom: stream_ledger_balances spends most of its CPU on dropping repeated postings, 15 of some 21 CPU seconds on 41 MB of ledger.
Evidence: A profile of that stage shows about a fifth of its state-store time in extra lookups that only keep the row-count metric current.
Fix: Streams switch that count off unless the session sets it; de-duplication, checkpoints and results are as before, but the progress report no longer gives the number of state rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1228 -> 731 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2204 -> 1638 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 764 -> 627 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -8,7 +8,9 @@ rows by key is exact). Restarting from the checkpoint neither loses nor doubles
 
 De-duplication keeps every key it has seen, because the input may arrive in any order; the state
 store is RocksDB so that state spills to local disk instead of executor memory. A watermark would
-bound that state, but would also drop rows arriving later than its delay.
+bound that state, but would also drop rows arriving later than its delay. Unless the session says
+otherwise the store does not count its rows: the count is a metric only, and keeping it costs one more
+lookup for every row written.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from tallyspark.plans.usage import FAILED, LOGIN, LOGOUT
 from tallyspark.sources.tables import SCHEMAS, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -64,6 +67,8 @@ def run_until_caught_up(df: DataFrame, sink: Callable[[DataFrame, int], None], c
     spark = df.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    if spark.conf.get(COUNT_STATE_ROWS, None) is None:
+        spark.conf.set(COUNT_STATE_ROWS, "false")
     q = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()

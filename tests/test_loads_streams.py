@@ -1,7 +1,9 @@
 """Keyed loads and streams: any batching or order gives the batch result; repeats and restarts change nothing."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyspark.plans import inventory, loads, supply
 from tallyspark.sources.tables import Tables, table_path
 from tallyspark.streaming import consumption, streams
 
-from conftest import assert_same_rows, folder
+from conftest import assert_same_rows, folder, make
 
 AS_OF = __import__("datetime").date(2026, 7, 1)
 
@@ -59,6 +61,29 @@ def test_ledger_stream_restarts_without_doubling(spark):
     assert got == {(r.item_code, r.warehouse): r.ledger_net for r in expected.collect()}
 
 
+def test_ledger_stream_does_not_count_state_rows_unless_told(spark):
+    """Made-up postings: repeats within and across loads, a missing quantity, date and warehouse."""
+    day, old = dt.date(2026, 1, 5), dt.date(2025, 1, 5)
+    first = [dict(trans_seq=1, item_code="a", warehouse="w", doc_date=day, in_qty=D(5), out_qty=D(0)),
+             dict(trans_seq=1, item_code="a", warehouse="w", doc_date=day, in_qty=D(5), out_qty=D(0)),
+             dict(trans_seq=2, item_code="a", warehouse="w", doc_date=old, in_qty=None, out_qty=D(1)),
+             dict(trans_seq=3, item_code="a", warehouse=None, doc_date=None, in_qty=D(2), out_qty=D(0))]
+    second = [first[0], dict(trans_seq=4, item_code="a", warehouse="w", doc_date=old, in_qty=D(0), out_qty=D(3))]
+    spark.conf.unset(streams.COUNT_STATE_ROWS)
+    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="stream-")
+    for rows in (first, second):
+        make(spark, "stock_ledger", rows).write.mode("append").parquet(table_path(src, "stock_ledger"))
+        out = streams.stream_ledger_balances(spark, src, root).collect()
+    assert_same_rows(out, [("a", "w", D(2), 3, day), ("a", None, D(2), 1, None)], "balances")
+    assert spark.conf.get(streams.COUNT_STATE_ROWS) == "false"
+    spark.conf.set(streams.COUNT_STATE_ROWS, "true")
+    try:
+        streams.stream_ledger_balances(spark, src, root)
+        assert spark.conf.get(streams.COUNT_STATE_ROWS) == "true"
+    finally:
+        spark.conf.unset(streams.COUNT_STATE_ROWS)
+
+
 def test_incremental_demand_equals_batch_in_any_order(spark):
     src = tempfile.mkdtemp(prefix="docs-")
     t = Tables(spark, folder())
