Running balance: shuffle the ledger once

Symptom: ledger_running_balance shuffles 185 MB for a ledger of about 40 MB and reads the whole ledger twice.
Evidence: The plan drops copies in two separate shuffles of all postings, one for the postings and one for their day totals, then shuffles both again by item, warehouse and day.
Fix: Postings are partitioned by item, warehouse and day first; copies, running sums and day totals all come from that shuffle and its sort order. Busy items still spread over their days, and postings without a date count as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 513 -> 426 s, shuffle 1.88 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 1923 -> 1429 s, shuffle 11.60 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 0.95 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 319 MB; with hot keys, at 1 GB of input CPU 470 -> 401 s, shuffle 1.79 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 218 MB.

@@ -15,24 +15,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def running_total(df: DataFrame, keys: Sequence[str], day: str, seq: str, value: str,
-                  out: str = "running", total: str | None = None) -> DataFrame:
+                  out: str = "running", total: str | None = None, gathered: bool = False) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same ``keys`` ordered by ``(day, seq)``,
-    up to and including the current row. ``(keys, day, seq)`` must identify a row.
+    up to and including the current row. ``(keys, day, seq)`` must identify a row. Rows without a key
+    or day are left out; those that only lack the day still count towards all days of their key.
 
     ``total`` optionally adds the key's grand total, taken from the same per-key window over day
-    totals (no further shuffle)."""
+    totals (no further shuffle). Set ``gathered`` when ``df`` is partitioned by ``(keys, day)`` already:
+    both levels then read that one shuffle (see ``_last_of_day``)."""
     keys = list(keys)
-    days = df.groupBy(*keys, day).agg(F.sum(value).alias("_day_sum"))
+    within = Window.partitionBy(*keys, day).orderBy(seq)
+    rows = df.filter(F.col(day).isNotNull()) if gathered else df
+    rows = rows.withColumn("_in_day", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    days = (_last_of_day(rows, within, [*keys, day]).unionByName(_undated(df, keys, day, value)) if gathered
+            else df.groupBy(*keys, day).agg(F.sum(value).alias("_day_sum")))
     earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     extra = [F.sum("_day_sum").over(Window.partitionBy(*keys)).alias(total)] if total else []
     offsets = days.select(*keys, day, F.coalesce(F.sum("_day_sum").over(earlier),
                                                  F.lit(0)).alias("_day_offset"), *extra)
-    within = Window.partitionBy(*keys, day).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    rows = df.withColumn("_in_day", F.sum(value).over(within))
     joined = rows.join(offsets, [*keys, day], "inner")
     return joined.withColumn(out, F.col("_day_offset") + F.col("_in_day")).drop("_day_offset", "_in_day")
+
+
+def _last_of_day(rows: DataFrame, within: WindowSpec, columns: Sequence[str]) -> DataFrame:
+    """Day totals as the running sum of each day's last row, so that they come from the rows' own shuffle and sort."""
+    return (rows.withColumn("_last", F.lead(F.lit(False), 1, True).over(within)).filter("_last")
+            .select(*columns, F.col("_in_day").alias("_day_sum")))
+
+
+def _undated(df: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
+    """Per key, the sum of the rows without a day, which come before all days.
+
+    The missing day is the ``max`` of none. As a grouping column it would let Spark filter one side of the
+    join between rows and days more than the other, and the two could no longer share a shuffle."""
+    return df.filter(F.col(day).isNull()).groupBy(*keys).agg(F.max(day).alias(day), F.sum(value).alias("_day_sum"))

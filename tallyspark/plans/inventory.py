@@ -47,16 +47,24 @@ def stocked_articles(articles: DataFrame, excluded: Sequence[int] = EXCLUDED_GRO
     return articles.filter(F.col("group_code").isNotNull() & ~F.col("group_code").isin(list(excluded)))
 
 
-def distinct_ledger(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_ledger(ledger: DataFrame, columns: Sequence[str] | None = None, together: Sequence[str] = ()) -> DataFrame:
     """Postings once each: rows sharing ``trans_seq`` are copies.
 
     With ``columns`` only those (and ``trans_seq``) are kept and repeats are removed with
     ``distinct()`` on that projection: a hash aggregate over the needed columns, where
     ``dropDuplicates`` would carry every other column through a sort-based ``first()``.
+
+    ``together`` names columns to partition and sort the postings by. Copies are then dropped where they lie
+    side by side, and a window over those columns and ``trans_seq`` needs no further shuffle or sort.
     """
     if columns is None:
         return ledger.dropDuplicates(["trans_seq"])
-    return ledger.select(*dict.fromkeys(["trans_seq", *columns])).distinct()
+    names = list(dict.fromkeys([*together, "trans_seq", *columns]))
+    if not together:
+        return ledger.select(*names).distinct()
+    copies = Window.partitionBy(*names).orderBy("trans_seq")
+    return (ledger.select(*names).repartition(*together).withColumn("_copy", F.row_number().over(copies))
+            .filter("_copy = 1").drop("_copy"))
 
 
 # --------------------------------------------------------------------------- balances
@@ -276,9 +284,9 @@ def negative_stock_check(bin_stock: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def ledger_running_balance(ledger: DataFrame) -> DataFrame:
     """Quantity balance per item and warehouse after each posting, in date then sequence order."""
-    post = (distinct_ledger(ledger, ["item_code", "warehouse", "doc_date", "in_qty", "out_qty"])
+    post = (distinct_ledger(ledger, ["in_qty", "out_qty"], together=["item_code", "warehouse", "doc_date"])
             .withColumn("_net", F.col("in_qty") - F.col("out_qty")))
-    out = running_total(post, ["item_code", "warehouse"], "doc_date", "trans_seq", "_net", out="balance")
+    out = running_total(post, ["item_code", "warehouse"], "doc_date", "trans_seq", "_net", out="balance", gathered=True)
     return conform(out, "trans_seq bigint, item_code string, warehouse string, doc_date date, "
                         "in_qty decimal(18,6), out_qty decimal(18,6), balance decimal(38,6)")
 

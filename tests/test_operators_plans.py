@@ -1,7 +1,9 @@
 """Building blocks against plain windows, approximate results against exact ones, and plan checks."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal as D
 
 import numpy as np
 from pyspark.sql import Window
@@ -15,7 +17,7 @@ from tallyspark.operators.sequence import ordered_running
 from tallyspark.plans import inventory, supply, usage
 from tallyspark.sources.tables import Tables
 
-from conftest import folder
+from conftest import folder, make
 
 
 def test_running_total_equals_one_window_whatever_the_partitioning(spark):
@@ -28,6 +30,29 @@ def test_running_total_equals_one_window_whatever_the_partitioning(spark):
         assert {r.trans_seq: r.running for r in got.collect()} == expected
 
 
+def test_running_balance_shuffles_the_postings_once(spark):
+    out = inventory.ledger_running_balance(Tables(spark, folder()).stock_ledger)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    postings = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" in line]
+    assert sum("ReusedExchange" in line for line in postings) == 1 and len(postings) == 2, plan
+
+
+def test_running_balance_of_odd_postings(spark):
+    """Made-up postings: copies, one number with two quantities, and missing dates, keys and quantities."""
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    rows = [(1, "a", "w", d1, 5, 0), (1, "a", "w", d1, 5, 0), (2, "a", "w", d1, 0, 2), (3, "a", "w", d2, 4, 0), (3, "a", "w", d2, 6, 0),
+            (4, "a", "w", None, 100, 0), (4, "a", "w", None, 100, 0), (5, None, "w", d1, 1, 0), (6, "a", None, d1, 1, 0),
+            (7, "b", "w", d1, None, 1), (8, "b", "w", d2, 3, 0), (9, "c", "w", None, 1, 0)]
+    names = ("trans_seq", "item_code", "warehouse", "doc_date", "in_qty", "out_qty")
+    ledger = make(spark, "stock_ledger", [{n: D(v) if n.endswith("qty") and v is not None else v for n, v in zip(names, r)} for r in rows])
+    got = sorted((r.trans_seq, r.balance) for r in inventory.ledger_running_balance(ledger).collect() if r.trans_seq != 3)
+    assert got == [(1, 105), (2, 103), (7, None), (8, 3)]
+    both = inventory.ledger_running_balance(ledger).filter("trans_seq = 3").collect()
+    assert len(both) == 2 and max(r.balance for r in both) == 113
+    assert inventory.ledger_running_balance(ledger.limit(0)).collect() == []
+
+
 def test_insert_absent_resumes_and_repeats_without_copies(spark):
     rows = [(1, 0, "a"), (1, 1, "b"), (2, 0, "c"), (None, 0, "n"), (3, None, "m"), (2, 0, "c")]
     df = spark.createDataFrame(rows, "doc_id bigint, line_num int, item string")
