@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,10 +146,13 @@ def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Se
     ``bucket_key`` (default ``key``) names the columns that choose the bucket; it must be a function
     of the key, so that copies of a row always land in the same bucket. ``one_per_key`` says the rows
     already hold one row per key, which saves the reduction (a shuffle of the batch).
+
+    The first load of a table whose key chooses the bucket does both in one shuffle (``one_per_key_in_buckets``).
     """
     spark = rows.sparkSession
     held = has_data(spark, path)
-    batch = with_bucket(rows if one_per_key else rows.dropDuplicates(list(key)), list(bucket_key or key),
+    first_load = not (held or one_per_key or bucket_key)
+    batch = with_bucket(rows if one_per_key or first_load else rows.dropDuplicates(list(key)), list(bucket_key or key),
                         table_buckets(spark, path, buckets))
     if held:
         touched = batch.select(BUCKET).distinct()
@@ -159,8 +162,20 @@ def insert_absent(rows: DataFrame, path: str, key: Sequence[str], bucket_key: Se
             [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key]
         batch = batch.join(stored, same, "left_anti")
     # As in overwrite_partitions, a bucket that gets many rows is written by several tasks.
-    (batch.hint("rebalance", BUCKET)
-     .write.mode("append").partitionBy(BUCKET).parquet(path))
+    placed = one_per_key_in_buckets(batch, key) if first_load else batch.hint("rebalance", BUCKET)
+    placed.write.mode("append").partitionBy(BUCKET).parquet(path)
+
+
+def one_per_key_in_buckets(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, placed for a write by bucket, with a single shuffle of the rows.
+
+    Ranges of bucket and key bring copies together, give each bucket few files and still split a large bucket
+    over several tasks. Finding the ranges reads ``batch`` once more, so it should be cheap to compute.
+    The sort that numbers the copies is also the one that the write needs.
+    """
+    copies = Window.partitionBy(BUCKET, *key).orderBy(BUCKET)
+    return (batch.repartitionByRange(BUCKET, *key).withColumn("_copy", F.row_number().over(copies))
+            .filter("_copy = 1").drop("_copy"))
 
 
 def compact(spark: SparkSession, path: str, max_files: int = 1) -> None:

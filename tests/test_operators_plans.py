@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyspark import jobs
-from tallyspark.operators.merge import compact, insert_absent, read_keyed
+from tallyspark.operators.merge import compact, insert_absent, one_per_key_in_buckets, read_keyed, with_bucket
 from tallyspark.operators.ranking import latest_per_key
 from tallyspark.operators.running import running_total
 from tallyspark.operators.sequence import ordered_running
@@ -53,6 +53,25 @@ def test_running_balance_of_odd_postings(spark):
     assert inventory.ledger_running_balance(ledger.limit(0)).collect() == []
 
 
+def test_first_load_drops_copies_in_the_shuffle_of_the_write(spark):
+    rows = [(1, "a"), (1, "a"), (None, "n"), (None, "n"), (2, None), (2, None), (3, "c")]
+    df = spark.createDataFrame(rows, "trans_seq bigint, item string").repartition(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="first-"), "ledger")
+    insert_absent(df.limit(0), path, ["trans_seq"], buckets=4)
+    for _ in range(2):
+        insert_absent(df, path, ["trans_seq"], buckets=4)
+        assert sorted(map(tuple, read_keyed(spark, path).collect()), key=str) == sorted(set(rows), key=str)
+    placed = one_per_key_in_buckets(with_bucket(spark.range(4000), ["id"], 1), ["id"])
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(bucket" in plan, plan
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        assert placed.select(F.spark_partition_id()).distinct().count() > 1  # one bucket, several tasks
+    finally:
+        spark.conf.unset(merging)
+
+
 def test_insert_absent_resumes_and_repeats_without_copies(spark):
     rows = [(1, 0, "a"), (1, 1, "b"), (2, 0, "c"), (None, 0, "n"), (3, None, "m"), (2, 0, "c")]
     df = spark.createDataFrame(rows, "doc_id bigint, line_num int, item string")
